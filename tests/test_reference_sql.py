@@ -1,0 +1,16 @@
+"""Every job with a reference SQL statement gives the same rows as DuckDB."""
+
+import pytest
+
+from stridekit.plans import catalog, reference_sql
+from tests.oracle import assert_same
+
+WITH_SQL = sorted(name for name in catalog() if reference_sql(name))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_job_matches_reference_sql(spark, data_root, name, scale):
+    root = f"{data_root}/{scale}"
+    job = catalog()[name]
+    assert_same(job(spark, root), root, reference_sql(name))
