@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridekit.session import checkpoint_root
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -27,12 +29,18 @@ def ordered_prefix(df: DataFrame, order_cols: list[str], weight: str | None = No
     group. ``total`` optionally names a column holding the group's grand total.
     """
     keys = list(group_cols) + list(order_cols)
-    w = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
+    w = F.lit(1).cast("long") if weight is None else F.col(weight)
     ranged = (df.withColumn("_w", w)
               .repartitionByRange(_partitions(df), *keys)
               .withColumn("_pid", F.spark_partition_id()))
     local = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(local), F.lit(0)))
+    # Range bounds come from sampling, so two evaluations could disagree on
+    # which partition a row lands in. A reliable checkpoint fixes one
+    # assignment for both the local sums and the per-partition totals, and
+    # survives the loss of an executor.
+    checkpoint_root(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
     # One row per range partition: bounded by the partition count.
     totals = ranged.groupBy("_pid").agg(F.sum("_w").alias("_pt"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stridekit.plans import operations
+from stridekit.plans import operations, sqlpack
 
 JOBS = {
     "daily_traffic": operations.daily_traffic,
@@ -21,4 +21,28 @@ JOBS = {
     "rfm_scores": operations.rfm_scores,
     "rfm_segments": operations.rfm_segments,
     "approx_order_amount_quantiles": operations.approx_order_amount_quantiles,
+    "paid_orders": sqlpack.paid_orders,
+    "orders_in_range": sqlpack.orders_in_range,
+    "products_name_match": sqlpack.products_name_match,
+    "inventory_with_products": sqlpack.inventory_with_products,
+    "units_sold_with_default": sqlpack.units_sold_with_default,
+    "co_purchased_pairs": sqlpack.co_purchased_pairs,
+    "order_details": sqlpack.order_details,
+    "users_without_paid_orders": sqlpack.users_without_paid_orders,
+    "orders_above_average": sqlpack.orders_above_average,
+    "carted_never_paid": sqlpack.carted_never_paid,
+    "spend_tiers": sqlpack.spend_tiers,
+    "monthly_gmv_growth": sqlpack.monthly_gmv_growth,
+    "sales_by_product": sqlpack.sales_by_product,
+    "frequent_buyers": sqlpack.frequent_buyers,
+    "median_order_amount": sqlpack.median_order_amount,
+    "monthly_platform_pivot": sqlpack.monthly_platform_pivot,
+    "order_sequence": sqlpack.order_sequence,
+    "cumulative_user_spend": sqlpack.cumulative_user_spend,
+    "next_order_gap": sqlpack.next_order_gap,
+    "product_rank_in_category": sqlpack.product_rank_in_category,
+    "product_codes": sqlpack.product_codes,
+    "order_totals": sqlpack.order_totals,
+    "tenured_users": sqlpack.tenured_users,
+    "constraint_report": sqlpack.constraint_report,
 }
