@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stridekit.plans import operations, sqlpack
+from stridekit.plans import customers, operations, sqlpack
 
 JOBS = {
     "daily_traffic": operations.daily_traffic,
@@ -45,4 +45,16 @@ JOBS = {
     "order_totals": sqlpack.order_totals,
     "tenured_users": sqlpack.tenured_users,
     "constraint_report": sqlpack.constraint_report,
+    "user_wide_table": customers.user_wide_table,
+    "category_growth_score": customers.category_growth_score,
+    "rfmg_segments": customers.rfmg_segments,
+    "rfmg_ntile_segments": customers.rfmg_ntile_segments,
+    "segment_profile": customers.segment_profile,
+    "assign_strategy": customers.assign_strategy,
+    "tenured_gmv_share": customers.tenured_gmv_share,
+    "participation_by_tier": customers.participation_by_tier,
+    "category_expansion": customers.category_expansion,
+    "status_mix_by_age": customers.status_mix_by_age,
+    "promotion_chi_square": customers.promotion_chi_square,
+    "promotion_ztest": customers.promotion_ztest,
 }
