@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stridekit.plans import customers, operations, sqlpack
+from stridekit.plans import customers, marketing, operations, sqlpack
 
 JOBS = {
     "daily_traffic": operations.daily_traffic,
@@ -57,4 +57,18 @@ JOBS = {
     "status_mix_by_age": customers.status_mix_by_age,
     "promotion_chi_square": customers.promotion_chi_square,
     "promotion_ztest": customers.promotion_ztest,
+    "overall_roi": marketing.overall_roi,
+    "channel_metrics": marketing.channel_metrics,
+    "channel_quadrants": marketing.channel_quadrants,
+    "quadratic_response": marketing.quadratic_response,
+    "marginal_roi": marketing.marginal_roi,
+    "log_response": marketing.log_response,
+    "last_click_attribution": marketing.last_click_attribution,
+    "time_decay_attribution": marketing.time_decay_attribution,
+    "attribution_comparison": marketing.attribution_comparison,
+    "reallocate_budget": marketing.reallocate_budget,
+    "projected_roi_uplift": marketing.projected_roi_uplift,
+    "cross_platform_paths": marketing.cross_platform_paths,
+    "conversion_lag": marketing.conversion_lag,
+    "monthly_spend": marketing.monthly_spend,
 }
