@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stridekit.plans import customers, marketing, operations, sqlpack
+from stridekit.plans import customers, marketing, operations, products, sqlpack
 
 JOBS = {
     "daily_traffic": operations.daily_traffic,
@@ -71,4 +71,18 @@ JOBS = {
     "cross_platform_paths": marketing.cross_platform_paths,
     "conversion_lag": marketing.conversion_lag,
     "monthly_spend": marketing.monthly_spend,
+    "current_stock": products.current_stock,
+    "safety_stock": products.safety_stock,
+    "stock_value": products.stock_value,
+    "product_health": products.product_health,
+    "product_quadrants": products.product_quadrants,
+    "sales_trend": products.sales_trend,
+    "trend_class": products.trend_class,
+    "replenishment_list": products.replenishment_list,
+    "clearance_channels": products.clearance_channels,
+    "new_products": products.new_products,
+    "platform_mix": products.platform_mix,
+    "lifecycle_curves": products.lifecycle_curves,
+    "sales_moving_average": products.sales_moving_average,
+    "top_products_per_platform": products.top_products_per_platform,
 }
