@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stridekit.plans import customers, marketing, operations, products, sqlpack
+from stridekit.plans import customers, diagnosis, marketing, operations, products, sqlpack
 
 JOBS = {
     "daily_traffic": operations.daily_traffic,
@@ -85,4 +85,10 @@ JOBS = {
     "lifecycle_curves": products.lifecycle_curves,
     "sales_moving_average": products.sales_moving_average,
     "top_products_per_platform": products.top_products_per_platform,
+    "kpi_cockpit": diagnosis.kpi_cockpit,
+    "gmv_trend": diagnosis.gmv_trend,
+    "kpi_anomalies": diagnosis.kpi_anomalies,
+    "kpi_breakdown": diagnosis.kpi_breakdown,
+    "category_channel_cross": diagnosis.category_channel_cross,
+    "root_cause": diagnosis.root_cause,
 }
