@@ -57,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder under the checkpoint root for one run of ``job``."""
-    return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+def run_folder(spark: SparkSession, job: str, base: str | None = None) -> str:
+    """A new folder for one run of ``job``: under ``base`` when given, else under
+    the checkpoint root. Each run gets its own folder, so nothing is overwritten."""
+    root = (base or checkpoint_root(spark)).rstrip("/")
+    return f"{root}/{job}/{uuid.uuid4().hex}"
