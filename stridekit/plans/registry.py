@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from stridekit.plans import customers, diagnosis, marketing, operations, products, sqlpack
+from stridekit.plans import customers, diagnosis, loading, marketing, operations, products, sqlpack
+from stridekit.plans import streams, studies
 
 JOBS = {
     "daily_traffic": operations.daily_traffic,
@@ -91,4 +92,22 @@ JOBS = {
     "kpi_breakdown": diagnosis.kpi_breakdown,
     "category_channel_cross": diagnosis.category_channel_cross,
     "root_cause": diagnosis.root_cause,
+    "load_store_operations": loading.load_store_operations,
+    "load_customer_tables": loading.load_customer_tables,
+    "load_ad_tables": loading.load_ad_tables,
+    "load_product_tables": loading.load_product_tables,
+    "setup_all_subjects": loading.setup_all_subjects,
+    "migrate_tables": loading.migrate_tables,
+    "upsert_order_state": loading.upsert_order_state,
+    "ingest_behavior_stream": streams.ingest_behavior_stream,
+    "stream_order_state": streams.stream_order_state,
+    "stream_daily_traffic": streams.stream_daily_traffic,
+    "stream_new_product_monitor": streams.stream_new_product_monitor,
+    "operations_analysis": studies.operations_analysis,
+    "customer_analysis": studies.customer_analysis,
+    "advertising_analysis": studies.advertising_analysis,
+    "product_analysis": studies.product_analysis,
+    "refresh_dashboard_tables": studies.refresh_dashboard_tables,
+    "export_bi_datasets": studies.export_bi_datasets,
+    "write_clustered_events": studies.write_clustered_events,
 }
