@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from stridekit.functions.columns import clean_text, normalized_action
 from stridekit.operators import loading as rules
@@ -27,10 +27,13 @@ from stridekit.sources.schemas import SHOP_ORDERS, USER_BEHAVIOR
 from stridekit.streaming.state import KeyedSnapshotLog, OrderStateTable, read_or_empty
 
 CLEAN_BEHAVIOR = StructType(list(USER_BEHAVIOR.fields) + [StructField("event_date", DateType())])
-DAILY = StructType.fromDDL("event_date date, pv bigint, uv bigint, pv_per_uv double")
-PRODUCT_DAY = StructType.fromDDL(
-    "product_id bigint, event_date date, days_since_launch int, views bigint, carts bigint, "
-    "orders bigint, pays bigint")
+DAILY = StructType([StructField("event_date", DateType()), StructField("pv", LongType()),
+                    StructField("uv", LongType()), StructField("pv_per_uv", DoubleType())])
+PRODUCT_DAY = StructType(
+    [StructField("product_id", LongType()), StructField("event_date", DateType()),
+     StructField("days_since_launch", IntegerType())]
+    + [StructField(n, LongType()) for n in ("views", "carts", "orders", "pays")])
+BATCH_ID = StructType([StructField("batch_id", LongType())])
 
 
 def read_feed_stream(spark: SparkSession, path: str, schema: StructType,
@@ -68,8 +71,7 @@ class BehaviorIngest:
         return read_or_empty(self.spark, self.clean_path, CLEAN_BEHAVIOR)
 
     def _quarantine(self, bad: DataFrame, batch_id: int) -> None:
-        seen = read_or_empty(self.spark, self.quarantine_path,
-                             StructType.fromDDL("batch_id bigint"))
+        seen = read_or_empty(self.spark, self.quarantine_path, BATCH_ID)
         if seen.where(F.col("batch_id") == batch_id).limit(1).count() == 0:
             (bad.withColumn("batch_id", F.lit(batch_id).cast("long"))
              .write.mode("append").partitionBy("batch_id").parquet(self.quarantine_path))
