@@ -48,16 +48,18 @@ def daily_traffic(events: DataFrame) -> DataFrame:
             .withColumn("pv_per_uv", ratio("pv", "uv")))
 
 
-def approx_daily_uv(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Daily page views (exact) with a HyperLogLog++ visitor estimate.
+def approx_daily_uv(events: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Daily page views (exact) with a HyperLogLog visitor estimate.
 
-    The estimate has a mergeable fixed-size sketch per day instead of a
-    per-user shuffle; ``rsd`` is its relative standard deviation.
+    Each day keeps a fixed-size mergeable sketch (2^lg_config_k registers,
+    about 0.4% standard error at the default) instead of shuffling users; small
+    days stay in the sketch's exact coupon mode.
     """
     ev = counted_events(events, "user_id", "event_date")
+    sketch = F.hll_sketch_agg("user_id", lg_config_k)
     return (ev.groupBy("event_date")
             .agg(F.count(F.lit(1)).alias("pv"),
-                 F.approx_count_distinct("user_id", rsd).cast("double").alias("uv_approx")))
+                 F.hll_sketch_estimate(sketch).cast("double").alias("uv_approx")))
 
 
 def daily_pay_rate(events: DataFrame) -> DataFrame:
