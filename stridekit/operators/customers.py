@@ -255,3 +255,14 @@ def ab_proportion_ztest(arms: DataFrame, alpha: float = 0.05) -> DataFrame:
                              (rate_b - rate_a) / den).alias("z"))
     return (out.withColumn("p_value", erfc(F.abs(F.col("z")) / F.sqrt(F.lit(2.0))))
             .withColumn("significant", F.col("p_value") < alpha))
+
+
+def customer_summary(users: DataFrame, orders: DataFrame, activities: DataFrame) -> DataFrame:
+    """One row: customers, orders, paying customers and promotion rows."""
+    cur = current_orders(orders)
+    return (users.agg(F.count(F.lit(1)).alias("users"))
+            .crossJoin(cur.agg(F.count(F.lit(1)).alias("orders"),
+                               F.count_distinct(F.when(F.col("order_status").isin(
+                                   "paid", "shipped", "completed"), F.col("user_id")))
+                               .alias("paying_users")))
+            .crossJoin(activities.agg(F.count(F.lit(1)).alias("promotion_rows"))))

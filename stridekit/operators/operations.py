@@ -277,3 +277,12 @@ def assign_surrogate_ids(events: DataFrame) -> DataFrame:
     distinct = events.select("id", "create_time").distinct()
     return (ordered_prefix(distinct, ["create_time", "id"], out="_pos")
             .select("id", (F.col("_pos") + 1).alias("seq")))
+
+
+def operations_summary(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row: counted events, orders and active users of the store."""
+    ev = counted_events(events, "user_id")
+    return (ev.agg(F.count(F.lit(1)).alias("events"),
+                   F.count_distinct("user_id").alias("active_users"))
+            .crossJoin(orders.agg(F.count_distinct("order_id").alias("orders")))
+            .select("events", "orders", "active_users"))

@@ -268,3 +268,9 @@ def top_products_per_platform(sales: DataFrame, k: int = 10) -> DataFrame:
         F.col("product_id").asc())
     return (per.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k))
+
+
+def sales_summary(sales: DataFrame) -> DataFrame:
+    """One row: sales upload rows, units and revenue."""
+    return sales.agg(F.count(F.lit(1)).alias("sales_rows"), F.sum("sales_volume").alias("units"),
+                     F.sum("sales_amount").alias("revenue"))

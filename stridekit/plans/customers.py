@@ -102,3 +102,10 @@ def promotion_ztest(spark: SparkSession, root: str, activity_id: int = 8) -> Dat
     return conform(ops.ab_proportion_ztest(arms),
                    "n_a bigint, n_b bigint, rate_a double, rate_b double, z double, "
                    "p_value double, significant boolean")
+
+
+def customer_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Customers, orders, paying customers and promotion rows."""
+    t = Tables(spark, root)
+    return conform(ops.customer_summary(t.shop_users, t.shop_orders, t.user_activities),
+                   "users bigint, orders bigint, paying_users bigint, promotion_rows bigint")

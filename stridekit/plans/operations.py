@@ -109,3 +109,10 @@ def approx_order_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return conform(ops.approx_order_amount_quantiles(Tables(spark, root).shop_orders),
                    "month date, paid_orders bigint, p25 decimal(12,2), p50 decimal(12,2), "
                    "p75 decimal(12,2), p90 decimal(12,2)")
+
+
+def operations_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Counted events, orders and active users."""
+    t = Tables(spark, root)
+    return conform(ops.operations_summary(t.user_behavior, t.shop_orders),
+                   "events bigint, orders bigint, active_users bigint")

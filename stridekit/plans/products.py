@@ -126,3 +126,9 @@ def top_products_per_platform(spark: SparkSession, root: str, k: int = 10) -> Da
     return conform(ops.top_products_per_platform(Tables(spark, root).sales_data, k),
                    "platform string, rank int, product_id bigint, units bigint, "
                    "revenue decimal(22,2)")
+
+
+def sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Sales upload rows, units and revenue."""
+    return conform(ops.sales_summary(Tables(spark, root).sales_data),
+                   "sales_rows bigint, units bigint, revenue decimal(22,2)")

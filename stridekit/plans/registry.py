@@ -110,4 +110,7 @@ JOBS = {
     "refresh_dashboard_tables": studies.refresh_dashboard_tables,
     "export_bi_datasets": studies.export_bi_datasets,
     "write_clustered_events": studies.write_clustered_events,
+    "operations_summary": operations.operations_summary,
+    "customer_summary": customers.customer_summary,
+    "sales_summary": products.sales_summary,
 }
