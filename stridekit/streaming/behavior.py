@@ -91,7 +91,10 @@ class BehaviorIngest:
                 return []
             held = self.table().where(F.col("event_date").isin(dates)).select("event_date", "id")
             new = clean.join(held, ["event_date", "id"], "left_anti")
-            new.write.mode("append").partitionBy("event_date").parquet(self.clean_path)
+            # Range partitions on (day, id): tasks of even size, each writing
+            # files for only a few days instead of every task touching every day.
+            (new.repartitionByRange("event_date", "id").write.mode("append")
+             .partitionBy("event_date").parquet(self.clean_path))
             return dates
         finally:
             clean.unpersist()
