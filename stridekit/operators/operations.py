@@ -163,15 +163,24 @@ def chained_funnel(events: DataFrame) -> DataFrame:
     return rows
 
 
+def filter_action(events: DataFrame, action: str) -> DataFrame:
+    """Rows of one normalised action with their event date (copies kept)."""
+    return valid_events(events).where(F.col("action") == action)
+
+
+def distinct_user_days(events: DataFrame, action: str) -> DataFrame:
+    """Distinct (user_id, event_date) pairs with at least one row of ``action``."""
+    return filter_action(events, action).select("user_id", "event_date").distinct()
+
+
 def orders_from_events(events: DataFrame) -> DataFrame:
     """One order per distinct place-order moment of a user, paid when the same
     user has any payment on the order's calendar day."""
-    ev = valid_events(events)
-    orders = (ev.where(F.col("action") == "place_order")
+    orders = (filter_action(events, "place_order")
               .select("user_id", F.col("create_time").alias("order_time"),
                       F.col("event_date").alias("order_date")).distinct())
-    pay_days = (ev.where(F.col("action") == "pay")
-                .select("user_id", F.col("event_date").alias("order_date")).distinct()
+    pay_days = (distinct_user_days(events, "pay")
+                .select("user_id", F.col("event_date").alias("order_date"))
                 .withColumn("is_paid", F.lit(1)))
     return (orders.join(pay_days, ["user_id", "order_date"], "left")
             .select("user_id", "order_time", "order_date",

@@ -19,7 +19,7 @@ from stridekit.operators import marketing, products as prod
 from stridekit.operators.cleaning import current_orders
 from stridekit.session import run_folder
 from stridekit.sources.sinks import replace_table
-from stridekit.sources.tables import read_table, scan_table, table_path
+from stridekit.sources.tables import read_table, scan_table, table_path, table_row_counts
 
 log = logging.getLogger(__name__)
 
@@ -152,17 +152,22 @@ def migrate_tables(spark: SparkSession, root: str, rename_map: dict[str, str] |
     """
     folder = run_folder(spark, "migrate_tables", out_root)
     names = rename_map or {}
-    rows = []
+    status: dict[str, str] = {}
     for table in tables:
         target = names.get(table, table)
         try:
             src = scan_table(spark, table_path(root, table))
-            path = replace_table(src, folder, target, namespace)
-            copied = spark.read.parquet(path).count()
-            rows.append((table, target, copied, "copied"))
+            replace_table(src, folder, target, namespace)
+            status[table] = "copied"
         except Exception as exc:  # report the failure and continue with the next table
             log.warning("copy of %s failed: %s", table, exc)
-            rows.append((table, target, None, "failed"))
+            status[table] = "failed"
+    copied = [t for t in tables if status[t] == "copied"]
+    counts = {}
+    if copied:
+        targets = {t: spark.read.parquet(f"{folder}/{names.get(t, t)}") for t in copied}
+        counts = {r.table_name: r.row_count for r in table_row_counts(targets).collect()}
+    rows = [(t, names.get(t, t), counts.get(t), status[t]) for t in tables]
     return spark.createDataFrame(
         rows, "table_name string, target_name string, rows_copied bigint, status string")
 

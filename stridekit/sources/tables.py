@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stridekit.sources.schemas import SCHEMAS
 
@@ -38,3 +40,29 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
+
+
+def conform_schema(df: DataFrame, schema: StructType,
+                   defaults: dict[str, object] | None = None) -> DataFrame:
+    """Columns of ``schema`` in order, each converted with ``try_cast`` (a value
+    that does not convert becomes null instead of failing the job), with nulls
+    of the ``defaults`` columns filled."""
+    fills = defaults or {}
+    cols = []
+    for field in schema.fields:
+        c = F.col(field.name).try_cast(field.dataType)
+        if field.name in fills:
+            c = F.coalesce(c, F.lit(fills[field.name]).cast(field.dataType))
+        cols.append(c.alias(field.name))
+    return df.select(*cols)
+
+
+def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Row count of every table, in one job: (table_name, row_count)."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(name).alias("table_name"), "row_count")
+             for name, df in tables.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
