@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stridekit.functions.columns import is_paid_status
@@ -18,7 +18,7 @@ from stridekit.operators import loading as rules
 from stridekit.operators import marketing, products as prod
 from stridekit.operators.cleaning import current_orders
 from stridekit.session import run_folder
-from stridekit.sources.sinks import replace_table
+from stridekit.sources.sinks import counted, replace_table, replace_table_counted
 from stridekit.sources.tables import read_table, scan_table, table_path, table_row_counts
 
 log = logging.getLogger(__name__)
@@ -31,20 +31,26 @@ TABLES = ("user_behavior", "shop_orders", "order_lines", "shop_users", "products
 
 def _load(spark: SparkSession, raw: DataFrame, table: str, folder: str, namespace: str,
           clean=None, defaults: bool = False) -> tuple:
-    """Quarantine invalid rows, clean and write one table; return its counts."""
+    """Quarantine invalid rows, clean and write one table; return its counts.
+
+    Rows read, rejected and written are counted by the write jobs themselves.
+    """
+    raw, read_obs = counted(raw)
     valid, bad = rules.split_valid(raw, rules.rules_for(table))
-    replace_table(bad, f"{folder}/_quarantine", table)
-    replaced = None
+    rejected = replace_table_counted(bad, f"{folder}/_quarantine", table)[1]
+    read = int(read_obs.get["rows"])
+    obs = None
     if defaults:
         counter = rules.fill_defaults(valid, table)[1]
-        replaced = valid.agg(counter.alias("n")).first()["n"] if counter is not None else 0
+        if counter is not None:
+            obs = Observation()
+            valid = valid.observe(obs, counter.alias("n"))
         valid = rules.fill_defaults(valid, table)[0]
     out = clean(valid) if clean else valid
-    path = replace_table(out, folder, table, namespace)
-    read = raw.count()
-    rejected = spark.read.parquet(f"{folder}/_quarantine/{table}").count()
-    written = spark.read.parquet(path).count()
-    return (table, read, rejected, written) + ((int(replaced),) if defaults else ())
+    written = replace_table_counted(out, folder, table, namespace)[1]
+    if not defaults:
+        return table, read, rejected, written
+    return table, read, rejected, written, int(obs.get["n"]) if obs is not None else 0
 
 
 def _report(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:

@@ -20,7 +20,7 @@ from stridekit.operators import operations as ops
 from stridekit.operators import products as prod
 from stridekit.plans import conform
 from stridekit.session import run_folder
-from stridekit.sources.sinks import export_csv, replace_table, write_clustered
+from stridekit.sources.sinks import export_csv, replace_table_counted, write_clustered
 from stridekit.sources.tables import Tables
 
 INDEX = "table_name string, rows bigint, location string"
@@ -30,9 +30,11 @@ def _publish(spark: SparkSession, folder: str, tables: dict[str, DataFrame],
              csv: bool = False) -> DataFrame:
     rows = []
     for name, df in tables.items():
-        path = export_csv(df, f"{folder}/{name}") if csv else replace_table(df, folder, name)
-        reader = spark.read.option("header", True).csv if csv else spark.read.parquet
-        rows.append((name, reader(path).count(), path))
+        if csv:
+            path, n = export_csv(df, f"{folder}/{name}")
+        else:
+            path, n = replace_table_counted(df, folder, name)
+        rows.append((name, n, path))
     return spark.createDataFrame(rows, INDEX)
 
 

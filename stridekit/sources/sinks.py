@@ -9,7 +9,8 @@ leaves the previous copy untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def _quote(name: str) -> str:
@@ -22,6 +23,13 @@ def ensure_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
               f"LOCATION '{folder}/_namespace_{namespace}'")
 
 
+def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` instrumented to count its rows while a write runs, so the count
+    needs no second pass; read ``obs.get["rows"]`` after the write."""
+    obs = Observation()
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
 def replace_table(df: DataFrame, folder: str, name: str, namespace: str | None = None,
                   partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new Parquet copy under ``folder/name`` and, when a
@@ -30,8 +38,18 @@ def replace_table(df: DataFrame, folder: str, name: str, namespace: str | None =
     The copy is written with ``errorifexists``: a run never overwrites data.
     Returns the path of the copy.
     """
+    return replace_table_counted(df, folder, name, namespace, partition_by, count=False)[0]
+
+
+def replace_table_counted(df: DataFrame, folder: str, name: str, namespace: str | None = None,
+                          partition_by: list[str] | None = None,
+                          count: bool = True) -> tuple[str, int | None]:
+    """``replace_table`` that also returns the number of rows written."""
     spark = df.sparkSession
     path = f"{folder}/{name}"
+    obs = None
+    if count:
+        df, obs = counted(df)
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -42,7 +60,7 @@ def replace_table(df: DataFrame, folder: str, name: str, namespace: str | None =
         # External table: dropping it removes the catalog entry, not files.
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet")
-    return path
+    return path, (int(obs.get["rows"]) if obs is not None else None)
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -68,7 +86,8 @@ def write_clustered(df: DataFrame, path: str, partition_by: list[str],
     return path
 
 
-def export_csv(df: DataFrame, path: str) -> str:
-    """UTF-8 CSV with a header row, one folder per dataset."""
+def export_csv(df: DataFrame, path: str) -> tuple[str, int]:
+    """UTF-8 CSV with a header row, one folder per dataset; returns rows written."""
+    df, obs = counted(df)
     df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
-    return path
+    return path, int(obs.get["rows"])
