@@ -103,7 +103,7 @@ def carted_never_paid(events: DataFrame) -> DataFrame:
     ev = counted_events(events, "user_id", "product_id", "action", "create_time")
     carts = (ev.where(F.col("action") == "add_to_cart").groupBy("user_id", "product_id")
              .agg(F.count(F.lit(1)).alias("carts"), F.max("create_time").alias("last_cart_time")))
-    pays = ev.where(F.col("action") == "pay").select("user_id", "product_id")
+    pays = ev.where(F.col("action") == "pay").select("user_id", "product_id").distinct()
     return carts.join(pays, ["user_id", "product_id"], "left_anti")
 
 
