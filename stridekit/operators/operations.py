@@ -201,7 +201,7 @@ def session_metrics(events: DataFrame) -> DataFrame:
         F.count_if(F.col("action") == "view").alias("views"),
         F.max((F.col("action") == "pay").cast("int")).alias("has_pay"))
         .select("session_id", "user_id", "platform", "start_time", "end_time", "events",
-                (F.unix_timestamp("end_time") - F.unix_timestamp("start_time"))
+                F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time"))
                 .cast("long").alias("duration_seconds"),
                 "views", "has_pay"))
 
