@@ -266,3 +266,19 @@ def customer_summary(users: DataFrame, orders: DataFrame, activities: DataFrame)
                                    "paid", "shipped", "completed"), F.col("user_id")))
                                .alias("paying_users")))
             .crossJoin(activities.agg(F.count(F.lit(1)).alias("promotion_rows"))))
+
+
+def cohort_retention(users: DataFrame, orders: DataFrame, max_months: int = 24) -> DataFrame:
+    """Share of each registration-month cohort with a paid order in each month
+    after registration (month 0 is the registration month)."""
+    cohort = users.select("user_id", month_start("registration_date").alias("cohort_month"))
+    sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_users"))
+    active = (paid_orders(orders).select("user_id", month_start("create_time").alias("_m"))
+              .distinct().join(cohort, "user_id")
+              .withColumn("months_since",
+                          F.months_between("_m", "cohort_month").cast("int"))
+              .where(F.col("months_since").between(0, max_months))
+              .groupBy("cohort_month", "months_since")
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    return (active.join(sizes, "cohort_month")
+            .withColumn("retention", ratio("active_users", "cohort_users")))

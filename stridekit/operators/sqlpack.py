@@ -260,3 +260,24 @@ def constraint_report(events: DataFrame, orders: DataFrame) -> DataFrame:
                 ["order_id", "user_id", "amount", "order_status", "create_time"],
                 "order_status", ORDER_STATUSES, "status_in_set", "order_id", "unique_order_id")
     return ev.unionByName(od)
+
+
+def co_purchase_lift(lines: DataFrame) -> DataFrame:
+    """Cross-selling strength of each co-purchased pair.
+
+    support = share of orders holding both; confidence = share of product_a's
+    orders that also hold product_b; lift = observed over expected co-occurrence
+    if the two were bought independently.
+    """
+    basket = lines.select("order_id", "product_id").distinct()
+    per_product = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    total = basket.agg(F.count_distinct("order_id").alias("_total"))
+    pairs = co_purchased_pairs(lines)
+    a = per_product.select(F.col("product_id").alias("product_a"), F.col("_n").alias("_na"))
+    b = per_product.select(F.col("product_id").alias("product_b"), F.col("_n").alias("_nb"))
+    return (pairs.join(a, "product_a").join(b, "product_b").crossJoin(F.broadcast(total))
+            .select("product_a", "product_b", "orders",
+                    ratio("orders", "_total").alias("support"),
+                    ratio("orders", "_na").alias("confidence"),
+                    ratio(F.col("orders") * F.col("_total"), F.col("_na") * F.col("_nb"))
+                    .alias("lift")))

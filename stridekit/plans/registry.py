@@ -113,4 +113,6 @@ JOBS = {
     "operations_summary": operations.operations_summary,
     "customer_summary": customers.customer_summary,
     "sales_summary": products.sales_summary,
+    "co_purchase_lift": sqlpack.co_purchase_lift,
+    "cohort_retention": customers.cohort_retention,
 }

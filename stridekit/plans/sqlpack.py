@@ -172,3 +172,10 @@ def constraint_report(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return conform(ops.constraint_report(t.user_behavior, t.shop_orders),
                    "table_name string, rule string, violations bigint, checked_rows bigint")
+
+
+def co_purchase_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Support, confidence and lift of each co-purchased product pair."""
+    return conform(ops.co_purchase_lift(Tables(spark, root).order_lines),
+                   "product_a bigint, product_b bigint, orders bigint, support double, "
+                   "confidence double, lift double")
