@@ -53,3 +53,24 @@ def test_order_state_stream_equals_latest_rows(spark, data_root):
         _land(feed, landing, part, 3)
         got = streams.stream_order_state(spark, landing, state, max_files_per_trigger=1)
     _same(got, current_orders(feed).select(*feed.columns))
+
+
+def test_ingest_and_new_product_monitor_equal_batch(spark, data_root):
+    root = f"{data_root}/odd"
+    t = Tables(spark, root)
+    feed = t.user_behavior
+    landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="state-")
+    for part in (0, 1, 2):
+        _land(feed, landing, part, 3)
+        got = streams.stream_new_product_monitor(spark, landing, t.products, state,
+                                                 max_files_per_trigger=2)
+    clean = streams.BehaviorIngest(spark, state).table()
+    valid = (feed.where(F.col("id").isNotNull() & F.col("user_id").isNotNull()
+                        & F.col("product_id").isNotNull() & F.col("create_time").isNotNull())
+             .withColumn("action", F.lower(F.trim("action")))
+             .where(F.col("action").isin("view", "add_to_cart", "place_order", "pay"))
+             .withColumn("platform", F.trim("platform"))
+             .withColumn("event_date", F.to_date("create_time")).distinct())
+    _same(clean.select(*valid.columns), valid)
+    _same(got.select(*got.columns), streams.new_product_activity(valid, t.products)
+          .select(*got.columns))
