@@ -1,7 +1,7 @@
 """Jobs of ``(spark, root)``: read the store feeds under ``root`` and run one
 operator or a whole study. Every job returns a DataFrame in its documented
 column order and types. ``catalog()`` maps job names to functions and
-``reference_sql(name)`` returns the DuckDB query that states the same result,
+``expected_sql(name)`` returns the DuckDB query that states the same result,
 used to test the Spark plans."""
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
     return df.select(*cols)
 
 
-def reference_sql(name: str) -> str | None:
+def expected_sql(name: str) -> str | None:
     """The DuckDB statement of a job's result, if one exists."""
     path = resources.files("stridekit.plans").joinpath("sql", f"{name}.sql")
     return path.read_text(encoding="utf-8") if path.is_file() else None

@@ -137,7 +137,7 @@ def test_budget_reallocation_example(spark):
     assert got == {"a": Decimal("650.00"), "b": Decimal("350.00")}
 
 
-def test_conversion_on_reference_date_not_yet_happened(spark):
+def test_conversion_on_as_of_date_not_yet_happened(spark):
     df = spark.createDataFrame([(1, 1, "天猫", "天猫", dt.date(2026, 1, 1), dt.date(2026, 1, 15))],
                                ATTRIBUTION_DATA)
     row = mkt.conversion_lag(df).first()
