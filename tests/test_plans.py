@@ -22,3 +22,9 @@ def test_no_python_evaluation(spark, data_root, name):
 def test_behaviour_scan_is_pruned(spark, data_root):
     plan = _plan(catalog()["daily_traffic"](spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<id:bigint,user_id:bigint,action:string,create_time:timestamp_ntz>" in plan
+
+
+@pytest.mark.parametrize("name", PURE)
+def test_no_cartesian_product(spark, data_root, name):
+    plan = _plan(catalog()[name](spark, f"{data_root}/sf0.001"))
+    assert "CartesianProduct" not in plan
