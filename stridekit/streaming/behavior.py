@@ -23,6 +23,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Struc
 from stridekit.functions.columns import clean_text, normalized_action
 from stridekit.operators import loading as rules
 from stridekit.operators import operations as ops
+from stridekit.operators.cleaning import current_orders
 from stridekit.sources.schemas import SHOP_ORDERS, USER_BEHAVIOR
 from stridekit.streaming.state import KeyedSnapshotLog, OrderStateTable, read_or_empty
 
@@ -159,10 +160,35 @@ def stream_new_product_monitor(spark: SparkSession, source: str, products: DataF
     return log.current()
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on executor disk instead of the JVM heap,
+    unless the session already chose a provider."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        spark.conf.set(key, ROCKSDB)
+
+
 def stream_order_state(spark: SparkSession, source: str, folder: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Current-state order table merged batch by batch from the status feed."""
+    """Current-state order table kept up to date from the status feed.
+
+    A stateful aggregation holds each order's latest row (``max_by`` on
+    update_time) in the checkpointed state store, so a micro-batch costs a
+    lookup per order it carries, not a read of the table. Each batch appends
+    the orders whose state it touched; a replayed batch appends identical rows,
+    which the table's reduction collapses.
+    """
+    use_disk_state_store(spark)
     table = OrderStateTable(spark, folder)
-    run_available(read_feed_stream(spark, source, SHOP_ORDERS, max_files_per_trigger),
-                  lambda df, bid: table.merge(df, bid), f"{folder}/_checkpoint/order_state")
+    feed = read_feed_stream(spark, source, SHOP_ORDERS, max_files_per_trigger)
+    latest = current_orders(feed).select(*[f.name for f in SHOP_ORDERS.fields])
+    query = (latest.writeStream.outputMode("update")
+             .foreachBatch(lambda df, bid: table.append(df))
+             .option("checkpointLocation", f"{folder}/_checkpoint/order_state")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
     return table.current()

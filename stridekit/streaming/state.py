@@ -46,6 +46,11 @@ class OrderStateTable:
         cols = [f.name for f in SHOP_ORDERS.fields]
         return current_orders(self._log()).select(*cols)
 
+    def append(self, rows: DataFrame) -> None:
+        """Append rows that already are the latest state of their orders."""
+        rows.select(*[f.name for f in SHOP_ORDERS.fields]).write.mode("append").parquet(
+            self.path)
+
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Apply a batch: rows newer than the stored state of their order win.
 
@@ -58,7 +63,7 @@ class OrderStateTable:
         winners = (latest.join(stored, "order_id", "left")
                    .where(F.col("_stored").isNull() | (F.col("update_time") > F.col("_stored")))
                    .select(*[f.name for f in SHOP_ORDERS.fields]))
-        winners.write.mode("append").parquet(self.path)
+        self.append(winners)
 
 
 class KeyedSnapshotLog:
