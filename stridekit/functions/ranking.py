@@ -59,8 +59,7 @@ def ordered_prefix(df: DataFrame, order_cols: list[str], weight: str | None = No
     else:
         res = res.withColumn(out, F.col("_global"))
         if total:
-            grand = totals.agg(F.sum("_pt").alias(total))
-            res = res.crossJoin(F.broadcast(grand))
+            res = res.withColumn(total, totals.agg(F.sum("_pt")).scalar())
     return res.drop("_w", "_pid", "_local", "_offset", "_global")
 
 

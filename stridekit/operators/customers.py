@@ -13,7 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridekit.functions.columns import SOCKS_CATEGORY, erfc, label_by_rules, month_start, ratio
+from stridekit.functions.columns import (
+    PAID_STATUSES,
+    SOCKS_CATEGORY,
+    erfc,
+    label_by_rules,
+    month_start,
+    ratio,
+)
 from stridekit.functions.ranking import ntile_score, ordered_prefix, quintile_score
 from stridekit.operators.cleaning import current_orders, paid_orders
 
@@ -128,10 +135,11 @@ def segment_profile(segments: DataFrame, wide: DataFrame) -> DataFrame:
         F.avg(F.col("monetary").cast("double")).alias("avg_monetary"),
         F.avg("g_score").alias("avg_g"),
         ratio(F.sum("promotions_joined"), F.sum("promotions_invited")).alias("participation_rate"))
-    totals = per.agg(F.sum("users").alias("_u"), F.sum("gmv").alias("_g"))
-    return per.crossJoin(F.broadcast(totals)).select(
-        "segment", "users", ratio("users", "_u").alias("user_share"), "gmv",
-        ratio("gmv", "_g").alias("gmv_share"), "avg_recency_days", "avg_frequency",
+    all_users = per.agg(F.sum("users")).scalar()
+    all_gmv = per.agg(F.sum("gmv")).scalar()
+    return per.select(
+        "segment", "users", ratio("users", all_users).alias("user_share"), "gmv",
+        ratio("gmv", all_gmv).alias("gmv_share"), "avg_recency_days", "avg_frequency",
         "avg_monetary", "avg_g", "participation_rate")
 
 
@@ -260,12 +268,11 @@ def ab_proportion_ztest(arms: DataFrame, alpha: float = 0.05) -> DataFrame:
 def customer_summary(users: DataFrame, orders: DataFrame, activities: DataFrame) -> DataFrame:
     """One row: customers, orders, paying customers and promotion rows."""
     cur = current_orders(orders)
+    paying = F.count_distinct(F.when(F.col("order_status").isin(*PAID_STATUSES), F.col("user_id")))
     return (users.agg(F.count(F.lit(1)).alias("users"))
-            .crossJoin(cur.agg(F.count(F.lit(1)).alias("orders"),
-                               F.count_distinct(F.when(F.col("order_status").isin(
-                                   "paid", "shipped", "completed"), F.col("user_id")))
-                               .alias("paying_users")))
-            .crossJoin(activities.agg(F.count(F.lit(1)).alias("promotion_rows"))))
+            .withColumn("orders", cur.agg(F.count(F.lit(1))).scalar())
+            .withColumn("paying_users", cur.agg(paying).scalar())
+            .withColumn("promotion_rows", activities.agg(F.count(F.lit(1))).scalar()))
 
 
 def cohort_retention(users: DataFrame, orders: DataFrame, max_months: int = 24) -> DataFrame:

@@ -31,7 +31,10 @@ def kpi_cockpit(events: DataFrame, orders: DataFrame, campaigns: DataFrame,
     stock = prod.current_stock(inventory, sales).where(F.col("initial_stock").isNotNull())
     sell = stock.agg(ratio(F.sum(F.col("initial_stock") - F.col("current_stock")),
                            F.sum("initial_stock")).alias("sell_through"))
-    board = paid.crossJoin(pay).crossJoin(rep).crossJoin(roi).crossJoin(sell)
+    board = (paid.withColumn("pay_rate", pay.scalar())
+             .withColumn("repurchase_rate", rep.scalar())
+             .withColumn("roi", roi.scalar())
+             .withColumn("sell_through", sell.scalar()))
     names = ["gmv", "paid_orders", "pay_rate", "repurchase_rate", "roi", "sell_through"]
     return board.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("kpi"), F.col(n).cast("double").alias("value")) for n in names]))
@@ -96,9 +99,9 @@ def kpi_breakdown(sales: DataFrame, products: DataFrame) -> DataFrame:
     member = F.when(F.col("_gid") == 1, F.col("platform")).when(
         F.col("_gid") == 2, F.col("category_id").cast("string"))
     out = sets.select(dim.alias("dimension"), member.alias("member"), "revenue", "units")
-    total = out.where(F.col("dimension") == "total").select(F.col("revenue").alias("_t"))
-    return out.crossJoin(F.broadcast(total)).select(
-        "dimension", "member", "revenue", "units", ratio("revenue", "_t").alias("share"))
+    total = out.where(F.col("dimension") == "total").select("revenue").scalar()
+    return out.select("dimension", "member", "revenue", "units",
+                      ratio("revenue", total).alias("share"))
 
 
 def category_channel_cross(sales: DataFrame, products: DataFrame) -> DataFrame:

@@ -45,7 +45,6 @@ def channel_quadrants(metrics: DataFrame) -> DataFrame:
 
     One row per platform: the medians run over a handful of rows.
     """
-    med = metrics.agg(F.median("cpc").alias("median_cpc"), F.median("roi").alias("median_roi"))
     hi_cpc = F.col("cpc") > F.col("median_cpc")
     hi_roi = F.col("roi") > F.col("median_roi")
     quadrant = label_by_rules([
@@ -54,7 +53,9 @@ def channel_quadrants(metrics: DataFrame) -> DataFrame:
         (hi_cpc & hi_roi, "high-value seeding"),
         (~hi_cpc & ~hi_roi, "low-cost traffic"),
     ], "review")
-    return (metrics.select("platform", "cpc", "roi").crossJoin(F.broadcast(med))
+    return (metrics.select("platform", "cpc", "roi")
+            .withColumn("median_cpc", metrics.agg(F.median("cpc")).scalar())
+            .withColumn("median_roi", metrics.agg(F.median("roi")).scalar())
             .withColumn("quadrant", quadrant))
 
 
@@ -136,9 +137,8 @@ def _journeys(touches: DataFrame, lookback: int) -> DataFrame:
 
 
 def _credit_table(per_channel: DataFrame) -> DataFrame:
-    totals = per_channel.agg(F.sum("credit").alias("_t"))
-    return per_channel.crossJoin(F.broadcast(totals)).select(
-        "channel", "credit", ratio("credit", "_t").alias("credit_share"))
+    total = per_channel.agg(F.sum("credit")).scalar()
+    return per_channel.select("channel", "credit", ratio("credit", total).alias("credit_share"))
 
 
 def last_click_attribution(touches: DataFrame, lookback: int = 30) -> DataFrame:
@@ -211,8 +211,8 @@ def projected_roi_uplift(allocation: DataFrame, overall: DataFrame) -> DataFrame
     proj = allocation.agg(
         F.sum(F.col("budget").cast("double") * F.coalesce(F.col("roi"), F.lit(0.0)))
         .alias("projected_revenue"), F.sum("budget").alias("_total"))
-    cur = overall.select(F.col("roi").alias("current_roi"))
-    out = cur.crossJoin(proj).withColumn("projected_roi", ratio("projected_revenue", "_total"))
+    out = (proj.withColumn("current_roi", overall.select("roi").scalar())
+           .withColumn("projected_roi", ratio("projected_revenue", "_total")))
     return out.select("current_roi", "projected_revenue", "projected_roi",
                       F.when(F.col("current_roi") != 0,
                              F.col("projected_roi") / F.col("current_roi") - 1).alias("uplift"))

@@ -79,9 +79,8 @@ def hourly_activity(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"))
     hours = ev.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
     full = hours.join(F.broadcast(by_hour), "hour", "left").fillna(0, ["events"])
-    total = full.agg(F.sum("events").alias("_total"))
-    return full.crossJoin(F.broadcast(total)).select(
-        "hour", "events", ratio("events", "_total").alias("share"))
+    total = full.agg(F.sum("events")).scalar()
+    return full.select("hour", "events", ratio("events", total).alias("share"))
 
 
 def calendar_uplift(events: DataFrame) -> DataFrame:
@@ -89,10 +88,8 @@ def calendar_uplift(events: DataFrame) -> DataFrame:
     daily = daily_traffic(events).select("event_date", "pv")
     by_type = (daily.groupBy(day_type("event_date").alias("day_type"))
                .agg(F.count(F.lit(1)).alias("days"), F.avg("pv").alias("avg_pv")))
-    base = by_type.agg(F.max(F.when(F.col("day_type") == "weekday", F.col("avg_pv")))
-                       .alias("_base"))
-    return by_type.crossJoin(F.broadcast(base)).select(
-        "day_type", "days", "avg_pv", ratio("avg_pv", "_base").alias("uplift"))
+    base = by_type.agg(F.max(F.when(F.col("day_type") == "weekday", F.col("avg_pv")))).scalar()
+    return by_type.select("day_type", "days", "avg_pv", ratio("avg_pv", base).alias("uplift"))
 
 
 def user_action_matrix(events: DataFrame) -> DataFrame:
@@ -148,11 +145,9 @@ def chained_funnel(events: DataFrame) -> DataFrame:
     unordered = units.agg(*[
         F.count_if(F.expr(" AND ".join(f"has{j} = 1" for j in range(1, k + 1)))).alias(f"u{k}")
         for k in range(1, 5)])
-    ordered = None
+    both = unordered
     for k, r in enumerate(reached, start=1):
-        c = r.agg(F.count(F.lit(1)).alias(f"o{k}"))
-        ordered = c if ordered is None else ordered.crossJoin(c)
-    both = unordered.crossJoin(ordered)
+        both = both.withColumn(f"o{k}", r.agg(F.count(F.lit(1))).scalar())
     rows = both.select(F.explode(F.array(*[
         F.struct(F.lit(k).alias("step_no"), F.lit(STEP_NAMES[k]).alias("step"),
                  F.col(f"u{k}").alias("reached_unordered"),
@@ -293,5 +288,5 @@ def operations_summary(events: DataFrame, orders: DataFrame) -> DataFrame:
     ev = counted_events(events, "user_id")
     return (ev.agg(F.count(F.lit(1)).alias("events"),
                    F.count_distinct("user_id").alias("active_users"))
-            .crossJoin(orders.agg(F.count_distinct("order_id").alias("orders")))
+            .withColumn("orders", orders.agg(F.count_distinct("order_id")).scalar())
             .select("events", "orders", "active_users"))

@@ -81,13 +81,13 @@ def product_health(products: DataFrame, sales: DataFrame, inventory: DataFrame)
 
 def product_quadrants(health: DataFrame) -> DataFrame:
     """Hit, best-seller, average or slow by sell-through and margin vs their medians."""
-    med = health.agg(F.median("sell_through").alias("_ms"), F.median("gross_margin").alias("_mm"))
-    hi_s = F.coalesce(F.col("sell_through") > F.col("_ms"), F.lit(False))
-    hi_m = F.coalesce(F.col("gross_margin") > F.col("_mm"), F.lit(False))
+    med_sell = health.agg(F.median("sell_through")).scalar()
+    med_margin = health.agg(F.median("gross_margin")).scalar()
+    hi_s = F.coalesce(F.col("sell_through") > med_sell, F.lit(False))
+    hi_m = F.coalesce(F.col("gross_margin") > med_margin, F.lit(False))
     grade = label_by_rules([(F.col("units_sold") == 0, "slow"), (hi_s & hi_m, "hit"),
                             (hi_s, "best-seller"), (hi_m, "average")], "slow")
-    # The medians are a single row.
-    return health.crossJoin(F.broadcast(med)).withColumn("grade", grade)
+    return health.withColumn("grade", grade)
 
 
 def sales_trend(products: DataFrame, sales: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
@@ -219,10 +219,9 @@ def platform_mix(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.sum("sales_volume").alias("units"),
         F.sum(F.when(priced, F.col("sales_amount"))).alias("_num"),
         F.sum(F.when(priced, F.col("sales_volume") * F.col("_list"))).alias("_den"))
-    total = per.agg(F.sum("units").alias("_all"))
-    return per.crossJoin(F.broadcast(total)).select(
-        "platform", "units", ratio("units", "_all").alias("unit_share"),
-        ratio("_num", "_den").alias("price_ratio"))
+    total = per.agg(F.sum("units")).scalar()
+    return per.select("platform", "units", ratio("units", total).alias("unit_share"),
+                      ratio("_num", "_den").alias("price_ratio"))
 
 
 def lifecycle_curves(products: DataFrame, sales: DataFrame, max_age: int = 90,

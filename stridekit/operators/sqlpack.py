@@ -271,13 +271,12 @@ def co_purchase_lift(lines: DataFrame) -> DataFrame:
     """
     basket = lines.select("order_id", "product_id").distinct()
     per_product = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = basket.agg(F.count_distinct("order_id").alias("_total"))
+    total = basket.agg(F.count_distinct("order_id")).scalar()
     pairs = co_purchased_pairs(lines)
     a = per_product.select(F.col("product_id").alias("product_a"), F.col("_n").alias("_na"))
     b = per_product.select(F.col("product_id").alias("product_b"), F.col("_n").alias("_nb"))
-    return (pairs.join(a, "product_a").join(b, "product_b").crossJoin(F.broadcast(total))
+    return (pairs.join(a, "product_a").join(b, "product_b")
             .select("product_a", "product_b", "orders",
-                    ratio("orders", "_total").alias("support"),
+                    ratio("orders", total).alias("support"),
                     ratio("orders", "_na").alias("confidence"),
-                    ratio(F.col("orders") * F.col("_total"), F.col("_na") * F.col("_nb"))
-                    .alias("lift")))
+                    ratio(F.col("orders") * total, F.col("_na") * F.col("_nb")).alias("lift")))

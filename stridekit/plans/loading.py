@@ -13,10 +13,11 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.functions.columns import is_paid_status
+from stridekit.operators import customers as cust
 from stridekit.operators import loading as rules
-from stridekit.operators import marketing, products as prod
-from stridekit.operators.cleaning import current_orders
+from stridekit.operators import marketing
+from stridekit.operators import operations as ops
+from stridekit.operators import products as prod
 from stridekit.session import run_folder
 from stridekit.sources.sinks import counted, replace_table, replace_table_counted
 from stridekit.sources.tables import read_table, scan_table, table_path, table_row_counts
@@ -74,9 +75,7 @@ def load_store_operations(spark: SparkSession, root: str, out_root: str | None =
             _load(spark, od, "shop_orders", folder, namespace, rules.clean_orders)]
     events = spark.read.parquet(f"{folder}/user_behavior")
     orders = spark.read.parquet(f"{folder}/shop_orders")
-    _summary(spark, folder, "operations", events.agg(
-        F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("active_users"))
-        .crossJoin(orders.agg(F.count(F.lit(1)).alias("orders"))))
+    _summary(spark, folder, "operations", ops.operations_summary(events, orders))
     return _report(spark, rows, REPORT)
 
 
@@ -87,14 +86,9 @@ def load_customer_tables(spark: SparkSession, root: str, out_root: str | None =
     folder = run_folder(spark, "load_customer_tables", out_root)
     rows = [_load(spark, read_table(spark, root, t), t, folder, namespace, defaults=True)
             for t in ("shop_users", "order_lines", "products", "user_activities")]
-    cur = current_orders(read_table(spark, root, "shop_orders"))
-    acts = spark.read.parquet(f"{folder}/user_activities")
-    users = spark.read.parquet(f"{folder}/shop_users")
-    _summary(spark, folder, "customers", users.agg(F.count(F.lit(1)).alias("users"))
-             .crossJoin(cur.agg(F.count(F.lit(1)).alias("orders"),
-                                F.count_distinct(F.when(is_paid_status(), F.col("user_id")))
-                                .alias("paying_users")))
-             .crossJoin(acts.agg(F.count(F.lit(1)).alias("promotion_rows"))))
+    _summary(spark, folder, "customers", cust.customer_summary(
+        spark.read.parquet(f"{folder}/shop_users"), read_table(spark, root, "shop_orders"),
+        spark.read.parquet(f"{folder}/user_activities")))
     return _report(spark, rows, REPORT_DEFAULTS)
 
 
@@ -125,10 +119,7 @@ def load_product_tables(spark: SparkSession, root: str, out_root: str | None = N
             _load(spark, sales_raw, "sales_data", folder, namespace),
             _load(spark, read_table(spark, root, "inventory_data"), "inventory_data", folder,
                   namespace, with_stock)]
-    sales = spark.read.parquet(f"{folder}/sales_data")
-    _summary(spark, folder, "products", sales.agg(
-        F.count(F.lit(1)).alias("sales_rows"), F.sum("sales_volume").alias("units"),
-        F.sum("sales_amount").alias("revenue")))
+    _summary(spark, folder, "products", prod.sales_summary(spark.read.parquet(f"{folder}/sales_data")))
     return _report(spark, rows, REPORT)
 
 
