@@ -172,22 +172,31 @@ def use_disk_state_store(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
+def _append_and_compact(table: OrderStateTable, changed: DataFrame, batch_id: int,
+                        compact_every: int) -> None:
+    table.append(changed)
+    if compact_every and batch_id % compact_every == compact_every - 1:
+        table.compact()
+
+
 def stream_order_state(spark: SparkSession, source: str, folder: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       compact_every: int = 20) -> DataFrame:
     """Current-state order table kept up to date from the status feed.
 
     A stateful aggregation holds each order's latest row (``max_by`` on
     update_time) in the checkpointed state store, so a micro-batch costs a
     lookup per order it carries, not a read of the table. Each batch appends
     the orders whose state it touched; a replayed batch appends identical rows,
-    which the table's reduction collapses.
+    which the table's reduction collapses. Every ``compact_every`` batches the
+    log is folded into a new snapshot.
     """
     use_disk_state_store(spark)
     table = OrderStateTable(spark, folder)
     feed = read_feed_stream(spark, source, SHOP_ORDERS, max_files_per_trigger)
     latest = current_orders(feed).select(*[f.name for f in SHOP_ORDERS.fields])
     query = (latest.writeStream.outputMode("update")
-             .foreachBatch(lambda df, bid: table.append(df))
+             .foreachBatch(lambda df, bid: _append_and_compact(table, df, bid, compact_every))
              .option("checkpointLocation", f"{folder}/_checkpoint/order_state")
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -6,6 +6,8 @@ Both tables here are append-only logs that are reduced on read:
   table is each order's row with the greatest ``update_time``. Replaying a
   batch appends rows identical to ones already there, which the reduction
   collapses, so merges are idempotent and survive a stop at any point.
+  Compaction folds the log into a new snapshot so reads stay proportional to
+  the table, not to its history.
 * ``KeyedSnapshotLog`` keeps recomputed rows of a derived table tagged with
   the batch that produced them; the current table takes, per key, the rows of
   the latest batch.
@@ -13,9 +15,11 @@ Both tables here are append-only logs that are reduced on read:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stridekit.operators.cleaning import current_orders
 from stridekit.sources.schemas import SHOP_ORDERS
@@ -31,25 +35,48 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
+VERSIONS = StructType([StructField("version", LongType()), StructField("snapshot", StringType()),
+                       StructField("log", StringType())])
+
+
 class OrderStateTable:
-    """Order table keyed by order_id holding each order's latest observed state."""
+    """Order table keyed by order_id holding each order's latest observed state.
+
+    Storage is a snapshot plus an append log, both plain Parquet. A small
+    versions table names the current pair; ``compact`` writes the reduced table
+    as a new snapshot under a fresh folder and only then registers it, so a
+    stop in the middle leaves the previous version in force. Nothing is ever
+    overwritten or deleted.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.path = f"{folder}/order_state_log"
-
-    def _log(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path, SHOP_ORDERS)
+        self.folder = folder
+        self.versions_path = f"{folder}/order_state/_versions"
+
+    def _version(self) -> tuple[int, str | None, str]:
+        rows = (read_or_empty(self.spark, self.versions_path, VERSIONS)
+                .orderBy(F.col("version").desc()).limit(1).collect())
+        if not rows:
+            return 0, None, f"{self.folder}/order_state/log_0"
+        return rows[0]["version"], rows[0]["snapshot"], rows[0]["log"]
+
+    def _rows(self) -> DataFrame:
+        _, snapshot, log = self._version()
+        rows = read_or_empty(self.spark, log, SHOP_ORDERS)
+        if snapshot:
+            rows = rows.unionByName(self.spark.read.schema(SHOP_ORDERS).parquet(snapshot))
+        return rows
 
     def current(self) -> DataFrame:
         """One row per order: its row with the greatest update_time so far."""
         cols = [f.name for f in SHOP_ORDERS.fields]
-        return current_orders(self._log()).select(*cols)
+        return current_orders(self._rows()).select(*cols)
 
     def append(self, rows: DataFrame) -> None:
         """Append rows that already are the latest state of their orders."""
-        rows.select(*[f.name for f in SHOP_ORDERS.fields]).write.mode("append").parquet(
-            self.path)
+        log = self._version()[2]
+        rows.select(*[f.name for f in SHOP_ORDERS.fields]).write.mode("append").parquet(log)
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Apply a batch: rows newer than the stored state of their order win.
@@ -65,6 +92,17 @@ class OrderStateTable:
                    .select(*[f.name for f in SHOP_ORDERS.fields]))
         self.append(winners)
 
+    def compact(self) -> int:
+        """Fold the log into a new snapshot; returns the new version number."""
+        version = self._version()[0] + 1
+        tag = uuid.uuid4().hex
+        snapshot = f"{self.folder}/order_state/snapshot_{version}_{tag}"
+        log = f"{self.folder}/order_state/log_{version}_{tag}"
+        self.current().write.mode("errorifexists").parquet(snapshot)
+        (self.spark.createDataFrame([(version, snapshot, log)], VERSIONS)
+         .write.mode("append").parquet(self.versions_path))
+        return version
+
 
 class KeyedSnapshotLog:
     """A small derived table whose rows are recomputed for the keys a batch touched."""

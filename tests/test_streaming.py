@@ -51,7 +51,8 @@ def test_order_state_stream_equals_latest_rows(spark, data_root):
     landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="state-")
     for part in (0, 1, 2):
         _land(feed, landing, part, 3)
-        got = streams.stream_order_state(spark, landing, state, max_files_per_trigger=1)
+        got = streams.stream_order_state(spark, landing, state, max_files_per_trigger=1,
+                                         compact_every=2)
     _same(got, current_orders(feed).select(*feed.columns))
 
 
@@ -74,3 +75,17 @@ def test_ingest_and_new_product_monitor_equal_batch(spark, data_root):
     _same(clean.select(*valid.columns), valid)
     _same(got.select(*got.columns), streams.new_product_activity(valid, t.products)
           .select(*got.columns))
+
+
+def test_order_state_compaction_keeps_the_table(spark, data_root):
+    from stridekit.streaming.state import OrderStateTable
+
+    feed = Tables(spark, f"{data_root}/odd").shop_orders
+    table = OrderStateTable(spark, tempfile.mkdtemp(prefix="state-"))
+    half = F.pmod(F.xxhash64("order_id", "update_time"), F.lit(2))
+    table.merge(feed.where(half == 0))
+    assert table.compact() == 1
+    table.merge(feed.where(half == 1))
+    table.merge(feed.where(half == 1))
+    assert table.compact() == 2
+    _same(table.current(), current_orders(feed).select(*feed.columns))
