@@ -180,6 +180,4 @@ def upsert_order_state(spark: SparkSession, root: str, batches: int = 4,
     slice_of = F.pmod(F.xxhash64("order_id", "update_time"), F.lit(batches))
     for b in range(batches):
         table.merge(feed.where(slice_of == b), batch_id=b)
-        if b == batches // 2:
-            table.compact()
     return table.current()

@@ -25,16 +25,22 @@ from stridekit.operators.cleaning import current_orders
 from stridekit.sources.schemas import SHOP_ORDERS
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The Parquet table at ``path``, or an empty frame when nothing is written yet."""
+def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing is written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception as exc:  # a table not yet written reads as empty
+    except Exception as exc:  # a table not yet written has no folder
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
+            return None
         raise
 
 
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``, or an empty frame when nothing is written yet."""
+    df = read_if_exists(spark, path, schema)
+    return df if df is not None else spark.createDataFrame([], schema)
+
+
 VERSIONS = StructType([StructField("version", LongType()), StructField("snapshot", StringType()),
                        StructField("log", StringType())])
 
@@ -53,13 +59,19 @@ class OrderStateTable:
         self.spark = spark
         self.folder = folder
         self.versions_path = f"{folder}/order_state/_versions"
+        self._current_version: tuple[int, str | None, str] | None = None
 
     def _version(self) -> tuple[int, str | None, str]:
-        rows = (read_or_empty(self.spark, self.versions_path, VERSIONS)
-                .orderBy(F.col("version").desc()).limit(1).collect())
-        if not rows:
-            return 0, None, f"{self.folder}/order_state/log_0"
-        return rows[0]["version"], rows[0]["snapshot"], rows[0]["log"]
+        """(version, snapshot folder, log folder) in force. One object is the
+        single writer of its folder, so the answer is kept until ``compact``."""
+        if self._current_version is None:
+            versions = read_if_exists(self.spark, self.versions_path, VERSIONS)
+            rows = ([] if versions is None
+                    else versions.orderBy(F.col("version").desc()).limit(1).collect())
+            self._current_version = (
+                (rows[0]["version"], rows[0]["snapshot"], rows[0]["log"]) if rows
+                else (0, None, f"{self.folder}/order_state/log_0"))
+        return self._current_version
 
     def _rows(self) -> DataFrame:
         _, snapshot, log = self._version()
@@ -101,6 +113,7 @@ class OrderStateTable:
         self.current().write.mode("errorifexists").parquet(snapshot)
         (self.spark.createDataFrame([(version, snapshot, log)], VERSIONS)
          .write.mode("append").parquet(self.versions_path))
+        self._current_version = (version, snapshot, log)
         return version
 
 
