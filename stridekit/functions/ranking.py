@@ -72,14 +72,38 @@ def quintile_score(df: DataFrame, value: str, out: str, n: int = 5,
     and repeated quantile edges simply leave a score unused. ``reverse`` turns
     the score around (n + 1 - score), so that small values score high.
     """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranked = ordered_prefix(counts, [value], weight="_cnt", out="_below", total="_n")
+    return quintile_scores(df, {out: (value, reverse)}, n)
+
+
+# Exact for integer counts, day numbers and DECIMAL(22,2) money, and order- and
+# tie-preserving for the small doubles scored here, so several measures can
+# share one ranking pass.
+_SCORE_KEY = "decimal(38,18)"
+
+
+def quintile_scores(df: DataFrame, measures: dict[str, tuple[str, bool]],
+                    n: int = 5) -> DataFrame:
+    """Several quantile scores at once: ``measures`` maps each output column to
+    (value column, reverse). The per-value counts of all measures are ranked in
+    one distributed pass, grouped by measure."""
+    counts = None
+    for out, (value, _) in measures.items():
+        c = (df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
+             .select(F.lit(out).alias("_measure"), F.col(value).cast(_SCORE_KEY).alias("_v"),
+                     "_cnt"))
+        counts = c if counts is None else counts.unionByName(c)
+    ranked = ordered_prefix(counts, ["_v"], weight="_cnt", out="_below", total="_n",
+                            group_cols=["_measure"])
     score = F.when(F.col("_n") <= 1, F.lit(1)).otherwise(
         F.greatest(F.lit(1), F.ceil(F.lit(n) * F.col("_below") / (F.col("_n") - 1))))
-    if reverse:
-        score = F.lit(n + 1) - score
-    scored = ranked.select(value, score.cast("int").alias(out))
-    return df.join(scored, value, "left")
+    ranked = ranked.select("_measure", "_v", score.cast("int").alias("_score"))
+    res = df
+    for out, (value, reverse) in measures.items():
+        s = F.lit(n + 1) - F.col("_score") if reverse else F.col("_score")
+        part = ranked.where(F.col("_measure") == out).select("_v", s.cast("int").alias(out))
+        res = (res.withColumn("_v", F.col(value).cast(_SCORE_KEY))
+               .join(part, "_v", "left").drop("_v"))
+    return res
 
 
 def ntile_score(df: DataFrame, order_cols: list[str], out: str, n: int = 5) -> DataFrame:

@@ -21,7 +21,7 @@ from stridekit.functions.columns import (
     month_start,
     ratio,
 )
-from stridekit.functions.ranking import ntile_score, ordered_prefix, quintile_score
+from stridekit.functions.ranking import ntile_score, ordered_prefix, quintile_scores
 from stridekit.operators.cleaning import current_orders, paid_orders
 
 DEFAULT_AS_OF = dt.date(2026, 1, 15)
@@ -105,10 +105,8 @@ def rfmg_population(wide: DataFrame) -> DataFrame:
 def rfmg_segments(wide: DataFrame) -> DataFrame:
     """Quintile-scored R, F, M and G and the four action segments."""
     pop = rfmg_population(wide)
-    s = quintile_score(pop, "recency_days", "r_score", reverse=True)
-    s = quintile_score(s, "frequency", "f_score")
-    s = quintile_score(s, "monetary", "m_score")
-    s = quintile_score(s, "g_value", "g_score")
+    s = quintile_scores(pop, {"r_score": ("recency_days", True), "f_score": ("frequency", False),
+                              "m_score": ("monetary", False), "g_score": ("g_value", False)})
     return s.withColumn("segment", _segment(F.col("r_score"), F.col("f_score"),
                                             F.col("m_score"), F.col("g_score")))
 

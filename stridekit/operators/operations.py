@@ -21,7 +21,7 @@ from stridekit.functions.columns import (
     normalized_action,
     ratio,
 )
-from stridekit.functions.ranking import ordered_prefix, quintile_score
+from stridekit.functions.ranking import ordered_prefix, quintile_scores
 from stridekit.operators.cleaning import counted_events, paid_orders
 
 DEFAULT_AS_OF = dt.date(2026, 1, 15)
@@ -246,9 +246,9 @@ def rfm_base(orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
 def rfm_scores(orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """RFM values and 1-5 quintile scores; recent buyers score high on R."""
     base = rfm_base(orders, as_of)
-    scored = quintile_score(base, "recency_days", "r_score", reverse=True)
-    scored = quintile_score(scored, "frequency", "f_score")
-    scored = quintile_score(scored, "monetary", "m_score")
+    scored = quintile_scores(base, {"r_score": ("recency_days", True),
+                                    "f_score": ("frequency", False),
+                                    "m_score": ("monetary", False)})
     return scored.select("user_id", "recency_days", "frequency", "monetary",
                          "r_score", "f_score", "m_score")
 
