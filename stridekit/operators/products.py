@@ -273,3 +273,15 @@ def sales_summary(sales: DataFrame) -> DataFrame:
     """One row: sales upload rows, units and revenue."""
     return sales.agg(F.count(F.lit(1)).alias("sales_rows"), F.sum("sales_volume").alias("units"),
                      F.sum("sales_amount").alias("revenue"))
+
+
+def stock_cover_days(trend: DataFrame, stock: DataFrame) -> DataFrame:
+    """Days the current stock lasts at the forecast daily rate, and whether that
+    is shorter than the reorder lead time. A zero forecast never runs out."""
+    rows = (trend.select("product_id", "forecast_daily")
+            .join(stock.select("product_id", "current_stock", "lead_time_days"), "product_id")
+            .where(F.col("forecast_daily").isNotNull() & F.col("current_stock").isNotNull()))
+    cover = F.when(F.col("forecast_daily") > 0, F.col("current_stock") / F.col("forecast_daily"))
+    return rows.withColumn("cover_days", cover).withColumn(
+        "short_of_lead_time", F.coalesce(F.col("cover_days") < F.col("lead_time_days"),
+                                         F.lit(False)))

@@ -132,3 +132,12 @@ def sales_summary(spark: SparkSession, root: str) -> DataFrame:
     """Sales upload rows, units and revenue."""
     return conform(ops.sales_summary(Tables(spark, root).sales_data),
                    "sales_rows bigint, units bigint, revenue decimal(22,2)")
+
+
+def stock_cover_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days of stock left at the forecast rate, flagged when shorter than lead time."""
+    t = Tables(spark, root)
+    trend = ops.sales_trend(t.products, t.sales_data)
+    return conform(ops.stock_cover_days(trend, _stock(t)),
+                   "product_id bigint, current_stock bigint, forecast_daily double, "
+                   "lead_time_days int, cover_days double, short_of_lead_time boolean")

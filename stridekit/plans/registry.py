@@ -115,4 +115,5 @@ JOBS = {
     "sales_summary": products.sales_summary,
     "co_purchase_lift": sqlpack.co_purchase_lift,
     "cohort_retention": customers.cohort_retention,
+    "stock_cover_days": products.stock_cover_days,
 }
