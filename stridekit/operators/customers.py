@@ -287,3 +287,32 @@ def cohort_retention(users: DataFrame, orders: DataFrame, max_months: int = 24)
               .agg(F.count(F.lit(1)).alias("active_users")))
     return (active.join(sizes, "cohort_month")
             .withColumn("retention", ratio("active_users", "cohort_users")))
+
+
+def promotion_uplift_by_segment(segments: DataFrame, orders: DataFrame, activities: DataFrame,
+                                window_days: int = 30) -> DataFrame:
+    """Per segment and promotion: invitations, participation, and the mean paid
+    spend in the ``window_days`` days from the promotion date for participants
+    against non-participants, to check each segment's strategy.
+
+    A customer has a bounded number of invitations (one per promotion), so the
+    join of their paid orders to their invitations stays proportional to orders.
+    """
+    inv = (activities.groupBy("user_id", "activity_id").agg(
+        F.max(F.coalesce(F.col("is_participated"), F.lit(0)) == 1).cast("int").alias("joined"),
+        F.min("activity_date").alias("activity_date"))
+        .join(segments.select("user_id", "segment"), "user_id"))
+    paid = paid_orders(orders).select("user_id", F.to_date("create_time").alias("_d"), "amount")
+    in_window = (F.col("_d") >= F.col("activity_date")) & (
+        F.col("_d") < F.date_add("activity_date", window_days))
+    spend = (inv.select("user_id", "activity_id", "activity_date").join(paid, "user_id")
+             .where(in_window).groupBy("user_id", "activity_id")
+             .agg(F.sum("amount").alias("_spend")))
+    rows = inv.join(spend, ["user_id", "activity_id"], "left").withColumn(
+        "_spend", F.coalesce(F.col("_spend").cast("double"), F.lit(0.0)))
+    out = rows.groupBy("segment", "activity_id").agg(
+        F.count(F.lit(1)).alias("invited"), F.sum("joined").cast("long").alias("joined"),
+        F.avg(F.when(F.col("joined") == 1, F.col("_spend"))).alias("avg_spend_joined"),
+        F.avg(F.when(F.col("joined") == 0, F.col("_spend"))).alias("avg_spend_not_joined"))
+    return (out.withColumn("participation_rate", ratio("joined", "invited"))
+            .withColumn("spend_uplift", F.col("avg_spend_joined") - F.col("avg_spend_not_joined")))

@@ -117,3 +117,16 @@ def cohort_retention(spark: SparkSession, root: str, max_months: int = 24) -> Da
     return conform(ops.cohort_retention(t.shop_users, t.shop_orders, max_months),
                    "cohort_month date, months_since int, cohort_users bigint, "
                    "active_users bigint, retention double")
+
+
+def promotion_uplift_by_segment(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
+                                window_days: int = 30) -> DataFrame:
+    """Participation and post-promotion spend of joiners against others, per
+    RFM-G segment and promotion."""
+    t = Tables(spark, root)
+    segments = ops.rfmg_segments(_wide(t, as_of))
+    return conform(ops.promotion_uplift_by_segment(segments, t.shop_orders, t.user_activities,
+                                                   window_days),
+                   "segment string, activity_id int, invited bigint, joined bigint, "
+                   "participation_rate double, avg_spend_joined double, "
+                   "avg_spend_not_joined double, spend_uplift double")

@@ -116,4 +116,5 @@ JOBS = {
     "co_purchase_lift": sqlpack.co_purchase_lift,
     "cohort_retention": customers.cohort_retention,
     "stock_cover_days": products.stock_cover_days,
+    "promotion_uplift_by_segment": customers.promotion_uplift_by_segment,
 }
