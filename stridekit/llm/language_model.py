@@ -29,7 +29,7 @@ from stridekit.llm.tables import documents, id_remainder, slices, stored, whole_
 from stridekit.llm.words import as_bytes, mixed, word_hashes
 
 CUTOFF = 5
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 12 << 20
 PART_TOKENS = 4 << 20
 END = np.uint64(1)  # the token after a text's last word
 
