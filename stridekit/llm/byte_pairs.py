@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.llm.tables import documents, whole_text
+from stridekit.llm.tables import documents, in_batches, whole_text
 
 # How texts are split before merging; published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -108,7 +108,7 @@ def _mapped(df: DataFrame, ranks: bytes, source: str, target: str, kind: pa.Data
                                                  [n for n in part.schema.names if n != source] + [target])
 
     kept = "".join(f"`{n}` {t}, " for n, t in df.dtypes if n != source)
-    return df.mapInArrow(run, f"{kept}`{target}` binary")
+    return in_batches(df).mapInArrow(run, f"{kept}`{target}` binary")
 
 
 def encode(docs: DataFrame, ranks: bytes) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.llm.tables import documents, whole_text
+from stridekit.llm.tables import documents, in_batches, whole_text
 
 KINDS = ("assign", "access", "hex", "learned")
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -192,7 +192,7 @@ def credentials(docs: DataFrame, model: Model | None = None) -> DataFrame:
                      for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], ["doc_id", "spans"])
 
-    return rows.mapInArrow(run, f"doc_id {rows.dtypes[0][1]}, spans array<struct<start:int,kind:int,end:int>>")
+    return in_batches(rows).mapInArrow(run, f"doc_id {rows.dtypes[0][1]}, spans array<struct<start:int,kind:int,end:int>>")
 
 
 def credentials_report(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.llm.tables import documents, stored, whole_text
+from stridekit.llm.tables import documents, in_batches, stored, whole_text
 
 CHUNK_BYTES = 1 << 16
 # The two largest primes below 2**31: sums over a chunk stay within 64 bits.
@@ -68,7 +68,7 @@ def _printed(rows: DataFrame, seed: int, primes: tuple[int, int]) -> DataFrame:
                 [*batch.schema.names, "print", "length"])
 
     schema = ", ".join(f"`{n}` {t}" for n, t in rows.dtypes)
-    return rows.mapInArrow(run, f"{schema}, print bigint, length bigint")
+    return in_batches(rows).mapInArrow(run, f"{schema}, print bigint, length bigint")
 
 
 def _chunks(rows: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.llm.tables import documents, id_remainder, slices, stored, whole_text
+from stridekit.llm.tables import documents, id_remainder, in_batches, slices, stored, whole_text
 from stridekit.llm.words import as_bytes, mixed, word_hashes
 
 CUTOFF = 5
@@ -98,7 +98,7 @@ def _blocks(docs: DataFrame, held_out: Column) -> DataFrame:
     spark, name = docs.sparkSession, f"token_blocks_{uuid.uuid4().hex}"
     rows = docs.select("doc_id", whole_text().alias("text"), held_out.alias("out"))
     binaries = ", ".join(f"{c} binary" for c in ("out", "lengths", "codes", "words", "seen"))
-    (rows.mapInArrow(run, f"block bigint, ids array<{rows.dtypes[0][1]}>, {binaries}")
+    (in_batches(rows).mapInArrow(run, f"block bigint, ids array<{rows.dtypes[0][1]}>, {binaries}")
      .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").saveAsTable(name))
     return spark.table(name)
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.llm.tables import documents, slices, stored, whole_text
+from stridekit.llm.tables import documents, in_batches, slices, stored, whole_text
 from stridekit.llm.words import as_bytes, word_hashes
 
 BUCKETS = 1 << 15
@@ -47,7 +47,7 @@ def learn_domains(labelled: DataFrame, domains: Sequence[str], sample_rows: int
         cells = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(seen[cells])], ["cell", "n"])
 
-    cells = np.array(rows.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n")).collect(),
+    cells = np.array(in_batches(rows).mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n")).collect(),
                      np.int64).reshape(-1, 2)
     counts = np.full(BUCKETS * len(domains), 0.5)
     counts[cells[:, 0]] += cells[:, 1]
@@ -83,7 +83,7 @@ def memberships(docs: DataFrame, weights: np.ndarray, carry: Sequence[str] = ())
                                                  [*(n for n in part.schema.names if n != "text"), "tokens", "membership"])
 
     kept = "".join(f"`{n}` {t}, " for n, t in rows.dtypes if n != "text")
-    return rows.mapInArrow(run, f"{kept}tokens bigint, membership array<double>")
+    return in_batches(rows).mapInArrow(run, f"{kept}tokens bigint, membership array<double>")
 
 
 def fitted_rate(members: DataFrame, shares: Sequence[float], least: float = 0.0, budget: float | None = None,

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.llm.tables import documents, stored, whole_text
+from stridekit.llm.tables import documents, in_batches, stored, whole_text
 
 SHINGLE_WORDS = 4
 MOST_BITS = 4
@@ -200,7 +200,7 @@ def near_copies(docs: DataFrame, carry: tuple[str, ...] = (), shingle_words: int
 
     rows = docs.select("doc_id", *carry, whole_text().alias("text"))
     kept = "".join(f"`{n}` {t}, " for n, t in rows.dtypes[:-1])
-    prints = stored(rows.mapInArrow(run, f"{kept}print bigint"), "similarity-fingerprints")
+    prints = stored(in_batches(rows).mapInArrow(run, f"{kept}print bigint"), "similarity-fingerprints")
     first = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     roots = components(_linked(prints, most_bits))
     placed = first.join(roots, first.print == roots.node, "left").select(

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from stridekit.session import run_folder
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -31,6 +32,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_batches(df: DataFrame) -> DataFrame:
+    """``df``, after telling the session to hand Python functions a few megabytes at a time
+    instead of ten thousand rows, whose texts may fill a worker's memory."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df
+
+
 def id_remainder(column: str, modulus: int) -> Column:
     """crc32 of the id written as text, modulo ``modulus``: a fixed split of rows."""
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")), F.lit(0)) % modulus

@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.llm.tables import documents, id_remainder, whole_text
+from stridekit.llm.tables import documents, id_remainder, in_batches, whole_text
 
 # Cyrillic and Greek letters that look like Latin ones.
 LOOK_ALIKES = dict(zip("авеіјкмнорсѕтухԁαεικνορτυχ", "abeijkmhopcstyxdaeiknoptyx", strict=True))
@@ -139,7 +139,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
             yield pa.RecordBatch.from_arrays([pa.array(part), *(pa.array([seen[k][t] for t in part], pa.int64())
                                                                for k in (1, 0))], ["term", "toxic", "clean"])
 
-    counted = (rows.filter("names").mapInArrow(count, "term string, toxic bigint, clean bigint")
+    counted = (in_batches(rows.filter("names")).mapInArrow(count, "term string, toxic bigint, clean bigint")
                .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     told = (counted.filter("term = '' or toxic >= 4 and toxic > clean").orderBy(F.col("term") != "", F.desc("toxic"), "term")
             .limit(20 * LEXICON_TERMS).collect())
@@ -184,7 +184,7 @@ def toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
                                              [*batch.schema.names, "toxicity"])
 
-    return rows.mapInArrow(run, f"{schema}toxicity double")
+    return in_batches(rows).mapInArrow(run, f"{schema}toxicity double")
 
 
 def toxicity_report(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-PART_BYTES = 1 << 22
+PART_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15  # odd, so that its powers have inverses
 BLANKS = b" \t\n\x0b\x0c\r"
 
