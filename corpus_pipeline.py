@@ -53,8 +53,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def to_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document, and the digest of the bytes that they decode to."""
-    ranks = byte_pairs.read_ranks()
-    return byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks, keep_ids=True).select(
+    return byte_pairs.round_trip(docs, byte_pairs.read_ranks()).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

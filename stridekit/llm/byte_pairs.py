@@ -92,38 +92,45 @@ def decode_ids(enc: tiktoken.Encoding, ids: np.ndarray, leaf: int = LEAF_CHARS)
     return decode_ids(enc, ids[:middle], leaf) + decode_ids(enc, ids[middle:], leaf)
 
 
-def _mapped(df: DataFrame, ranks: bytes, source: str, target: str, kind: pa.DataType,
-            each: Callable) -> DataFrame:
-    """Replace column ``source`` by ``target``, made value by value with the encoder."""
+def _mapped(df: DataFrame, ranks: bytes, source: str, targets: tuple[str, ...],
+            each: Callable[[tiktoken.Encoding, object], tuple[bytes, ...]]) -> DataFrame:
+    """Replace column ``source`` by binary ``targets``, made value by value with the encoder."""
     shared = df.sparkSession.sparkContext.broadcast(ranks)
+    rows = df.select("doc_id", source)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoding(shared.value)
         for batch in batches:
-            at = batch.schema.get_field_index(source)
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                made = pa.array([each(enc, v.as_py()) for v in part.column(at)], kind)
-                yield pa.RecordBatch.from_arrays([*part.columns[:at], *part.columns[at + 1:], made],
-                                                 [n for n in part.schema.names if n != source] + [target])
+            made = [each(enc, value.as_py()) for value in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array([m[i] for m in made], pa.binary()) for i in range(len(targets)))],
+                ["doc_id", *targets])
 
-    kept = "".join(f"`{n}` {t}, " for n, t in df.dtypes if n != source)
-    return in_batches(df).mapInArrow(run, f"{kept}`{target}` binary")
+    columns = "".join(f", {name} binary" for name in targets)
+    return in_batches(rows).mapInArrow(run, f"doc_id {rows.dtypes[0][1]}{columns}")
 
 
 def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     """``doc_id, ids``: the ids of each whole text as little-endian unsigned 32-bit
     integers in one binary value. A null text counts as empty and has no ids; repeated
     rows are encoded alike, an empty table gives an empty result, other columns are left out."""
-    return _mapped(docs.select("doc_id", whole_text().alias("text")), ranks, "text", "ids",
-                   pa.binary(), lambda enc, text: encode_text(enc, text).tobytes())
+    return _mapped(docs.select("doc_id", whole_text().alias("text")), ranks, "text", ("ids",),
+                   lambda enc, text: (encode_text(enc, text).tobytes(),))
 
 
-def decode(encoded: DataFrame, ranks: bytes, keep_ids: bool = False) -> DataFrame:
-    """``doc_id, decoded`` (and ``ids``): the bytes that the ids stand for; null ids give none."""
-    rows = encoded.select("doc_id", *(["ids"] if keep_ids else []), F.col("ids").alias("coded"))
-    return _mapped(rows, ranks, "coded", "decoded", pa.binary(),
-                   lambda enc, ids: decode_ids(enc, np.frombuffer(ids or b"", "<u4")))
+def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
+    """``doc_id, decoded``: the bytes that ``ids`` stand for; null ids give none."""
+    return _mapped(encoded, ranks, "ids", ("decoded",),
+                   lambda enc, ids: (decode_ids(enc, np.frombuffer(ids or b"", "<u4")),))
+
+
+def round_trip(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """``doc_id, ids, decoded``: ``encode`` and ``decode`` in one pass over the texts."""
+    def both(enc: tiktoken.Encoding, text: str) -> tuple[bytes, bytes]:
+        ids = encode_text(enc, text)
+        return ids.tobytes(), decode_ids(enc, ids)
+
+    return _mapped(docs.select("doc_id", whole_text().alias("text")), ranks, "text", ("ids", "decoded"), both)
 
 
 def read_ranks(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> bytes:
@@ -134,7 +141,7 @@ def read_ranks(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktok
 
 def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Token count and digests of the ids and of the text decoded from them."""
-    return decode(encode(docs, ranks), ranks, keep_ids=True).select(
+    return round_trip(docs, ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
