@@ -37,12 +37,19 @@ PRODUCT_DAY = StructType(
 BATCH_ID = StructType([StructField("batch_id", LongType())])
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Asks the path's own file system, so that any store Spark reads will do."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def read_feed_stream(spark: SparkSession, path: str, schema: StructType,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed at ``path`` (a folder files land in, a glob, or one Parquet file)
     as a stream."""
     reader = spark.readStream.schema(schema)
-    if path.rstrip("/").endswith(".parquet"):
+    if path.rstrip("/").endswith(".parquet") and "*" not in path and not _is_folder(spark, path):
         # A single file: list its folder and keep only that file name.
         folder, name = path.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from stridekit.operators import operations as ops
 from stridekit.operators.cleaning import current_orders
 from stridekit.sources.tables import Tables
+from stridekit.plans import streams as jobs
 from stridekit.streaming import behavior as streams
 
 
@@ -89,3 +90,12 @@ def test_order_state_compaction_keeps_the_table(spark, data_root):
     table.merge(feed.where(half == 1))
     assert table.compact() == 2
     _same(table.current(), current_orders(feed).select(*feed.columns))
+
+
+def test_stream_reads_a_feed_written_as_a_folder(spark, data_root, tmp_path):
+    feed = spark.read.parquet(f"{data_root}/sf0.001/shop_orders.parquet")
+    feed.repartition(3).write.parquet(f"{tmp_path}/shop_orders.parquet")
+    expected = jobs.stream_order_state(spark, f"{data_root}/sf0.001")
+    got = jobs.stream_order_state(spark, str(tmp_path))
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).isEmpty()
