@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridekit.functions.columns import (
@@ -217,15 +217,19 @@ def status_mix_by_age(orders: DataFrame, users: DataFrame, as_of: dt.date = DEFA
     return per.join(F.broadcast(totals), "bucket").withColumn("share", ratio("orders", "_t"))
 
 
+def outcome_arms(rows: DataFrame, in_a: Column, in_b: Column, success: Column) -> DataFrame:
+    """2x2 counts of a caller's own experiment: rows per arm and successes among them,
+    0 for an arm without rows. Rows in neither arm don't count."""
+    return rows.agg(
+        F.count_if(in_a).alias("n_a"), F.count_if(in_a & success).alias("success_a"),
+        F.count_if(in_b).alias("n_b"), F.count_if(in_b & success).alias("success_b"))
+
+
 def promotion_arms(activities: DataFrame, activity_id: int = 8) -> DataFrame:
     """2x2 counts of one promotion by stand-in arm (even user ids 'A', odd 'B')."""
     inv = invitations(activities.where(F.col("activity_id") == activity_id))
     arm_a = (F.col("user_id") % 2) == 0
-    return inv.agg(
-        F.count_if(arm_a).alias("n_a"), F.sum(F.when(arm_a, F.col("joined")).otherwise(0))
-        .cast("long").alias("success_a"),
-        F.count_if(~arm_a).alias("n_b"), F.sum(F.when(~arm_a, F.col("joined")).otherwise(0))
-        .cast("long").alias("success_b"))
+    return outcome_arms(inv, arm_a, ~arm_a, F.col("joined") == 1)
 
 
 def ab_chi_square(arms: DataFrame) -> DataFrame:
@@ -273,7 +277,7 @@ def customer_summary(users: DataFrame, orders: DataFrame, activities: DataFrame)
             .withColumn("promotion_rows", activities.agg(F.count(F.lit(1))).scalar()))
 
 
-def cohort_retention(users: DataFrame, orders: DataFrame, max_months: int = 24) -> DataFrame:
+def cohort_retention(users: DataFrame, orders: DataFrame) -> DataFrame:
     """Share of each registration-month cohort with a paid order in each month
     after registration (month 0 is the registration month)."""
     cohort = users.select("user_id", month_start("registration_date").alias("cohort_month"))
@@ -282,7 +286,7 @@ def cohort_retention(users: DataFrame, orders: DataFrame, max_months: int = 24)
               .distinct().join(cohort, "user_id")
               .withColumn("months_since",
                           F.months_between("_m", "cohort_month").cast("int"))
-              .where(F.col("months_since").between(0, max_months))
+              .where(F.col("months_since") >= 0)
               .groupBy("cohort_month", "months_since")
               .agg(F.count(F.lit(1)).alias("active_users")))
     return (active.join(sizes, "cohort_month")

@@ -84,15 +84,16 @@ def quadratic_response(campaigns: DataFrame) -> DataFrame:
            .groupBy("platform").agg(
                F.avg(z * z * z).alias("m3"), F.avg(z * z * z * z).alias("m4"),
                F.avg(z * F.col("y")).alias("c1"), F.avg(z * z * F.col("y")).alias("e2y")))
-    q = ((F.col("e2y") - F.col("ey")) - F.col("m3") * F.col("c1")) / (
-        F.col("m4") - 1 - F.col("m3") * F.col("m3"))
+    # With fewer than three distinct spends the divisor is 0 and there is no fit.
+    q = F.try_divide((F.col("e2y") - F.col("ey")) - F.col("m3") * F.col("c1"),
+                     F.col("m4") - 1 - F.col("m3") * F.col("m3"))
     fit = stats.join(mom, "platform", "left").withColumn("q", q).withColumn(
         "l", F.col("c1") - F.col("m3") * F.col("q")).withColumn("k", F.col("ey") - F.col("q"))
     ok = F.col("distinct_spends") >= 3
     mu, sd = F.col("mu"), F.col("sd")
-    a = F.col("q") / (sd * sd)
-    b = F.col("l") / sd - 2 * F.col("q") * mu / (sd * sd)
-    c = F.col("q") * mu * mu / (sd * sd) - F.col("l") * mu / sd + F.col("k")
+    a = F.try_divide(F.col("q"), sd * sd)
+    b = F.try_divide(F.col("l"), sd) - 2 * a * mu
+    c = a * mu * mu - F.try_divide(F.col("l"), sd) * mu + F.col("k")
     return fit.select("platform", "campaigns", "distinct_spends",
                       F.when(ok, a).alias("a"), F.when(ok, b).alias("b"),
                       F.when(ok, c).alias("c"), F.col("mu").alias("mean_spend"))
@@ -104,8 +105,8 @@ def marginal_roi(fit: DataFrame) -> DataFrame:
     concave = a < 0
     return fit.select("platform", "mean_spend",
                       (2 * a * x + b).alias("marginal_roi"),
-                      F.when(concave, (1 - b) / (2 * a)).alias("break_even_spend"),
-                      F.when(concave, -b / (2 * a)).alias("saturation_spend"))
+                      F.when(concave, F.try_divide(1 - b, 2 * a)).alias("break_even_spend"),
+                      F.when(concave, F.try_divide(-b, 2 * a)).alias("saturation_spend"))
 
 
 def log_response(campaigns: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def log_response(campaigns: DataFrame) -> DataFrame:
     rows = _fit_rows(campaigns).withColumn("l", F.log1p("x"))
     return (rows.groupBy("platform").agg(
         F.count(F.lit(1)).alias("campaigns"),
-        (F.sum(F.col("y") * F.col("l")) / F.sum(F.col("l") * F.col("l"))).alias("coef_a"),
+        F.try_divide(F.sum(F.col("y") * F.col("l")), F.sum(F.col("l") * F.col("l"))).alias("coef_a"),
         F.avg("x").alias("mean_spend"))
         .withColumn("marginal_at_mean", F.col("coef_a") / (F.col("mean_spend") + 1)))
 
@@ -181,7 +182,7 @@ def reallocate_budget(metrics: DataFrame, marginal: DataFrame,
     """Budget split weighting normalised ROI 60% and normalised marginal ROI 40%.
 
     Marginal returns are floored at 0; when all are 0 the ROI weights alone are
-    used. Budgets are rounded to cents and the rounding remainder goes to the
+    used; without any revenue weights and budgets are null. Budgets are rounded to cents and the rounding remainder goes to the
     largest weight (ties: smallest platform), so they add up to the total.
     """
     base = metrics.select("platform", "roi", F.col("spend").alias("current_spend")).join(
@@ -194,8 +195,8 @@ def reallocate_budget(metrics: DataFrame, marginal: DataFrame,
     total = (F.lit(total_budget).cast("decimal(22,2)") if total_budget is not None
              else F.sum("current_spend").over(all_rows))
     sum_r, sum_m = F.sum("_r").over(all_rows), F.sum("_m").over(all_rows)
-    roi_norm = F.col("_r") / sum_r
-    weight = F.when(sum_m > 0, roi_weight * roi_norm + (1 - roi_weight) * F.col("_m") / sum_m) \
+    roi_norm = F.try_divide(F.col("_r"), sum_r)
+    weight = F.when(sum_m > 0, roi_weight * roi_norm + (1 - roi_weight) * F.try_divide(F.col("_m"), sum_m)) \
         .otherwise(roi_norm)
     w = base.withColumn("_total", total).withColumn("weight", weight).withColumn(
         "_b", F.round(F.col("_total").cast("double") * F.col("weight"), 2).cast("decimal(22,2)"))

@@ -120,34 +120,26 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
 def chained_funnel(events: DataFrame) -> DataFrame:
     """Conditional funnel over user-days, unordered and in time order.
 
-    Unordered: a unit reaches step k when it has every action 1..k. Ordered:
-    the greedy earliest chain -- t1 = first view, t_k = first action k at or
-    after t_(k-1) -- exists exactly when some time-ordered chain exists. Each
-    step is a join of that action's rows to the unit's previous time and a
-    min-aggregate, so no unit is ever gathered into one list.
+    Unordered: a unit reaches step k when it has every action 1..k. Ordered: it also has
+    them in time order, equal times included. A row continues a chain when the action
+    before it was reached at or before its time, which running maxima over one sort tell.
+    Only a unit's first view matters, so views shrink to one row before the shuffle.
     """
-    ev = valid_events(events).select("user_id", "event_date", "action", "create_time")
     keys = ["user_id", "event_date"]
-    units = ev.groupBy(*keys).agg(
-        *[F.max((F.col("action") == a).cast("int")).alias(f"has{i + 1}")
-          for i, a in enumerate(ACTIONS)],
-        F.min(F.when(F.col("action") == ACTIONS[0], F.col("create_time"))).alias("t1"))
-    chain = units.select(*keys, "t1").where(F.col("t1").isNotNull())
-    reached = [chain.select(*keys)]
-    prev = "t1"
+    later = F.when(F.col("action") != ACTIONS[0], F.col("create_time")).alias("_later")
+    rows = (valid_events(events).groupBy(*keys, "action", later)
+            .agg(F.min("create_time").alias("_t")))
+    so_far = Window.partitionBy(*keys).orderBy("_t")
+    chain = rows.withColumn("c1", (F.col("action") == ACTIONS[0]).cast("int"))
     for k in range(2, 5):
-        rows = ev.where(F.col("action") == ACTIONS[k - 1]).select(*keys, "create_time")
-        nxt = (rows.join(chain.select(*keys, prev), keys)
-               .where(F.col("create_time") >= F.col(prev))
-               .groupBy(*keys).agg(F.min("create_time").alias(f"t{k}")))
-        chain, prev = nxt, f"t{k}"
-        reached.append(chain.select(*keys))
-    unordered = units.agg(*[
-        F.count_if(F.expr(" AND ".join(f"has{j} = 1" for j in range(1, k + 1)))).alias(f"u{k}")
-        for k in range(1, 5)])
-    both = unordered
-    for k, r in enumerate(reached, start=1):
-        both = both.withColumn(f"o{k}", r.agg(F.count(F.lit(1))).scalar())
+        chain = chain.withColumn(f"c{k}", F.when(F.col("action") == ACTIONS[k - 1], F.max(f"c{k - 1}").over(so_far)).otherwise(0))
+    units = chain.groupBy(*keys).agg(
+        *[F.max((F.col("action") == a).cast("int")).alias(f"has{i}") for i, a in enumerate(ACTIONS, start=1)],
+        *[F.max(f"c{k}").alias(f"c{k}") for k in range(1, 5)])
+    both = units.agg(
+        *[F.count_if(F.expr(" AND ".join(f"has{j} = 1" for j in range(1, k + 1)))).alias(f"u{k}")
+          for k in range(1, 5)],
+        *[F.count_if(F.col(f"c{k}") == 1).alias(f"o{k}") for k in range(1, 5)])
     rows = both.select(F.explode(F.array(*[
         F.struct(F.lit(k).alias("step_no"), F.lit(STEP_NAMES[k]).alias("step"),
                  F.col(f"u{k}").alias("reached_unordered"),

@@ -279,4 +279,4 @@ def co_purchase_lift(lines: DataFrame) -> DataFrame:
             .select("product_a", "product_b", "orders",
                     ratio("orders", total).alias("support"),
                     ratio("orders", "_na").alias("confidence"),
-                    ratio(F.col("orders") * total, F.col("_na") * F.col("_nb")).alias("lift")))
+                    ratio(F.col("orders").cast("double") * total, F.col("_na").cast("double") * F.col("_nb")).alias("lift")))

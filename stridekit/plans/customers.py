@@ -111,10 +111,10 @@ def customer_summary(spark: SparkSession, root: str) -> DataFrame:
                    "users bigint, orders bigint, paying_users bigint, promotion_rows bigint")
 
 
-def cohort_retention(spark: SparkSession, root: str, max_months: int = 24) -> DataFrame:
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Monthly paying share of each registration-month cohort."""
     t = Tables(spark, root)
-    return conform(ops.cohort_retention(t.shop_users, t.shop_orders, max_months),
+    return conform(ops.cohort_retention(t.shop_users, t.shop_orders),
                    "cohort_month date, months_since int, cohort_users bigint, "
                    "active_users bigint, retention double")
 

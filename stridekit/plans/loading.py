@@ -60,8 +60,8 @@ def _report(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
 
 def _summary(spark: SparkSession, folder: str, name: str, df: DataFrame) -> None:
     """Write and log a one-row summary next to the loaded tables."""
-    replace_table(df, folder, f"_summary_{name}")
-    log.info("%s: %s", name, df.first().asDict())
+    written = replace_table(df, folder, f"_summary_{name}")
+    log.info("%s: %s", name, spark.read.parquet(written).first().asDict())
 
 
 def load_store_operations(spark: SparkSession, root: str, out_root: str | None = None,

@@ -9,7 +9,7 @@ s AS (SELECT cohort_month, count(*) AS cohort_users FROM c GROUP BY 1),
 a AS (SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, p.m) AS INTEGER) AS months_since,
              count(*) AS active_users
       FROM paid p JOIN c USING (user_id)
-      WHERE date_diff('month', c.cohort_month, p.m) BETWEEN 0 AND 24 GROUP BY 1, 2)
+      WHERE date_diff('month', c.cohort_month, p.m) >= 0 GROUP BY 1, 2)
 SELECT a.cohort_month, a.months_since, s.cohort_users, a.active_users,
        a.active_users / s.cohort_users AS retention
 FROM a JOIN s USING (cohort_month)

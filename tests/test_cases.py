@@ -8,6 +8,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from stridekit.functions.ranking import exact_median, ntile_score, quintile_score
 from stridekit.operators import customers as cust
@@ -20,6 +21,8 @@ from stridekit.sources.schemas import (
     INVENTORY_DATA,
     PRODUCTS,
     SALES_DATA,
+    SHOP_ORDERS,
+    SHOP_USERS,
     USER_BEHAVIOR,
 )
 
@@ -173,3 +176,36 @@ def test_replenishment_example(spark):
                                                     "lead_time_days int, safety_stock long")
     row = prod.replenishment_list(trend, stock).first()
     assert row.reorder_point == 70.0 and row.order_qty == 10
+
+
+def campaigns(spark, rows):
+    """rows: (platform, spend, revenue) of made-up campaign days."""
+    return spark.createDataFrame(
+        [(i, p, "搜索广告", dt.date(2025, 1, 1), Decimal(x), 10, 5, 1, Decimal(y))
+         for i, (p, x, y) in enumerate(rows)], AD_CAMPAIGNS)
+
+
+def test_thin_platforms_have_no_fit_and_stop_nothing(spark):
+    df = campaigns(spark, [("京东", "1.00", "2.00"), ("京东", "3.00", "5.00"), ("天猫", "0.00", "0.00")])
+    fit = mkt.quadratic_response(df)
+    assert all((r.a, r.b, r.c) == (None, None, None) for r in fit.collect())
+    assert {r.platform: r.coef_a is None for r in mkt.log_response(df).collect()} == {"京东": False, "天猫": True}
+    free = campaigns(spark, [("京东", "1.00", "0.00"), ("天猫", "2.00", "0.00")])
+    plan = mkt.reallocate_budget(mkt.channel_metrics(free), mkt.marginal_roi(mkt.quadratic_response(free)))
+    assert [r.budget for r in plan.collect()] == [None, None]
+
+
+def test_arms_without_rows_count_zero(spark):
+    empty = spark.createDataFrame([], "grp string, bought boolean")
+    arms = cust.outcome_arms(empty, F.col("grp") == "coupon", F.col("grp") == "control", F.col("bought"))
+    assert tuple(arms.first()) == (0, 0, 0, 0)
+    rows = spark.createDataFrame([("coupon", True), ("coupon", False), ("control", None), ("other", True)], empty.schema)
+    arms = cust.outcome_arms(rows, F.col("grp") == "coupon", F.col("grp") == "control", F.col("bought"))
+    assert tuple(arms.first()) == (2, 1, 1, 0)
+
+
+def test_old_cohorts_keep_all_their_months(spark):
+    users = spark.createDataFrame([(1, dt.date(2021, 6, 5), "女", 30)], SHOP_USERS)
+    orders = spark.createDataFrame([(1, 1, Decimal("5.00"), "paid", T(2025, 6, 1), T(2025, 6, 1))], SHOP_ORDERS)
+    row = cust.cohort_retention(users, orders).first()
+    assert (row.months_since, row.active_users, row.retention) == (48, 1, 1.0)
