@@ -3,8 +3,8 @@
 A classifier learned from a labelled table gives each document its probability of
 belonging to each domain. Projected-gradient least squares then fits a rate for each
 document so that the expected tokens of every domain match its target. The rates are
-never gathered: a step depends on one number per domain, so each pass sums the current
-rates' totals over all documents and adds one term to the expression of the rate.
+never gathered: a step depends on one number per domain, so each pass replays
+the steps so far for every document and sums what the domains would get.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ BUCKETS = 1 << 15
 SAMPLE_ROWS = 4_000
 # Wanted share of the tokens by domain: here the language a text is written in.
 TARGETS = {"en": 0.4, "fr": 0.2, "de": 0.2, "es": 0.2}
-PASSES = 40
+PASSES = 25
+TOLERANCE = 0.01
 
 
 def learn_domains(labelled: DataFrame, domains: Sequence[str], sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
@@ -47,10 +48,9 @@ def learn_domains(labelled: DataFrame, domains: Sequence[str], sample_rows: int
         cells = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(seen[cells])], ["cell", "n"])
 
-    cells = np.array(in_batches(rows).mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n")).collect(),
-                     np.int64).reshape(-1, 2)
+    cells = in_batches(rows).mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.full(BUCKETS * len(domains), 0.5)
-    counts[cells[:, 0]] += cells[:, 1]
+    counts[cells["cell"].to_numpy()] += cells["n"].to_numpy()
     counts = counts.reshape(BUCKETS, -1)
     return np.log(counts / counts.sum(axis=0)) - np.log(counts / counts.sum(axis=0)).mean(axis=1, keepdims=True)
 
@@ -86,37 +86,51 @@ def memberships(docs: DataFrame, weights: np.ndarray, carry: Sequence[str] = ())
     return in_batches(rows).mapInArrow(run, f"{kept}tokens bigint, membership array<double>")
 
 
+def _totals(members: DataFrame, steps: Sequence[np.ndarray], least: float, size: int) -> np.ndarray:
+    """Expected tokens of each domain at the rates that ``steps`` lead to."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size)
+        for batch in batches:
+            belongs = batch.column(1).flatten().to_numpy().reshape(-1, size)
+            rate = np.ones(len(belongs))
+            for step in steps:
+                rate = np.maximum(least, rate + belongs @ step)
+            sums += (batch.column(0).to_numpy() * rate) @ belongs
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in sums], [f"t{k}" for k in range(size)])
+
+    names = [f"t{k}" for k in range(size)]
+    summed = members.select("tokens", "membership").mapInArrow(run, ", ".join(f"{n} double" for n in names))
+    return np.array([x or 0.0 for x in summed.agg(*map(F.sum, names)).first()])
+
+
 def fitted_rate(members: DataFrame, shares: Sequence[float], least: float = 0.0, budget: float | None = None,
                 passes: int = PASSES) -> Column:
     """The rate (times a document should be seen) as an expression over ``members``.
 
     Minimises the squared distance of the expected domain tokens to ``shares`` of the
     budget, each relative to the tokens the domain has, over rates of at least ``least``.
+    Stops when every domain is within TOLERANCE of its own tokens, or after ``passes``.
     ``budget``: tokens in all; by default as few as let every domain reach its share when
     each keeps what it has at rate ``least`` or, where that is 0, as many as there are.
     A domain without tokens can't be raised and is left out of the budget.
     """
-    size = len(shares)
+    size, steps = len(shares), []
     wanted = np.array(shares, float) / sum(shares)
-
-    def totals(rate: Column) -> np.ndarray:
-        sums = members.agg(*(F.sum(F.col("tokens") * F.col("membership")[k] * rate) for k in range(size))).first()
-        return np.array([x or 0.0 for x in sums])
-
-    have = totals(F.lit(1.0))
-    if not have.sum():
-        return F.lit(1.0)
-    wanted = np.where(have > 0, wanted, 0)
-    if budget is None:
-        budget = least * max(h / w for h, w in zip(have, wanted, strict=True) if w) if least else have.sum()
-    target, rate, reached = wanted * budget, F.lit(1.0), have
-    for _ in range(passes):
-        step = np.divide(target - reached, have, out=np.zeros(size), where=have > 0)
-        if np.abs(step).max() < 1e-3:
-            break
+    have = reached = _totals(members, steps, least, size)
+    if have.sum():
+        wanted = np.where(have > 0, wanted, 0)
+        if budget is None:
+            budget = least * max(h / w for h, w in zip(have, wanted, strict=True) if w) if least else have.sum()
+        while len(steps) < passes:
+            step = np.divide(wanted * budget - reached, have, out=np.zeros(size), where=have > 0)
+            if np.abs(step).max() < TOLERANCE:
+                break
+            steps.append(step)
+            reached = _totals(members, steps, least, size)
+    rate = F.lit(1.0)
+    for step in steps:
         moved = sum((F.col("membership")[k] * float(step[k]) for k in range(size)), rate)
         rate = F.greatest(F.lit(float(least)), moved)
-        reached = totals(rate)
     return rate
 
 
