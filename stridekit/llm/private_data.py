@@ -34,7 +34,7 @@ OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # Wider formats, which need a judgement.
 WIDE = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]{1,63}"
-             r"(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]{1,63})*",
+             r"(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]{1,63})*+",
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])",
     "phone": r"(?<![0-9.(-])(?<![0-9] )\(?[0-9](?:[ ().-]{0,2}[0-9]){6,14}+(?![ .-]?[0-9])",
 }
@@ -42,6 +42,7 @@ WIDE_NEEDS = {"email": r"@|[(\[]at[)\]]", "card": "[0-9]{2}", "phone": "[0-9]{2}
 CUES = {"email": "mail|contact|write", "card": "card|visa|credit|karte|carte|tarjeta",
         "phone": "tel|phone|call|mobile|fax|whatsapp|contact"}
 CUE_CHARS = 24
+RUN = 256
 
 # Made-up training examples: # stands for a random digit. Text before the bar is context.
 PERSONAL = {
@@ -63,21 +64,32 @@ EXAMPLES = 6_000
 PRECISION = 0.98
 
 
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda total, x: total + x)
+
+
 def _with_spans(rows: DataFrame, name: str, pattern: str, needs: str) -> DataFrame:
     """Add column ``name``: the leftmost matches in ``text`` that don't overlap, as an array
-    of (start, end, value). Texts between matches alternate with the matches, so that
-    the lengths of both give the positions."""
+    of (start, end, value). Texts between matches alternate with the matches, so that the
+    lengths of both give the positions. Sums over runs of RUN matches keep the adding short
+    where a text has very many."""
+    def step(gap: Column, i: Column) -> Column:
+        return F.length(gap) + F.when(i > 0, F.length(F.get("_values", i - 1))).otherwise(0)
+
     def placed(value: Column, i: Column) -> Column:
-        start = (F.aggregate(F.slice("_gaps", F.lit(1), i + 1), F.lit(0), lambda a, x: a + x)
-                 + F.aggregate(F.slice("_values", F.lit(1), i), F.lit(0), lambda a, x: a + F.length(x)))
+        run = F.floor(i / RUN).cast("int")
+        start = _sum(F.slice("_runs", F.lit(1), run)) + _sum(F.slice("_steps", run * RUN + 1, i % RUN + 1))
         return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"))
 
+    runs = F.sequence(F.lit(0), F.floor(F.size("_steps") / RUN).cast("int"))
     return (rows.withColumn("_values", F.when(F.col("text").rlike(needs),
                                               F.regexp_extract_all("text", F.lit(pattern), F.lit(0))))
-            .withColumn("_gaps", F.when(F.size("_values") > 0, F.transform(F.split("text", pattern, -1), F.length)))
-            .withColumn(name, F.when(F.size("_gaps") > 1, F.transform("_values", placed))
+            .withColumn("_steps", F.when(F.size("_values") > 0, F.transform(F.split("text", pattern, -1), step)))
+            .withColumn("_runs", F.when(F.size("_steps") > 1, F.transform(
+                runs, lambda r: _sum(F.slice("_steps", r * RUN + 1, F.lit(RUN))))))
+            .withColumn(name, F.when(F.size("_steps") > 1, F.transform("_values", placed))
                         .otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>")))
-            .drop("_values", "_gaps"))
+            .drop("_values", "_steps", "_runs"))
 
 
 def _digits(value: Column) -> Column:
