@@ -48,7 +48,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def mix_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Every document at least once, those of rare languages as often as the target shares ask."""
-    return mixing.repeated_to_mix(docs, docs.select("text", F.col("lang").alias("domain")), mixing.TARGETS)
+    return mixing.repeated_to_mix(docs, docs.select("doc_id", "text", F.col("lang").alias("domain")), mixing.TARGETS)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -28,14 +28,16 @@ TOLERANCE = 0.01
 
 
 def learn_domains(labelled: DataFrame, domains: Sequence[str], sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
-    """Naive Bayes weights (bucket of a word's hash x domain) from ``labelled`` (text, domain).
+    """Naive Bayes weights (bucket of a word's hash x domain) from ``labelled``
+    (doc_id, text, domain).
 
-    Reads up to ``sample_rows`` rows, those with the smallest hash of their text; rows
+    Reads up to ``sample_rows`` rows, those with the smallest hash of their id, so that a
+    large group of copies gets no more than its share of the sample; rows
     whose domain isn't among ``domains`` don't count. Without any, all weights are 0.
     """
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
-    rows = (labelled.select("text", number.cast("int").alias("k")).filter("k >= 0 and text is not null")
-            .orderBy(F.xxhash64("text"), "k").limit(sample_rows))
+    rows = (labelled.select("doc_id", "text", number.cast("int").alias("k")).filter("k >= 0 and text is not null")
+            .orderBy(F.xxhash64("doc_id"), F.xxhash64("text"), "k").limit(sample_rows).select("text", "k"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(BUCKETS * len(domains), np.int64)
@@ -173,4 +175,4 @@ def repeated_to_mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str,
 def mixing_report(spark: SparkSession, root: str) -> DataFrame:
     """Rates that bring the languages to their target shares without losing a document."""
     docs = documents(spark, root)
-    return mixed_rates(docs, docs.select("text", F.col("lang").alias("domain")), TARGETS, least=1.0)
+    return mixed_rates(docs, docs.select("doc_id", "text", F.col("lang").alias("domain")), TARGETS, least=1.0)
