@@ -36,14 +36,16 @@ def current_orders(orders: DataFrame) -> DataFrame:
 
     An order and update_time fix the whole row, so copies are harmless. Rows
     with a null order_id or update_time carry no state and are ignored.
+
+    Each column is an aggregate of its own, so columns that nobody reads are never
+    scanned, and without text columns the plan needs no sort.
     """
-    others = [c for c in orders.columns if c not in ("order_id",)]
-    latest = F.max_by(F.struct(*others), F.col("update_time"))
+    others = [c for c in orders.columns if c != "order_id"]
     return (orders.where(F.col("order_id").isNotNull() & F.col("update_time").isNotNull())
-            .groupBy("order_id").agg(latest.alias("_s"))
-            .select("order_id", *[F.col(f"_s.{c}").alias(c) for c in others]))
+            .groupBy("order_id").agg(*[F.max_by(c, "update_time").alias(c) for c in others]))
 
 
 def paid_orders(orders: DataFrame) -> DataFrame:
     """Orders whose current state is paid, shipped or completed."""
-    return current_orders(orders).where(is_paid_status("order_status"))
+    flagged = orders.withColumn("_paid", is_paid_status("order_status"))
+    return current_orders(flagged).where("_paid").drop("_paid")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridekit.functions.columns import clean_text, is_promo_month, label_by_rules, month_start, ratio
@@ -124,17 +124,23 @@ def _journeys(touches: DataFrame, lookback: int) -> DataFrame:
 
     A conversion is a distinct (user, platform, conversion day); its journey
     depends only on (user, conversion day), so journeys are built once per
-    (user, day) and weighted by the number of platforms converted on.
+    (user, day) and weighted by the number of platforms converted on. The window
+    touches at most two blocks of its own length, so the join is on (user, block).
     """
+    def block(day: str) -> Column:
+        return F.floor(F.unix_date(day) / F.lit(lookback + 1))
+
     conversions = (touches.where(F.col("conversion_time").isNotNull())
                    .select("user_id", "platform", "conversion_time").distinct()
                    .groupBy("user_id", "conversion_time").agg(F.count(F.lit(1)).alias("mult")))
-    days = conversions.select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(lookback))).alias("days_before"))
-    days = days.withColumn("event_time", F.date_sub("conversion_time", F.col("days_before")))
+    near = conversions.withColumn(
+        "_block", F.explode(F.array(block("conversion_time"), block("conversion_time") - 1)))
     cands = (touches.where(F.col("touchpoint").isNotNull() & F.col("event_time").isNotNull())
-             .select("user_id", "event_time", "id", clean_text("touchpoint").alias("channel")))
-    return days.join(cands, ["user_id", "event_time"])
+             .select("user_id", "event_time", "id", clean_text("touchpoint").alias("channel"),
+                     block("event_time").alias("_block")))
+    return (near.join(cands, ["user_id", "_block"])
+            .withColumn("days_before", F.date_diff("conversion_time", "event_time"))
+            .where(F.col("days_before").between(0, lookback)).drop("_block"))
 
 
 def _credit_table(per_channel: DataFrame) -> DataFrame:

@@ -170,13 +170,16 @@ def migrate_tables(spark: SparkSession, root: str, rename_map: dict[str, str] |
 
 
 def upsert_order_state(spark: SparkSession, root: str, batches: int = 4,
-                       out_root: str | None = None) -> DataFrame:
+                       out_root: str | None = None, folder: str | None = None) -> DataFrame:
     """Merge the order status feed into an order table keyed by order_id, in
-    ``batches`` slices of the feed; returns the table after the last merge."""
+    ``batches`` slices of the feed; returns the table after the last merge.
+
+    ``folder`` names the table of an earlier call, to go on with it after a stop or
+    with a new feed; by default a new table starts."""
     from stridekit.streaming.state import OrderStateTable
 
     feed = read_table(spark, root, "shop_orders")
-    table = OrderStateTable(spark, run_folder(spark, "upsert_order_state", out_root))
+    table = OrderStateTable(spark, folder or run_folder(spark, "upsert_order_state", out_root))
     slice_of = F.pmod(F.xxhash64("order_id", "update_time"), F.lit(batches))
     for b in range(batches):
         table.merge(feed.where(slice_of == b), batch_id=b)

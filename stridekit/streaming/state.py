@@ -2,7 +2,7 @@
 
 Both tables here are append-only logs that are reduced on read:
 
-* ``OrderStateTable`` keeps, per order, the rows that won a merge; the current
+* ``OrderStateTable`` keeps, the latest row of each order per batch; the current
   table is each order's row with the greatest ``update_time``. Replaying a
   batch appends rows identical to ones already there, which the reduction
   collapses, so merges are idempotent and survive a stop at any point.
@@ -91,18 +91,12 @@ class OrderStateTable:
         rows.select(*[f.name for f in SHOP_ORDERS.fields]).write.mode("append").parquet(log)
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        """Apply a batch: rows newer than the stored state of their order win.
+        """Apply a batch: append the latest row of each of its orders.
 
-        Only the stored (order_id, update_time) of the batch's orders is read,
-        and only the batch's winners are appended.
+        ``current`` keeps the latest row of all, so late rows and a batch applied twice
+        change nothing, and a merge reads only its own batch.
         """
-        latest = current_orders(batch)
-        stored = (self.current().select("order_id", F.col("update_time").alias("_stored"))
-                  .join(latest.select("order_id"), "order_id", "left_semi"))
-        winners = (latest.join(stored, "order_id", "left")
-                   .where(F.col("_stored").isNull() | (F.col("update_time") > F.col("_stored")))
-                   .select(*[f.name for f in SHOP_ORDERS.fields]))
-        self.append(winners)
+        self.append(current_orders(batch))
 
     def compact(self) -> int:
         """Fold the log into a new snapshot; returns the new version number."""

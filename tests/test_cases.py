@@ -209,3 +209,34 @@ def test_old_cohorts_keep_all_their_months(spark):
     orders = spark.createDataFrame([(1, 1, Decimal("5.00"), "paid", T(2025, 6, 1), T(2025, 6, 1))], SHOP_ORDERS)
     row = cust.cohort_retention(users, orders).first()
     assert (row.months_since, row.active_users, row.retention) == (48, 1, 1.0)
+
+
+def test_attribution_window_has_exact_edges(spark):
+    bought = dt.date(2025, 3, 2)
+    for shift in range(0, 33, 8):  # the window's edges meet block borders at different places
+        day = bought + dt.timedelta(shift)
+        rows = [(i, 1, channel, "天猫", day - dt.timedelta(before), day)
+                for i, (channel, before) in enumerate([("京东", 31), ("抖音", 30), ("得物", 0), ("天猫", -1)])]
+        touches = spark.createDataFrame(rows, ATTRIBUTION_DATA)
+        assert {r.channel: r.credit for r in mkt.last_click_attribution(touches).collect()} == {"得物": 1.0}
+        credit = {r.channel: r.credit for r in mkt.time_decay_attribution(touches, half_life=30).collect()}
+        assert credit == pytest.approx({"抖音": 1 / 3, "得物": 2 / 3})
+
+
+def test_order_merge_goes_on_in_its_folder(spark, tmp_path):
+    from stridekit.plans.loading import upsert_order_state
+
+    feeds = [[(1, 7, "5.00", "unpaid", 1), (2, 7, "6.00", "paid", 3)], [(1, 7, "4.00", "paid", 2), (2, 7, "6.00", "unpaid", 1)]]
+    for name, rows in zip(("first", "second"), feeds, strict=True):
+        spark.createDataFrame([(o, u, Decimal(a), s, T(2025, 1, 1), T(2025, 1, d)) for o, u, a, s, d in rows],
+                              SHOP_ORDERS).write.parquet(f"{tmp_path}/{name}/shop_orders.parquet")
+    for name in ("first", "second", "first"):
+        got = upsert_order_state(spark, f"{tmp_path}/{name}", batches=2, folder=f"{tmp_path}/table")
+    assert {r.order_id: (r.order_status, r.amount) for r in got.collect()} == {
+        1: ("paid", Decimal("4.00")), 2: ("paid", Decimal("6.00"))}
+
+
+def test_repurchase_needs_no_sort(spark):
+    orders = spark.createDataFrame([(1, 1, Decimal("5.00"), "paid", T(2025, 6, 1), T(2025, 6, 1))], SHOP_ORDERS)
+    plan = ops.repurchase_rate(orders)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan
