@@ -31,13 +31,16 @@ def learn_domains(labelled: DataFrame, domains: Sequence[str], sample_rows: int
     """Naive Bayes weights (bucket of a word's hash x domain) from ``labelled``
     (doc_id, text, domain).
 
-    Reads up to ``sample_rows`` rows, those with the smallest hash of their id, so that a
+    Reads ``sample_rows`` rows (more where ids repeat), those with the smallest hash of their id, so that a
     large group of copies gets no more than its share of the sample; rows
     whose domain isn't among ``domains`` don't count. Without any, all weights are 0.
     """
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
-    rows = (labelled.select("doc_id", "text", number.cast("int").alias("k")).filter("k >= 0 and text is not null")
-            .orderBy(F.xxhash64("doc_id"), F.xxhash64("text"), "k").limit(sample_rows).select("text", "k"))
+    rows = (labelled.select("text", number.cast("int").alias("k"), F.xxhash64("doc_id").alias("draw"))
+            .filter("k >= 0 and text is not null"))
+    # The bound is found without the texts, so that none of them moves.
+    last = rows.select("draw").orderBy("draw").limit(sample_rows).agg(F.max("draw")).first()[0]
+    rows = rows.filter(F.col("draw") <= F.lit(last).cast("bigint")).select("text", "k")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(BUCKETS * len(domains), np.int64)
