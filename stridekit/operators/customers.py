@@ -9,8 +9,11 @@ order by its lines or its invitations.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridekit.functions.columns import (
@@ -32,6 +35,8 @@ DEFAULT_PLAYBOOK = {
     "churn risk": "win-back",
 }
 
+SEGMENTS = tuple(DEFAULT_PLAYBOOK)
+
 
 def _paid_before(orders: DataFrame, as_of: dt.date) -> DataFrame:
     return paid_orders(orders).where(F.col("create_time") < F.lit(as_of).cast("timestamp_ntz"))
@@ -43,11 +48,10 @@ def invitations(activities: DataFrame) -> DataFrame:
         F.max(F.coalesce(F.col("is_participated"), F.lit(0)) == 1).cast("int").alias("joined"))
 
 
-def user_wide_table(users: DataFrame, orders: DataFrame, lines: DataFrame,
-                    products: DataFrame, activities: DataFrame,
-                    as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """One row per customer: R, F, M, socks and apparel spend, categories bought,
-    promotions invited to and joined."""
+def purchase_history(users: DataFrame, orders: DataFrame, lines: DataFrame,
+                     products: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One row per customer: R, F, M, socks and apparel spend and categories bought,
+    which is all that the segments need."""
     paid = _paid_before(orders, as_of).select("order_id", "user_id", "create_time", "amount")
     rfm = paid.groupBy("user_id").agg(
         F.datediff(F.lit(as_of), F.max(F.to_date("create_time"))).alias("recency_days"),
@@ -61,21 +65,26 @@ def user_wide_table(users: DataFrame, orders: DataFrame, lines: DataFrame,
                F.sum(F.when(cat == SOCKS_CATEGORY, spend)).alias("socks_spend"),
                F.sum(F.when(cat > SOCKS_CATEGORY, spend)).alias("apparel_spend"),
                F.count_distinct(cat).alias("categories")))
-    promo = invitations(activities).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("promotions_invited"),
-        F.sum("joined").cast("long").alias("promotions_joined"))
     zero_money = F.lit(0).cast("decimal(22,2)")
     return (users.select("user_id", "registration_date")
             .join(rfm, "user_id", "left").join(mix, "user_id", "left")
-            .join(promo, "user_id", "left")
             .select("user_id", "registration_date", "recency_days",
                     F.coalesce("frequency", F.lit(0)).alias("frequency"),
                     F.coalesce("monetary", zero_money).alias("monetary"),
                     F.coalesce("socks_spend", zero_money).alias("socks_spend"),
                     F.coalesce("apparel_spend", zero_money).alias("apparel_spend"),
-                    F.coalesce("categories", F.lit(0)).alias("categories"),
-                    F.coalesce("promotions_invited", F.lit(0)).alias("promotions_invited"),
-                    F.coalesce("promotions_joined", F.lit(0)).alias("promotions_joined")))
+                    F.coalesce("categories", F.lit(0)).alias("categories")))
+
+
+def user_wide_table(users: DataFrame, orders: DataFrame, lines: DataFrame,
+                    products: DataFrame, activities: DataFrame,
+                    as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each customer's purchase history with the promotions they were invited to and joined."""
+    promo = invitations(activities).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("promotions_invited"),
+        F.sum("joined").cast("long").alias("promotions_joined"))
+    return (purchase_history(users, orders, lines, products, as_of).join(promo, "user_id", "left")
+            .fillna(0, ["promotions_invited", "promotions_joined"]))
 
 
 def category_growth_score(wide: DataFrame) -> DataFrame:
@@ -320,3 +329,27 @@ def promotion_uplift_by_segment(segments: DataFrame, orders: DataFrame, activiti
         F.avg(F.when(F.col("joined") == 0, F.col("_spend"))).alias("avg_spend_not_joined"))
     return (out.withColumn("participation_rate", ratio("joined", "invited"))
             .withColumn("spend_uplift", F.col("avg_spend_joined") - F.col("avg_spend_not_joined")))
+
+
+def segment_migration(segments: Mapping[dt.date, DataFrame]) -> DataFrame:
+    """How many customers moved from each segment to each other between neighbouring
+    dates. ``segments`` maps a date to the customers segmented on it; those segmented
+    only on the later date come from the null segment.
+
+    The dates meet in one grouping by customer, so no date is joined to another.
+    """
+    dates = sorted(segments)
+    seen = reduce(DataFrame.unionByName, [
+        segments[d].select("user_id", F.lit(i).alias("at"), "segment") for i, d in enumerate(dates)])
+    per_user = seen.groupBy("user_id").agg(*[
+        F.max(F.when(F.col("at") == i, F.col("segment"))).alias(f"at_{i}") for i in range(len(dates))])
+    moves = F.array(*[
+        F.struct(F.lit(a).alias("from_date"), F.lit(b).alias("to_date"),
+                 F.col(f"at_{i}").alias("from_segment"), F.col(f"at_{i + 1}").alias("to_segment"))
+        for i, (a, b) in enumerate(pairwise(dates))])
+    counts = (per_user.select(F.explode(moves).alias("m")).select("m.*").where(F.col("to_segment").isNotNull())
+              .groupBy("from_date", "to_date", "from_segment", "to_segment")
+              .agg(F.count(F.lit(1)).alias("customers")))
+    # A few rows by now: pairs of segments for each pair of dates.
+    left = Window.partitionBy("from_date", "to_date", "from_segment")
+    return counts.withColumn("share", ratio("customers", F.sum("customers").over(left)))

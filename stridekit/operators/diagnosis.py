@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stridekit.functions.columns import clean_text, label_by_rules, ratio
 from stridekit.operators import marketing, operations, products as prod
 from stridekit.operators.cleaning import paid_orders
+from stridekit.operators.customers import SEGMENTS
 
 
 def kpi_cockpit(events: DataFrame, orders: DataFrame, campaigns: DataFrame,
@@ -145,3 +146,26 @@ def root_cause(sales: DataFrame, products: DataFrame,
         F.when(total != 0, F.col("change").cast("double") / total.cast("double"))
         .alias("share_of_change"),
         "volume_effect", "price_effect", rank.alias("change_rank"), advice.alias("advice"))
+
+
+def kpi_breakdown_by_segment(segments: DataFrame, events: DataFrame, orders: DataFrame) -> DataFrame:
+    """The cockpit's customer KPIs within each segment; users without one form the null segment."""
+    bought = paid_orders(orders).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    active = operations.valid_events(events).groupBy("user_id").agg(
+        F.max((F.col("action") == "pay").cast("int")).alias("pays"))
+    per = (bought.join(active, "user_id", "full").join(segments.select("user_id", "segment"), "user_id", "left")
+           .groupBy("segment").agg(
+               F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("gmv"),
+               F.coalesce(F.sum("n").cast("double"), F.lit(0.0)).alias("paid_orders"),
+               ratio(F.sum("pays"), F.count("pays")).alias("pay_rate"),
+               ratio(F.count_if(F.col("n") >= 2), F.count("n")).alias("repurchase_rate")))
+    names = [(name,) for name in (*SEGMENTS, None)]
+    every = segments.sparkSession.createDataFrame(names, "name string")
+    kpis = F.array(*[F.struct(F.lit(k).alias("kpi"), F.col(k).alias("value"))
+                     for k in ("gmv", "paid_orders", "pay_rate", "repurchase_rate")])
+    # One row per segment from here on.
+    rows = (every.join(per, F.col("name").eqNullSafe(F.col("segment")), "left").fillna(0.0, ["gmv", "paid_orders"])
+            .select(F.col("name").alias("segment"), F.explode(kpis).alias("k")).select("segment", "k.*"))
+    whole = F.sum("value").over(Window.partitionBy("kpi"))
+    return rows.withColumn("share", F.when(F.col("kpi").isin("gmv", "paid_orders"), ratio("value", whole)))

@@ -27,10 +27,10 @@ def overall_roi(campaigns: DataFrame) -> DataFrame:
             .withColumn("roi", ratio("revenue", "spend")))
 
 
-def channel_metrics(campaigns: DataFrame) -> DataFrame:
-    """Per-platform CTR, CVR, CPC, CPA, ROI and ARPU as ratios of sums."""
-    sums = (campaigns.withColumn("platform", clean_text("platform"))
-            .groupBy("platform").agg(
+def channel_metrics(campaigns: DataFrame, by: tuple[str, ...] = ("platform",)) -> DataFrame:
+    """CTR, CVR, CPC, CPA, ROI and ARPU per platform, or per other text columns, as ratios of sums."""
+    sums = (campaigns.withColumns({c: clean_text(c) for c in by})
+            .groupBy(*by).agg(
                 F.count(F.lit(1)).alias("campaigns"), F.sum("spend").alias("spend"),
                 F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
                 F.sum("conversions").alias("conversions"), F.sum("revenue").alias("revenue")))
@@ -40,6 +40,13 @@ def channel_metrics(campaigns: DataFrame) -> DataFrame:
         ratio("revenue", "spend").alias("roi"), ratio("revenue", "conversions").alias("arpu"))
 
 
+def campaign_type_metrics(campaigns: DataFrame) -> DataFrame:
+    """Efficiency of each campaign type within its platform, and its share of the platform's spend."""
+    types = channel_metrics(campaigns, ("platform", "campaign_type"))
+    # A platform has a handful of campaign types, so the window runs over a few rows.
+    return types.withColumn("spend_share", ratio("spend", F.sum("spend").over(Window.partitionBy("platform"))))
+
+
 def channel_quadrants(metrics: DataFrame) -> DataFrame:
     """CPC x ROI quadrant of each platform, split at the medians across platforms.
 

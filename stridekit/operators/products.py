@@ -11,6 +11,8 @@ product (or product-day) grain before they meet the catalogue.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -285,3 +287,43 @@ def stock_cover_days(trend: DataFrame, stock: DataFrame) -> DataFrame:
     return rows.withColumn("cover_days", cover).withColumn(
         "short_of_lead_time", F.coalesce(F.col("cover_days") < F.col("lead_time_days"),
                                          F.lit(False)))
+
+
+def return_rate_by_product(sales: DataFrame) -> DataFrame:
+    """Units sold, units returned (negative volumes) and their ratio per product and platform."""
+    units = F.col("sales_volume")
+    return (sales.where(units.isNotNull())
+            .groupBy("product_id", clean_text("platform").alias("platform")).agg(
+                F.sum(F.greatest(units, F.lit(0))).alias("units_sold"),
+                F.sum(F.greatest(-units, F.lit(0))).alias("units_returned"))
+            .withColumn("return_rate", ratio("units_returned", "units_sold")))
+
+
+def forecast_backtest(products: DataFrame, sales: DataFrame, inventory: DataFrame,
+                      cutoffs: Sequence[dt.date]) -> DataFrame:
+    """Units forecast at each cutoff for a product's lead time against those then sold,
+    per category: the bias of the sums, and the summed absolute error over units sold."""
+    known = (products.select("product_id", "category_id")
+             .join(inventory.where(F.col("lead_time_days") > 0).select("product_id", "lead_time_days"), "product_id"))
+    parts = []
+    for cutoff in cutoffs:
+        trend = sales_trend(products, sales, cutoff).where(F.col("forecast_daily").isNotNull())
+        due = known.join(trend.select("product_id", "forecast_daily"), "product_id")
+        # Sales are added up by day first, so a best seller brings one row a day to the join.
+        later = (sales.where(F.col("sale_date") >= F.lit(cutoff)).groupBy("product_id", "sale_date")
+                 .agg(F.sum("sales_volume").alias("units")))
+        sold = (later.join(known.select("product_id", "lead_time_days"), "product_id")
+                .where(F.datediff("sale_date", F.lit(cutoff)) < F.col("lead_time_days"))
+                .groupBy("product_id").agg(F.sum("units").alias("actual")))
+        parts.append(due.join(sold, "product_id", "left").select(
+            F.lit(cutoff).alias("cutoff"), "category_id",
+            (F.col("forecast_daily") * F.col("lead_time_days")).alias("forecast"),
+            F.coalesce("actual", F.lit(0)).alias("actual")))
+    totals = reduce(DataFrame.unionByName, parts).groupBy("cutoff", "category_id").agg(
+        F.count(F.lit(1)).alias("products"), F.sum("forecast").alias("forecast_units"),
+        F.sum("actual").alias("actual_units"), F.sum(F.abs(F.col("forecast") - F.col("actual"))).alias("_off"))
+    sold_any = F.col("actual_units") > 0
+    return totals.select(
+        "cutoff", "category_id", "products", "forecast_units", "actual_units",
+        F.when(sold_any, ratio(F.col("forecast_units") - F.col("actual_units"), "actual_units")).alias("bias"),
+        F.when(sold_any, ratio("_off", "actual_units")).alias("abs_error"))

@@ -280,3 +280,37 @@ def co_purchase_lift(lines: DataFrame) -> DataFrame:
                     ratio("orders", total).alias("support"),
                     ratio("orders", "_na").alias("confidence"),
                     ratio(F.col("orders").cast("double") * total, F.col("_na").cast("double") * F.col("_nb")).alias("lift")))
+
+
+def basket_size_trend(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Mean lines, units and amount per paid order with lines, by month of the order."""
+    baskets = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.coalesce("quantity", F.lit(1))).alias("units"))
+    return (paid_orders(orders).select("order_id", "create_time", "amount").join(baskets, "order_id")
+            .groupBy(month_start("create_time").alias("month")).agg(
+                F.count(F.lit(1)).alias("orders"), F.avg("lines").alias("avg_lines"),
+                F.avg("units").alias("avg_units"), F.avg(F.col("amount").cast("double")).alias("avg_amount")))
+
+
+def category_coupon_offers(lines: DataFrame, orders: DataFrame, products: DataFrame,
+                           k: int = 3) -> DataFrame:
+    """Per customer, the ``k`` products of categories they never bought that most often
+    share an order with the products they own (ties: smallest product id).
+
+    A customer's candidates are at most the catalogue, so the ranking window stays small
+    also for a reseller.
+    """
+    owned = (lines.select("order_id", "product_id")
+             .join(paid_orders(orders).select("order_id", "user_id"), "order_id")
+             .select("user_id", F.col("product_id").alias("owned_id")).distinct())
+    kinds = products.where(F.col("category_id").isNotNull()).select("product_id", "category_id").distinct()
+    pairs = co_purchased_pairs(lines)
+    either = pairs.toDF("owned_id", "product_id", "orders").unionByName(
+        pairs.toDF("product_id", "owned_id", "orders"))
+    scores = (owned.join(either.join(kinds, "product_id"), "owned_id")
+              .groupBy("user_id", "product_id", "category_id").agg(F.sum("orders").alias("score")))
+    known = (owned.join(kinds, F.col("owned_id") == F.col("product_id"))
+             .select("user_id", "category_id").distinct())
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+    return (scores.join(known, ["user_id", "category_id"], "left_anti")
+            .withColumn("offer_rank", F.row_number().over(best)).where(F.col("offer_rank") <= k))

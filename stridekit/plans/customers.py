@@ -19,6 +19,10 @@ def _wide(t: Tables, as_of: dt.date) -> DataFrame:
                                t.user_activities, as_of)
 
 
+def _history(t: Tables, as_of: dt.date) -> DataFrame:
+    return ops.purchase_history(t.shop_users, t.shop_orders, t.order_lines, t.products, as_of)
+
+
 def user_wide_table(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """One row per customer joining five tables."""
     return conform(_wide(Tables(spark, root), as_of),
@@ -29,18 +33,18 @@ def user_wide_table(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> D
 
 def category_growth_score(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Category expansion score G per customer."""
-    return conform(ops.category_growth_score(_wide(Tables(spark, root), as_of)),
+    return conform(ops.category_growth_score(_history(Tables(spark, root), as_of)),
                    "user_id bigint, categories bigint, apparel_share double, g_score double")
 
 
 def rfmg_segments(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Quintile RFM-G scores and four action segments."""
-    return conform(ops.rfmg_segments(_wide(Tables(spark, root), as_of)), SCORES)
+    return conform(ops.rfmg_segments(_history(Tables(spark, root), as_of)), SCORES)
 
 
 def rfmg_ntile_segments(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """RFM-G segments from equal-count fifths."""
-    return conform(ops.rfmg_ntile_segments(_wide(Tables(spark, root), as_of)), SCORES)
+    return conform(ops.rfmg_ntile_segments(_history(Tables(spark, root), as_of)), SCORES)
 
 
 def segment_profile(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -54,7 +58,7 @@ def segment_profile(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> D
 
 def assign_strategy(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Each segmented customer with the action of their segment."""
-    segs = ops.rfmg_segments(_wide(Tables(spark, root), as_of))
+    segs = ops.rfmg_segments(_history(Tables(spark, root), as_of))
     return conform(ops.assign_strategy(segs), "user_id bigint, segment string, action string")
 
 
@@ -124,9 +128,18 @@ def promotion_uplift_by_segment(spark: SparkSession, root: str, as_of: dt.date =
     """Participation and post-promotion spend of joiners against others, per
     RFM-G segment and promotion."""
     t = Tables(spark, root)
-    segments = ops.rfmg_segments(_wide(t, as_of))
+    segments = ops.rfmg_segments(_history(t, as_of))
     return conform(ops.promotion_uplift_by_segment(segments, t.shop_orders, t.user_activities,
                                                    window_days),
                    "segment string, activity_id int, invited bigint, joined bigint, "
                    "participation_rate double, avg_spend_joined double, "
                    "avg_spend_not_joined double, spend_uplift double")
+
+
+def segment_migration(spark: SparkSession, root: str, dates: tuple[dt.date, ...] = (
+        dt.date(2025, 1, 15), dt.date(2025, 7, 15), dt.date(2026, 1, 15))) -> DataFrame:
+    """Customers by their RFM-G segments on neighbouring dates."""
+    t = Tables(spark, root)
+    return conform(ops.segment_migration({d: ops.rfmg_segments(_history(t, d)) for d in dates}),
+                   "from_date date, to_date date, from_segment string, to_segment string, "
+                   "customers bigint, share double")

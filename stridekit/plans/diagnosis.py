@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from stridekit.operators import diagnosis as ops
+from stridekit.operators.customers import purchase_history, rfmg_segments
 from stridekit.plans import conform
 from stridekit.sources.tables import Tables
 
@@ -60,3 +61,11 @@ def root_cause(spark: SparkSession, root: str, before=BEFORE, after=AFTER) -> Da
                    "category_id int, platform string, revenue_before decimal(22,2), "
                    "revenue_after decimal(22,2), change decimal(22,2), share_of_change double, "
                    "volume_effect double, price_effect double, change_rank int, advice string")
+
+
+def kpi_breakdown_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Customer KPIs of the cockpit split by RFM-G segment."""
+    t = Tables(spark, root)
+    segments = rfmg_segments(purchase_history(t.shop_users, t.shop_orders, t.order_lines, t.products))
+    return conform(ops.kpi_breakdown_by_segment(segments, t.user_behavior, t.shop_orders),
+                   "segment string, kpi string, value double, share double")

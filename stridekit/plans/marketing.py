@@ -27,6 +27,15 @@ def channel_metrics(spark: SparkSession, root: str) -> DataFrame:
                    "cvr double, cpc double, cpa double, roi double, arpu double")
 
 
+def campaign_type_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Efficiency of each campaign type within its platform."""
+    return conform(ops.campaign_type_metrics(Tables(spark, root).ad_campaigns),
+                   "platform string, campaign_type string, campaigns bigint, spend decimal(22,2), "
+                   "impressions bigint, clicks bigint, conversions bigint, revenue decimal(22,2), "
+                   "ctr double, cvr double, cpc double, cpa double, roi double, arpu double, "
+                   "spend_share double")
+
+
 def channel_quadrants(spark: SparkSession, root: str) -> DataFrame:
     """Cost-per-click by return quadrant of each platform."""
     metrics = ops.channel_metrics(Tables(spark, root).ad_campaigns)

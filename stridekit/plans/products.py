@@ -141,3 +141,22 @@ def stock_cover_days(spark: SparkSession, root: str) -> DataFrame:
     return conform(ops.stock_cover_days(trend, _stock(t)),
                    "product_id bigint, current_stock bigint, forecast_daily double, "
                    "lead_time_days int, cover_days double, short_of_lead_time boolean")
+
+
+def return_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Share of sold units that came back, per product and platform."""
+    return conform(ops.return_rate_by_product(Tables(spark, root).sales_data),
+                   "product_id bigint, platform string, units_sold bigint, units_returned bigint, "
+                   "return_rate double")
+
+
+BACKTEST_FROM = tuple(dt.date(2025, month, 1) for month in range(7, 13))
+
+
+def forecast_backtest(spark: SparkSession, root: str,
+                      cutoffs: tuple[dt.date, ...] = BACKTEST_FROM) -> DataFrame:
+    """Past forecasts against what sold over the reorder lead time, per category."""
+    t = Tables(spark, root)
+    return conform(ops.forecast_backtest(t.products, t.sales_data, t.inventory_data, cutoffs),
+                   "cutoff date, category_id int, products bigint, forecast_units double, "
+                   "actual_units bigint, bias double, abs_error double")

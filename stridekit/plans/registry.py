@@ -117,4 +117,11 @@ JOBS = {
     "cohort_retention": customers.cohort_retention,
     "stock_cover_days": products.stock_cover_days,
     "promotion_uplift_by_segment": customers.promotion_uplift_by_segment,
+    "basket_size_trend": sqlpack.basket_size_trend,
+    "category_coupon_offers": sqlpack.category_coupon_offers,
+    "campaign_type_metrics": marketing.campaign_type_metrics,
+    "return_rate_by_product": products.return_rate_by_product,
+    "forecast_backtest": products.forecast_backtest,
+    "segment_migration": customers.segment_migration,
+    "kpi_breakdown_by_segment": diagnosis.kpi_breakdown_by_segment,
 }

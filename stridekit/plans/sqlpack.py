@@ -179,3 +179,17 @@ def co_purchase_lift(spark: SparkSession, root: str) -> DataFrame:
     return conform(ops.co_purchase_lift(Tables(spark, root).order_lines),
                    "product_a bigint, product_b bigint, orders bigint, support double, "
                    "confidence double, lift double")
+
+
+def basket_size_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean lines, units and amount per paid order."""
+    t = Tables(spark, root)
+    return conform(ops.basket_size_trend(t.order_lines, t.shop_orders),
+                   "month date, orders bigint, avg_lines double, avg_units double, avg_amount double")
+
+
+def category_coupon_offers(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Products from new categories for each paying customer's expansion coupon."""
+    t = Tables(spark, root)
+    return conform(ops.category_coupon_offers(t.order_lines, t.shop_orders, t.products, k),
+                   "user_id bigint, offer_rank int, product_id bigint, category_id int, score bigint")

@@ -240,3 +240,40 @@ def test_repurchase_needs_no_sort(spark):
     orders = spark.createDataFrame([(1, 1, Decimal("5.00"), "paid", T(2025, 6, 1), T(2025, 6, 1))], SHOP_ORDERS)
     plan = ops.repurchase_rate(orders)._jdf.queryExecution().executedPlan().toString()
     assert "Sort" not in plan
+
+
+def test_forecasts_meet_what_sold_in_the_lead_time(spark):
+    products = spark.createDataFrame(
+        [(i, "sock", 1, Decimal("10"), Decimal("5"), None, "hot") for i in (1, 2)], PRODUCTS)
+    inventory = spark.createDataFrame([(1, 100, 2), (2, 100, 0)], INVENTORY_DATA)
+    first = dt.date(2025, 7, 1)
+    days = [(n, 5) for n in range(-30, 0)] + [(0, 8), (1, None), (1, 12), (2, 1000)]
+    sales = spark.createDataFrame([(i, 1, "天猫", first + dt.timedelta(n), units, Decimal("1"))
+                                   for i, (n, units) in enumerate(days)], SALES_DATA)
+    row = prod.forecast_backtest(products, sales, inventory, [first]).first()
+    assert (row.products, row.actual_units) == (1, 20)
+    assert (row.forecast_units, row.bias, row.abs_error) == pytest.approx((10.0, -0.5, 0.5))
+
+
+def test_customers_move_between_segments(spark):
+    days = [dt.date(2025, 1, 1), dt.date(2025, 2, 1), dt.date(2025, 3, 1)]
+    at = [[(1, "growing"), (2, "growing")], [(1, "growing"), (2, "churn risk")],
+          [(1, "growing"), (2, "churn risk"), (3, "high value")]]
+    moved = cust.segment_migration({d: spark.createDataFrame(rows, "user_id long, segment string")
+                                    for d, rows in zip(days, at, strict=True)})
+    assert {tuple(r) for r in moved.collect()} == {
+        (days[0], days[1], "growing", "growing", 1, 0.5), (days[0], days[1], "growing", "churn risk", 1, 0.5),
+        (days[1], days[2], "growing", "growing", 1, 1.0), (days[1], days[2], "churn risk", "churn risk", 1, 1.0),
+        (days[1], days[2], None, "high value", 1, 1.0)}
+
+
+def test_segments_add_up_to_the_cockpit(spark, data_root):
+    from stridekit.plans import diagnosis
+
+    for scale in ("sf0.001", "odd"):
+        rows = diagnosis.kpi_breakdown_by_segment(spark, f"{data_root}/{scale}").collect()
+        board = {r.kpi: r.value for r in diagnosis.kpi_cockpit(spark, f"{data_root}/{scale}").collect()}
+        assert len({(r.segment, r.kpi) for r in rows}) == len(rows) == 20
+        for kpi in ("gmv", "paid_orders"):
+            assert sum(r.value for r in rows if r.kpi == kpi) == pytest.approx(board[kpi])
+            assert sum(r.share for r in rows if r.kpi == kpi) == pytest.approx(1)
