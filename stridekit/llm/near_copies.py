@@ -148,9 +148,10 @@ def _linked(prints: DataFrame, most_bits: int) -> DataFrame:
                      for link in connecting_links(np.unique(value[a:b][own[a:b]]), np.unique(value[a:b]), most_bits)]
             yield pa.RecordBatch.from_arrays([_signed(x for x, _ in links), _signed(y for _, y in links)], ["a", "b"])
 
-    # Each value brings up to 120 keys, so small partitions are spread out before they grow.
+    # Each value brings up to 120 keys, so small partitions are spread out before they grow:
+    # in turn, since Spark leaves out a second shuffle by the same column.
     spread = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    filed = (prints.select("print").distinct().repartition(spread, "print")
+    filed = (prints.select("print").distinct().repartition(spread)
              .mapInArrow(file, "key bigint, print bigint, own boolean"))
     return (filed.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a bigint, b bigint")
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
