@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from stridekit.session import checkpoint_root
 
 
+RANGES_PER_TASK = 4
+
+
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
@@ -30,8 +33,10 @@ def ordered_prefix(df: DataFrame, order_cols: list[str], weight: str | None = No
     """
     keys = list(group_cols) + list(order_cols)
     w = F.lit(1).cast("long") if weight is None else F.col(weight)
+    # Ranges are dealt to tasks by a hash of their number: with several for each
+    # task, all tasks get about the same share.
     ranged = (df.withColumn("_w", w)
-              .repartitionByRange(_partitions(df), *keys)
+              .repartitionByRange(RANGES_PER_TASK * _partitions(df), *keys)
               .withColumn("_pid", F.spark_partition_id()))
     local = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(local), F.lit(0)))
@@ -112,12 +117,32 @@ def ntile_score(df: DataFrame, order_cols: list[str], out: str, n: int = 5) -> D
     measure are split by the remaining order columns; for a descending measure
     pass a negated copy of it."""
     pos = ordered_prefix(df, list(order_cols), out="_pos", total="_n")
+    return pos.withColumn(out, _ntile(n)).drop("_pos", "_n")
+
+
+def _ntile(n: int) -> Column:
+    """The group of the row at place ``_pos`` (from 0) of ``_n``."""
     q = F.floor(F.col("_n") / n)
     r = F.col("_n") - q * n
     big = r * (q + 1)
     group = F.when(F.col("_pos") < big, F.floor(F.col("_pos") / (q + 1)) + 1).otherwise(
         r + F.floor((F.col("_pos") - big) / q) + 1)
-    return pos.withColumn(out, group.cast("int")).drop("_pos", "_n")
+    return group.cast("int")
+
+
+def ntile_scores(df: DataFrame, key: str, measures: dict[str, tuple[str, bool]],
+                 n: int = 5) -> DataFrame:
+    """Several NTILE(n) scores in one ranking pass: ``measures`` maps each output column
+    to (value column, descending). Ties are split by ``key``, which must be unique."""
+    values = F.array(*[
+        F.struct(F.lit(out).alias("_measure"),
+                 (-F.col(value) if descending else F.col(value)).cast(_SCORE_KEY).alias("_v"))
+        for out, (value, descending) in measures.items()])
+    rows = df.select(key, F.explode(values).alias("_m")).select(key, "_m.*")
+    placed = ordered_prefix(rows, ["_v", key], out="_pos", total="_n", group_cols=["_measure"])
+    scores = placed.withColumn("_score", _ntile(n)).groupBy(key).agg(*[
+        F.max(F.when(F.col("_measure") == out, F.col("_score"))).alias(out) for out in measures])
+    return df.join(scores, key)
 
 
 def exact_median(df: DataFrame, group_cols: list[str], value: str, out: str = "median",

@@ -24,7 +24,7 @@ from stridekit.functions.columns import (
     month_start,
     ratio,
 )
-from stridekit.functions.ranking import ntile_score, ordered_prefix, quintile_scores
+from stridekit.functions.ranking import ntile_scores, ordered_prefix, quintile_scores
 from stridekit.operators.cleaning import current_orders, paid_orders
 
 DEFAULT_AS_OF = dt.date(2026, 1, 15)
@@ -122,11 +122,9 @@ def rfmg_segments(wide: DataFrame) -> DataFrame:
 
 def rfmg_ntile_segments(wide: DataFrame) -> DataFrame:
     """The same segments with equal-count fifths (NTILE): ties may split."""
-    pop = rfmg_population(wide).withColumn("_neg_recency", -F.col("recency_days"))
-    s = ntile_score(pop, ["_neg_recency", "user_id"], "r_score")
-    s = ntile_score(s, ["frequency", "user_id"], "f_score")
-    s = ntile_score(s, ["monetary", "user_id"], "m_score")
-    s = ntile_score(s, ["g_value", "user_id"], "g_score")
+    s = ntile_scores(rfmg_population(wide), "user_id", {
+        "r_score": ("recency_days", True), "f_score": ("frequency", False),
+        "m_score": ("monetary", False), "g_score": ("g_value", False)})
     return s.withColumn("segment", _segment(F.col("r_score"), F.col("f_score"),
                                             F.col("m_score"), F.col("g_score")))
 
