@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from stridekit.llm import byte_pairs, exact_copies, mixing, near_copies, toxicity
 from stridekit.llm.tables import documents, id_remainder, stored, whole_text
 
-TOXIC_FROM = 0.5
-
 
 def _text_key() -> Column:
     return F.xxhash64(whole_text())
@@ -28,10 +26,10 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that score below TOXIC_FROM, by a lexicon learned from three quarters of the labels."""
+    """Documents that aren't predicted toxic, by a lexicon learned from three quarters of the labels."""
     labels = spark.read.parquet(f"{root}/labels.parquet").filter(id_remainder("doc_id", 4) != 2)
     scored = toxicity.toxicity(docs, toxicity.learn(docs, labels))
-    return scored.filter(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
+    return scored.filter(F.col("toxicity") < toxicity.THRESHOLD).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
