@@ -1,22 +1,24 @@
-"""Katz backoff over word pairs, counted and evaluated in partitioned tables.
+"""Katz backoff over runs of words, counted and evaluated in partitioned tables.
 
 The texts become blocks: one row holds the tokens of some thousand documents as indices
-into the block's sorted distinct words. A block asks for what it needs: first the counts
-of its words, then those of its word pairs. Each question goes to the partition that
-owns the word (of a pair: its first word), which adds up what all blocks counted and
-answers every block in the order it asked. So neither tokens nor counts are joined row
-by row, and no table has to fit in one place.
+into the block's sorted distinct words. A block asks for what it needs: the counts of its
+words, then of its word pairs and longer runs, and what the successors of each context
+leave over. A question goes to the partition that owns the run's hash, which adds up what
+all blocks bring and answers every block in the order it asked. A block adds up its own
+part first, so that even the most common word or context is one number a block, and its
+successors are spread over all partitions.
 
 Counts up to CUTOFF are discounted by Good-Turing. What a context's seen successors
-leave over goes to all others in proportion to their own probability, so that the
-probabilities of each context sum to one. Words never seen share one probability.
+leave over goes to all others in proportion to their probability after the context
+without its first word, and so on down to single words, so that the probabilities of
+each context sum to one. Words never seen share one probability.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Generator, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,19 +30,21 @@ from pyspark.sql import functions as F
 from stridekit.llm.tables import documents, id_remainder, in_batches, slices, stored, whole_text
 from stridekit.llm.words import as_bytes, mixed, word_hashes
 
+ORDER = 2  # tokens of the longest runs
 CUTOFF = 5
 BLOCK_BYTES = 12 << 20
 PART_TOKENS = 4 << 20
+KEY_BYTES = 6
 END = np.uint64(1)  # the token after a text's last word
 
 
 def packed(values: np.ndarray) -> bytes:
     """Numbers with their first bytes together, then their second ones, and so on, compressed."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.dtype.itemsize).T
     return zstandard.compress(planes.tobytes(), 1)
 
 
-def unpacked(data: bytes, kind: type) -> np.ndarray:
+def unpacked(data: bytes, kind: type | str) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
@@ -59,14 +63,14 @@ def discounts(types: np.ndarray) -> np.ndarray:
 
 
 def _discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    return counts * np.where(counts <= CUTOFF, factors[np.minimum(counts, CUTOFF)], 1.0)
+    return counts * np.where(counts <= CUTOFF, factors[np.minimum(counts, CUTOFF).astype(np.int64)], 1.0)
 
 
 def _types(totals: np.ndarray) -> list[int]:
-    return np.bincount(np.minimum(totals, CUTOFF + 2), minlength=CUTOFF + 3)[:CUTOFF + 2].tolist()
+    return np.bincount(np.minimum(totals, CUTOFF + 2).astype(np.int64), minlength=CUTOFF + 3)[:CUTOFF + 2].tolist()
 
 
-def _blocks(docs: DataFrame, held_out: Column) -> DataFrame:
+def _blocks(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Documents as blocks of token codes, in a table that later joins read in place."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, number = [], 0, 0
@@ -89,7 +93,7 @@ def _blocks(docs: DataFrame, held_out: Column) -> DataFrame:
                 ends = np.cumsum(counts)
                 held.append((part.column(0), part.column(2).to_numpy(zero_copy_only=False), counts + 1, np.insert(hashes, ends, END)))
                 size += part.nbytes
-                if size >= BLOCK_BYTES:
+                if size >= block_bytes:
                     yield block()
                     held, size, number = [], 0, number + 1
         if held:
@@ -103,147 +107,109 @@ def _blocks(docs: DataFrame, held_out: Column) -> DataFrame:
     return spark.table(name)
 
 
-def _owners(words: np.ndarray, parts: int) -> np.ndarray:
-    """The partition of each word; sorted words have sorted partitions."""
-    return ((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+def _sums(keys: np.ndarray, values: np.ndarray, counts: bool) -> tuple[np.ndarray, np.ndarray]:
+    """What all blocks together have for each of ``keys``, and every key's total once. For
+    ``counts`` also whether a row is the first with a count, and whether no other has its key."""
+    _, place = np.unique(keys, return_inverse=True)
+    totals = np.stack([np.bincount(place, row) for row in values])
+    if not counts:
+        return totals[:, place], totals
+    first, some = np.zeros(len(keys)), np.flatnonzero(values[0])
+    first[some[np.unique(place[some], return_index=True)[1]]] = 1
+    return np.stack([totals[0][place], first, np.bincount(place)[place] == 1]), totals
 
 
-def _cuts(owners: np.ndarray, parts: int) -> Iterator[tuple[int, int, int]]:
-    bounds = np.searchsorted(owners, np.arange(parts + 1))
-    return ((p, a, b) for p, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)) if b > a)
+Question = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def _rows(columns: dict[str, list], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(columns[n], k) for n, k in kinds.items()], list(kinds))
-
-
-ASKED = {"part": pa.int64(), "block": pa.int64(), "keys": pa.binary(), "runs": pa.binary(), "next": pa.binary(),
-         "known": pa.binary(), "seen": pa.binary()}
-ANSWER = {"block": pa.int64(), "part": pa.int64(), "totals": pa.binary(), "rare": pa.binary(), "lower": pa.binary(),
-          "types": pa.list_(pa.int64()), "distinct": pa.int64()}
-ANSWER_SCHEMA = "block bigint, part bigint, totals binary, rare binary, lower binary, types array<bigint>, distinct bigint"
-
-
-def _word_totals(blocks: DataFrame, parts: int) -> DataFrame:
-    """For each block and partition, the training counts of the block's words there."""
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, seen = unpacked(row["words"], np.uint64), unpacked(row["seen"], np.int32)
-                for p, a, b in _cuts(_owners(words, parts), parts):
-                    yield pa.RecordBatch.from_pydict({"part": [p], "block": [row["block"]], "keys": [packed(words[a:b])], "seen": [packed(seen[a:b])]})
-
-    def answer(table: pa.Table) -> pa.Table:
-        keys = [unpacked(k.as_py(), np.uint64) for k in table["keys"]]
-        counts = np.concatenate([unpacked(s.as_py(), np.int32) for s in table["seen"]])
-        _, place = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(place, counts).astype(np.int64)
-        return _answers(table, np.cumsum([len(k) for k in keys])[:-1], totals[place], totals)
-
-    asked = blocks.select("block", "words", "seen").mapInArrow(ask, "part bigint, block bigint, keys binary, seen binary")
-    return stored(asked.groupBy("part").applyInArrow(answer, ANSWER_SCHEMA), "word-totals")
-
-
-def _answers(table: pa.Table, cuts: np.ndarray, aligned: np.ndarray, totals: np.ndarray,
-             rare: list[bytes] | None = None, lower: list[bytes] | None = None) -> pa.Table:
-    """One row per asking block; the first also tells how many n-grams have each count."""
-    rest, nothing = table.num_rows - 1, [b""] * table.num_rows
-    columns = {"block": table["block"].to_pylist(), "part": table["part"].to_pylist(),
-               "totals": [packed(x) for x in np.split(aligned, cuts)], "rare": rare or nothing, "lower": lower or nothing,
-               "types": [_types(totals)] + [None] * rest, "distinct": [int((totals > 0).sum())] + [0] * rest}
-    return pa.Table.from_batches([_rows(columns, ANSWER)])
-
-
-def _gathered(answers: DataFrame, name: str) -> DataFrame:
-    """All answers to a block in one row, by partition."""
-    return answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "totals", "rare", "lower"))).alias(name))
-
-
-def _joined(answers: list[dict], field: str, kind: type) -> np.ndarray:
-    return np.concatenate([unpacked(a[field], kind) for a in answers])
+def _ask(keys: np.ndarray, values: list[np.ndarray], settled: np.ndarray) -> Generator[Question, np.ndarray, np.ndarray]:
+    """Ask in the order of the keys; the answer is in that of the caller."""
+    order = np.argsort(keys)
+    answer = yield keys[order], np.stack(values).astype(float)[:, order], settled
+    out = np.empty_like(answer)
+    out[:, order] = answer
+    return out
 
 
-def _pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(codes, whether a token begins a text, distinct pairs, place of each pair among them).
-    A pair is the code of its first word times the number of words, plus that of the second."""
+def _chances(row: dict, order: int, tokens: int, factors: list[np.ndarray], unseen: float) -> Generator[Question, np.ndarray, tuple]:
+    """The probability of each token of a block, and the training count of its word. Yields
+    questions (keys, values, counts that need no question) and is sent their answers."""
     codes, lengths = unpacked(row["codes"], np.int32).astype(np.int64), unpacked(row["lengths"], np.int64)
-    first = np.zeros(len(codes), bool)
-    first[np.cumsum(lengths) - lengths] = True
-    width = len(unpacked(row["words"], np.uint64))
-    later = np.flatnonzero(~first)
-    pairs, place = np.unique(codes[later - 1] * width + codes[later], return_inverse=True)
-    return codes, first, pairs, place
-
-
-def _pair_totals(blocks: DataFrame, words: DataFrame, parts: int, factors: np.ndarray, tokens: int) -> DataFrame:
-    """For each block and partition, the training counts of its pairs, and for each first
-    word how many successors have each count up to CUTOFF and what all of them have as words."""
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                hashes, known = unpacked(row["words"], np.uint64), _joined(row["answers"], "totals", np.int64)
-                _, first, pairs, place = _pairs(row)
-                learned = ~np.repeat(unpacked(row["out"], bool), unpacked(row["lengths"], np.int64))[~first]
-                seen = np.bincount(place[learned], minlength=len(pairs)).astype(np.int32)
-                left, right = np.divmod(pairs, len(hashes))
-                for p, a, b in _cuts(_owners(hashes[left], parts), parts):
-                    start, runs = np.unique(left[a:b], return_counts=True)
-                    # Five bytes of the second word's hash tell a context's successors apart.
-                    after = hashes[right[a:b]].view(np.uint8).reshape(-1, 8)[:, :5]
-                    yield _rows({"part": [p], "block": [row["block"]], "keys": [packed(hashes[start])], "runs": [packed(runs.astype(np.int32))],
-                                 "next": [packed(after)], "known": [packed(known[right[a:b]])], "seen": [packed(seen[a:b])]}, ASKED)
-
-    def answer(table: pa.Table) -> pa.Table:
-        get = lambda name, kind: [unpacked(x.as_py(), kind) for x in table[name]]
-        keys, runs, seen, known = get("keys", np.uint64), get("runs", np.int32), get("seen", np.int32), get("known", np.int64)
-        after = np.zeros((sum(map(len, seen)), 8), np.uint8)
-        after[:, :5] = np.concatenate([unpacked(x.as_py(), np.dtype("V5")).view(np.uint8).reshape(-1, 5) for x in table["next"]])
-        contexts, context = np.unique(np.concatenate(keys), return_inverse=True)
-        per_pair = np.repeat(context, np.concatenate(runs))
-        _, one, place = np.unique(mixed(contexts[per_pair] ^ mixed(after.view(np.uint64).ravel())), return_index=True, return_inverse=True)
-        totals = np.bincount(place, np.concatenate(seen)).astype(np.int64)
-        owner, words = per_pair[one], np.concatenate(known)[one]
-        rare = np.stack([np.bincount(owner[totals == r], minlength=len(contexts)) for r in range(1, CUTOFF + 1)], 1).astype(np.int32)
-        lower = np.bincount(owner, (totals > 0) * _discounted(words, factors) / max(tokens, 1), minlength=len(contexts))
-        edges = np.cumsum([len(k) for k in keys])[:-1]
-        return _answers(table, np.cumsum([len(s) for s in seen])[:-1], totals[place], totals,
-                        [packed(x.ravel()) if len(x) else b"" for x in np.split(rare[context], edges)],
-                        [packed(x) for x in np.split(lower[context], edges)])
-
-    schema = "part bigint, block bigint, keys binary, runs binary, next binary, known binary, seen binary"
-    asked = (blocks.drop("ids", "seen").join(_gathered(words, "answers"), "block").mapInArrow(ask, schema))
-    return stored(asked.groupBy("part").applyInArrow(answer, ANSWER_SCHEMA), "pair-totals")
-
-
-def _statistics(answers: DataFrame) -> tuple[np.ndarray, int]:
-    """How many n-grams were seen 0, 1, ... CUTOFF + 1 times, and how many at all."""
-    row = answers.agg(*(F.sum(F.col("types")[r]) for r in range(CUTOFF + 2)), F.sum("distinct")).first()
-    return np.array([x or 0 for x in row[:-1]]), row[-1] or 0
-
-
-def pair_probabilities(total: np.ndarray, count: np.ndarray, rare: np.ndarray, lower: np.ndarray,
-                       word: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """Probability of a word after another: ``total`` and ``count`` are the pair's and the
-    context's counts, ``rare`` the context's numbers of rare successors, ``lower`` what its
-    successors have as words, ``word`` what the word itself has."""
-    count, spared = np.maximum(count, 1), rare @ ((1 - factors[1:]) * np.arange(1, CUTOFF + 1))
+    learned = ~np.repeat(unpacked(row["out"], bool), lengths)
+    depth = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    words, none = unpacked(row["words"], np.uint64), np.empty(0, np.int64)
+    # Of each distinct run: hash, training count, whether only this block has it, probability.
+    hashes, place = words, codes
+    total, _, alone = yield from _ask(words, [unpacked(row["seen"], np.int32)], none)
+    known, alone = total, alone > 0
+    chance = np.where(total > 0, _discounted(total, factors[0]) / max(tokens, 1), unseen) if factors else total
+    result = chance[codes]
+    for level in range(1, order):
+        at = np.flatnonzero(depth >= level)
+        _, one, runs = np.unique(place[at - 1] * len(words) + codes[at], return_index=True, return_inverse=True)
+        context, shorter = place[at - 1][one], place[at][one]
+        longer = mixed(mixed(hashes[context]) ^ words[codes[at][one]])
+        count = np.bincount(runs[learned[at]], minlength=len(one)).astype(float)
+        # Where a part of the run is in no other block, neither is the run.
+        asked = ~(alone[context] | alone[shorter])
+        first, single = count > 0, ~asked
+        answer = yield from _ask(longer[asked], [count[asked]], count[~asked])
+        count[asked], first[asked], single[asked] = answer
+        if len(factors) <= level:
+            factors = [*factors, np.ones(CUTOFF + 1)]
+        kept = _discounted(count, factors[level])
+        spared = np.bincount(context, first * (count - kept), len(hashes))
+        lower = np.bincount(context, first * chance[shorter], len(hashes))
+        wide = np.flatnonzero(~alone & (np.bincount(context, minlength=len(hashes)) > 0))
+        spared[wide], lower[wide] = yield from _ask(hashes[wide], [spared[wide], lower[wide]], none)
+        after = run_probabilities(count, kept, total[context], spared[context], lower[context], chance[shorter])
+        chance = np.where(total[context] > 0, after, chance[shorter])
+        result[at] = chance[runs]
+        hashes, total, alone, place = longer, count, single, np.zeros(len(codes), np.int64)
+        place[at] = runs
+    return result, known[codes]
+
+
+def _replayed(talk: Generator, answers: list[dict], step: int) -> Question | tuple:
+    """The question of ``step``, or the result after the last one, given all earlier answers."""
+    try:
+        said = next(talk)
+        for k in range(step):
+            parts = [unpacked(a["sums"], np.float64).reshape(3 if _counts(k) else 2, -1) for a in answers if a["step"] == k]
+            said = talk.send(np.concatenate(parts, axis=1))
+    except StopIteration as end:
+        return end.value
+    return said
+
+
+def _counts(step: int) -> bool:
+    """Whether a step asks for counts: those of words, of pairs, (leftovers), of triples, (leftovers), ..."""
+    return step == 0 or step % 2 == 1
+
+
+def run_probabilities(count: np.ndarray, kept: np.ndarray, context: np.ndarray, spared: np.ndarray,
+                      lower: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Probability of a word after a context: ``count`` and ``kept`` are the run's count before
+    and after discounting, ``context`` the context's count, ``spared`` what discounting took from
+    its successors, ``lower`` what these have after the shorter context, ``shorter`` what the word has there."""
     # A context without rare successors counts one visit more, which is left for others.
     full = spared <= 0
-    left = np.where(full, 1, spared) / (count + full)
-    backed_off = left / np.maximum(1 - lower, 1e-12) * word
-    return np.where(total > 0, _discounted(total, factors) / (count + full), backed_off)
+    visits = np.maximum(context, 1) + full
+    left = np.where(full, 1, spared) / visits
+    return np.where(count > 0, kept / visits, left / np.maximum(1 - lower, 1e-12) * shorter)
 
 
-def scores(docs: DataFrame, held_out: Column) -> DataFrame:
+def scores(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` of every document.
 
     Tokens are the lowered words and one end per text; the model learns from documents for
-    which ``held_out`` is false. ``score`` is the model's log10 probability of the text,
-    ``base_score`` that of single words with 0.1 added to each count. Null and empty texts
-    have only their end. Repeated rows are counted and scored as often as they come, other
-    columns are left out, an empty table gives an empty result.
+    which ``held_out`` is false, runs of up to ``order`` tokens. ``score`` is the model's log10
+    probability of the text, ``base_score`` that of single words with 0.1 added to each count.
+    Null and empty texts have only their end. Repeated rows are counted and scored as often as
+    they come, other columns are left out, an empty table gives an empty result.
     """
+    if order < 1:
+        raise ValueError("the model needs an order of at least 1")
     blocks = _blocks(docs, held_out)
     size = docs.sparkSession.conf.get("spark.sql.shuffle.partitions")
 
@@ -255,41 +221,87 @@ def scores(docs: DataFrame, held_out: Column) -> DataFrame:
 
     every, tokens = blocks.select("codes", "seen").mapInArrow(measure, "every bigint, learned bigint").agg(F.sum("every"), F.sum("learned")).first()
     parts, tokens = max(int(size), math.ceil((every or 0) / PART_TOKENS)), tokens or 0
-    words = _word_totals(blocks, parts)
-    types, distinct = _statistics(words)
-    word_factors = discounts(types)
-    unseen = float((1 - word_factors[1:]) @ (np.arange(1, CUTOFF + 1) * types[1:CUTOFF + 1])) / max(tokens, 1) or 1 / (tokens + 1)
-    pairs = _pair_totals(blocks, words, parts, word_factors, tokens)
-    pair_factors = discounts(_statistics(pairs)[0])
+    factors, unseen, distinct, answers = [], 0.0, 0, None
+    for step in range(2 * order - 1):
+        told = _answered(_with_answers(blocks.drop("ids"), answers), step, parts, (order, tokens, factors, unseen))
+        answers = told if answers is None else answers.unionByName(told)
+        if _counts(step):
+            types, n = _statistics(told)
+            factors = [*factors, discounts(types)]
+            if step == 0:
+                distinct = n
+                unseen = float((1 - factors[0][1:]) @ (np.arange(1, CUTOFF + 1) * types[1:CUTOFF + 1])) / max(tokens, 1) or 1 / (tokens + 1)
 
     def evaluate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                ids = batch.column(0)[i].values
+                ids = batch.column("ids")[i].values
                 row = batch.slice(i, 1).drop_columns(["ids"]).to_pylist()[0]
-                known = _joined(row["words_known"], "totals", np.int64)
-                codes, first, asked, place = _pairs(row)
+                chance, known = _replayed(_chances(row, order, tokens, factors, unseen), row["answers"], 2 * order - 1)
                 lengths = unpacked(row["lengths"], np.int64)
-                word = np.where(known > 0, _discounted(known, word_factors) / max(tokens, 1), unseen)
-                chance = word[codes]
-                if len(asked):
-                    left, right = np.divmod(asked, len(known))
-                    contexts, context = np.unique(left, return_inverse=True)
-                    rare = _joined([a for a in row["pairs_known"] if a["rare"]], "rare", np.int32).reshape(-1, CUTOFF)
-                    after = pair_probabilities(_joined(row["pairs_known"], "totals", np.int64), known[left], rare[context],
-                                               _joined(row["pairs_known"], "lower", np.float64)[context], word[right], pair_factors)
-                    chance[~first] = np.where(known[left] > 0, after, word[right])[place]
                 starts = np.cumsum(lengths) - lengths
-                base = np.log10((known + 0.1) / (tokens + 0.1 * (distinct + 1)))[codes]
+                base = np.log10((known + 0.1) / (tokens + 0.1 * (distinct + 1)))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(unpacked(row["out"], bool)), pa.array(lengths), pa.array(np.add.reduceat((known > 0)[codes].astype(np.int64), starts)),
+                    [ids, pa.array(unpacked(row["out"], bool)), pa.array(lengths), pa.array(np.add.reduceat((known > 0).astype(np.int64), starts)),
                      pa.array(np.full(len(ids), tokens, np.int64)), pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(np.log10(chance), starts))],
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    asked = (blocks.select("block", "ids", "out", "lengths", "codes", "words").join(_gathered(words, "words_known"), "block")
-             .join(_gathered(pairs, "pairs_known"), "block", "left").drop("block"))
-    return asked.mapInArrow(evaluate, f"doc_id {docs.select('doc_id').dtypes[0][1]}, held_out boolean, n_tokens bigint, n_known bigint, "
-                                      "train_tokens bigint, base_score double, score double")
+    return _with_answers(blocks, answers).mapInArrow(
+        evaluate, f"doc_id {docs.select('doc_id').dtypes[0][1]}, held_out boolean, n_tokens bigint, n_known bigint, "
+                  "train_tokens bigint, base_score double, score double")
+
+
+def _with_answers(blocks: DataFrame, answers: DataFrame | None) -> DataFrame:
+    """Each block with all answers to it, by step and partition."""
+    if answers is None:
+        return blocks.withColumn("answers", F.array())
+    every = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("step", "part", "sums"))).alias("answers"))
+    return blocks.join(every, "block")
+
+
+def _answered(blocks: DataFrame, step: int, parts: int, model: tuple) -> DataFrame:
+    """``block, step, part, sums, types, distinct``: the answers to all blocks' questions of a step.
+    ``types`` and ``distinct`` tell how many runs have each count, and how many any."""
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                keys, values, settled = _replayed(_chances(row, *model), row["answers"], step)
+                owners = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                bounds = np.searchsorted(owners, np.arange(parts + 1)).tolist()
+                # Six bytes tell the runs apart; sorted, their first ones take little room.
+                short = keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+                for p, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+                    counted = settled if p == 0 else settled[:0]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([p]), pa.array([row["block"]]), pa.array([packed(short[a:b].copy().view(f"V{KEY_BYTES}").ravel())], pa.binary()),
+                         pa.array([packed(values[:, a:b].ravel())], pa.binary()), pa.array([_types(counted)], pa.list_(pa.int64())),
+                         pa.array([int((counted > 0).sum())])], ["part", "block", "keys", "amounts", "types", "distinct"])
+
+    def answer(table: pa.Table) -> pa.Table:
+        keys = [unpacked(k.as_py(), f"V{KEY_BYTES}").view(np.uint8).reshape(-1, KEY_BYTES) for k in table["keys"]]
+        whole = np.zeros((sum(map(len, keys)), 8), np.uint8)
+        whole[:, :KEY_BYTES] = np.concatenate(keys)
+        amounts = np.concatenate([unpacked(v.as_py(), np.float64).reshape(1 if _counts(step) else 2, -1) for v in table["amounts"]], axis=1)
+        sums, totals = _sums(whole.view(">u8").ravel().astype(np.uint64), amounts, _counts(step))
+        types = np.array(table["types"].to_pylist())
+        types[0] += _types(totals[0])
+        n = table["distinct"].to_numpy().copy()
+        n[0] += int((totals[0] > 0).sum())
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        return pa.table({"block": table["block"], "step": pa.array([step] * len(keys), pa.int32()), "part": table["part"],
+                         "sums": pa.array([packed(x.ravel()) for x in np.split(sums, cuts, axis=1)], pa.binary()),
+                         "types": pa.array(types.tolist(), pa.list_(pa.int64())), "distinct": n})
+
+    asked = blocks.mapInArrow(ask, "part bigint, block bigint, keys binary, amounts binary, types array<bigint>, distinct bigint")
+    return stored(asked.groupBy("part").applyInArrow(
+        answer, "block bigint, step int, part bigint, sums binary, types array<bigint>, distinct bigint"), "run-totals")
+
+
+def _statistics(answers: DataFrame) -> tuple[np.ndarray, int]:
+    """How many runs were seen 0, 1, ... CUTOFF + 1 times, and how many at all."""
+    row = answers.agg(*(F.sum(F.col("types")[r]) for r in range(CUTOFF + 2)), F.sum("distinct")).first()
+    return np.array([x or 0 for x in row[:-1]]), row[-1] or 0
 
 
 def scores_report(spark: SparkSession, root: str) -> DataFrame:
