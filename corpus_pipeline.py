@@ -18,11 +18,12 @@ def _text_key() -> Column:
     return F.xxhash64(whole_text())
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Rows of ``docs`` that ``dropped`` (doc_id, text_key) doesn't name; the key tells
-    apart documents that share an id."""
-    gone = dropped.select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")).distinct()
-    return docs.join(gone, docs.doc_id.eqNullSafe(F.col("gone_id")) & (_text_key() == F.col("gone_key")), "left_anti")
+def _named(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of ``rows`` to ``others`` (doc_id, text_key); the key tells apart
+    documents that share an id."""
+    others = others.select(F.col("doc_id").alias("other_id"), F.col("text_key").alias("other_key")).distinct()
+    key = rows.text_key if "text_key" in rows.columns else _text_key()
+    return rows.join(others, rows.doc_id.eqNullSafe(F.col("other_id")) & (key == F.col("other_key")), how)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,15 +34,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of equal texts, the document with the largest id."""
+    """Of equal texts, the document with the largest id, once."""
     found = exact_copies.exact_copies(docs.withColumn("text_key", _text_key()), carry=("text_key",))
-    return _without(docs, found.filter(~F.col("kept")))
+    rows = found.groupBy("doc_id", "text_key").agg(F.first("kept").alias("kept"), F.count("*").alias("times"))
+    # Few rows repeat both id and text: only their texts are moved to find one of each.
+    repeated = stored(rows.filter("kept and times > 1").select("doc_id", "text_key"), "repeated-rows")
+    others = _named(docs, rows.filter("not kept or times > 1"), "left_anti")
+    once = _named(docs, repeated, "left_semi").withColumn("text_key", _text_key()).dropDuplicates(["doc_id", "text_key"])
+    return others.unionByName(once.drop("text_key"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of linked fingerprints, the document with the smallest id."""
+    """Of each group of linked fingerprints, the document with the smallest id; of several
+    texts with that id, one. Expects that no row repeats both id and text."""
     found = near_copies.near_copies(docs.withColumn("text_key", _text_key()), carry=("text_key",))
-    return _without(docs, found.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
+    kept = found.groupBy("root").agg(least.alias("least")).select("least.doc_id", "least.text_key")
+    return _named(docs, _named(found.select("doc_id", "text_key"), kept, "left_anti"), "left_anti")
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

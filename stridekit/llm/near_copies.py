@@ -184,8 +184,9 @@ def components(links: DataFrame) -> DataFrame:
 
 def near_copies(docs: DataFrame, carry: tuple[str, ...] = (), shingle_words: int = SHINGLE_WORDS,
                 most_bits: int = MOST_BITS) -> DataFrame:
-    """``doc_id, *carry, print, component_id``: each text's fingerprint and the smallest id that it
-    reaches over links of at most ``most_bits`` (up to 4) differing bits.
+    """``doc_id, *carry, print, root, component_id``: each text's fingerprint, and the smallest
+    fingerprint and id that it reaches over links of at most ``most_bits`` (up to 4) differing bits.
+    Where ids repeat, only ``root`` tells components apart.
 
     Null and blank texts have fingerprint 0, which links like any other. Equal
     fingerprints are linked first, so large groups of copies are compared once.
@@ -210,7 +211,8 @@ def near_copies(docs: DataFrame, carry: tuple[str, ...] = (), shingle_words: int
     placed = first.join(roots, first.print == roots.node, "left").select(
         "print", "first_id", F.coalesce("root", "print").alias("root"))
     named = placed.join(placed.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
-    return prints.join(named.select("print", "component_id"), "print").select("doc_id", *carry, "print", "component_id")
+    return (prints.join(named.select("print", "root", "component_id"), "print")
+            .select("doc_id", *carry, "print", "root", "component_id"))
 
 
 def near_copies_report(spark: SparkSession, root: str) -> DataFrame:
