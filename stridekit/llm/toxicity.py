@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.llm.tables import documents, id_remainder, in_batches, whole_text
+from stridekit.llm.tables import documents, id_remainder, in_batches, stored, whole_text
 
 # Cyrillic and Greek letters that look like Latin ones.
 LOOK_ALIKES = dict(zip("авеіјкмнорсѕтухԁαεικνορτυχ", "abeijkmhopcstyxdaeiknoptyx", strict=True))
@@ -36,6 +36,7 @@ EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "pond scum",
 TERM_CHARS = (4, 12)
 SAMPLE_ROWS = 20_000
 LEXICON_TERMS = 2_000
+LEAST_ODDS = 2.5  # logarithm
 THRESHOLD = 0.3
 
 
@@ -111,7 +112,7 @@ def _choose(counts: Iterable[tuple[str, int, int]], toxic: int, clean: int) -> d
     within: set[str] = set()
     for weight, t, term in sorted(odds, key=lambda o: (-o[0] * o[1], len(o[2]), o[2])):
         beginnings = {term[:n] for n in range(1, len(term) + 1)}
-        if weight > 2.5 and term not in within and not beginnings & chosen.keys():
+        if weight > LEAST_ODDS and term not in within and not beginnings & chosen.keys():
             chosen[term] = weight
             within |= beginnings
     return chosen
@@ -139,13 +140,15 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
             yield pa.RecordBatch.from_arrays([pa.array(part), *(pa.array([seen[k][t] for t in part], pa.int64())
                                                                for k in (1, 0))], ["term", "toxic", "clean"])
 
-    counted = (in_batches(rows.filter("names")).mapInArrow(count, "term string, toxic bigint, clean bigint")
-               .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    told = (counted.filter("term = '' or toxic >= 4 and toxic > clean").orderBy(F.col("term") != "", F.desc("toxic"), "term")
-            .limit(20 * LEXICON_TERMS).collect())
-    if not told or told[0][0] or not told[0][1] or not told[0][2]:
+    counted = stored(in_batches(rows.filter("names")).mapInArrow(count, "term string, toxic bigint, clean bigint")
+                     .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "term-counts")
+    every = counted.filter("term = ''").first()
+    if not every or not every.toxic or not every.clean:
         return Lexicon({}, exceptions)
-    chosen = _choose([tuple(r) for r in told[1:]], told[0][1], told[0][2])
+    odds = F.log((F.col("toxic") + 0.5) / (every.toxic + 1)) - F.log((F.col("clean") + 0.5) / (every.clean + 1))
+    told = (counted.filter((F.col("term") != "") & (F.col("toxic") >= 4) & (odds > LEAST_ODDS))
+            .orderBy(F.desc("toxic"), "term").limit(20 * LEXICON_TERMS).collect())
+    chosen = _choose([tuple(r) for r in told], every.toxic, every.clean)
     lexicon = Lexicon(dict(list(chosen.items())[:LEXICON_TERMS]), exceptions)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
