@@ -9,6 +9,7 @@ the steps so far for every document and sums what the domains would get.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -23,8 +24,10 @@ BUCKETS = 1 << 15
 SAMPLE_ROWS = 4_000
 # Wanted share of the tokens by domain: here the language a text is written in.
 TARGETS = {"en": 0.4, "fr": 0.2, "de": 0.2, "es": 0.2}
-PASSES = 25
-TOLERANCE = 0.01
+TOLERANCE = 0.001
+STILL = 1e-6  # a pass that moves every domain by less has nothing left to gain
+
+log = logging.getLogger(__name__)
 
 
 def learn_domains(labelled: DataFrame, domains: Sequence[str], sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
@@ -108,13 +111,13 @@ def _totals(members: DataFrame, steps: Sequence[np.ndarray], least: float, size:
     return np.array([x or 0.0 for x in summed.agg(*map(F.sum, names)).first()])
 
 
-def fitted_rate(members: DataFrame, shares: Sequence[float], least: float = 0.0, budget: float | None = None,
-                passes: int = PASSES) -> Column:
+def fitted_rate(members: DataFrame, shares: Sequence[float], least: float = 0.0, budget: float | None = None) -> Column:
     """The rate (times a document should be seen) as an expression over ``members``.
 
     Minimises the squared distance of the expected domain tokens to ``shares`` of the
     budget, each relative to the tokens the domain has, over rates of at least ``least``.
-    Stops when every domain is within TOLERANCE of its own tokens, or after ``passes``.
+    Stops when every domain is within TOLERANCE of its own tokens, or when passes no longer
+    change what the domains get; the shares reached are logged.
     ``budget``: tokens in all; by default as few as let every domain reach its share when
     each keeps what it has at rate ``least`` or, where that is 0, as many as there are.
     A domain without tokens can't be raised and is left out of the budget.
@@ -126,17 +129,24 @@ def fitted_rate(members: DataFrame, shares: Sequence[float], least: float = 0.0,
         wanted = np.where(have > 0, wanted, 0)
         if budget is None:
             budget = least * max(h / w for h, w in zip(have, wanted, strict=True) if w) if least else have.sum()
-        while len(steps) < passes:
+        while True:
             step = np.divide(wanted * budget - reached, have, out=np.zeros(size), where=have > 0)
             if np.abs(step).max() < TOLERANCE:
                 break
             steps.append(step)
-            reached = _totals(members, steps, least, size)
-    rate = F.lit(1.0)
-    for step in steps:
-        moved = sum((F.col("membership")[k] * float(step[k]) for k in range(size)), rate)
-        rate = F.greatest(F.lit(float(least)), moved)
-    return rate
+            before, reached = reached, _totals(members, steps, least, size)
+            if (np.abs(reached - before) <= STILL * have).all():
+                log.warning("the target shares can't be reached with these rates")
+                break
+        log.info("shares reached after %d passes: %s, wanted: %s", len(steps),
+                 (reached / reached.sum()).round(4).tolist(), (wanted / wanted.sum()).round(4).tolist())
+    if not steps:
+        return F.lit(1.0)
+
+    def moved(rate: Column, step: Column) -> Column:
+        return F.greatest(F.lit(float(least)), sum((F.col("membership")[k] * step[k] for k in range(size)), rate))
+
+    return F.aggregate(F.array(*(F.array(*map(F.lit, step.tolist())) for step in steps)), F.lit(1.0), moved)
 
 
 def _rounded(rate: Column) -> Column:
