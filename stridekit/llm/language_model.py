@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from stridekit.llm.tables import documents, id_remainder, in_batches, slices, stored, whole_text
 from stridekit.llm.words import as_bytes, mixed, word_hashes
 
-ORDER = 2  # tokens of the longest runs
+ORDER = 3  # tokens of the longest runs
 CUTOFF = 5
 BLOCK_BYTES = 12 << 20
 PART_TOKENS = 4 << 20
