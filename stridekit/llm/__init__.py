@@ -13,6 +13,7 @@ Each module holds one operator on DataFrames and, beside it, the job of
 * ``toxicity``      -- weighted lexicon matched in folded text.
 * ``language_model``-- Katz backoff model, counted and evaluated in tables.
 * ``mixing``        -- document rates that bring domains to target weights.
+* ``repeated_passages`` -- byte strings found earlier, by refining buckets of strings.
 
 Nothing outside this package imports it.
 """
