@@ -14,6 +14,7 @@ Each module holds one operator on DataFrames and, beside it, the job of
 * ``language_model``-- Katz backoff model, counted and evaluated in tables.
 * ``mixing``        -- document rates that bring domains to target weights.
 * ``repeated_passages`` -- byte strings found earlier, by refining buckets of strings.
+* ``collocations``  -- phrases that stand together, counted in quotient filters.
 * ``token_alignment`` -- which tokens of two vocabularies cover the same bytes.
 
 Nothing outside this package imports it.
