@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -29,6 +30,7 @@ from stridekit.llm.tables import documents, in_batches, slices, stored, whole_te
 
 BLOCK_BYTES = 8 << 20
 MEMO_WINDOWS = 1 << 18
+BETWEEN = (1 << 32) - 1  # no token's id
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -43,57 +45,75 @@ class Aligner:
         self.bytes_b = [bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode()
                         for i, name in enumerate(names)]
         self.length_a, self.length_b = (np.array(list(map(len, t)), np.int64) for t in (bytes_a, self.bytes_b))
+        self.sizes = self.length_a.tolist(), self.length_b.tolist()
         self.space_a, self.space_b = (np.array([t[:1] == b" " for t in tokens]) for tokens in (bytes_a, self.bytes_b))
-        self.memo: dict[tuple[bytes, bytes], int] = {}
+        self.memo: dict[bytes, int] = {}
         self.forget()
 
     def forget(self) -> None:
-        """Start a new list of windows: their groups as text, number of groups, and links."""
+        """Start a new list of windows: their groups as text, and their links."""
         self.memo.clear()
         self.texts: list[str] = []
-        self.groups: list[int] = []
-        self.links: list[list[int]] = []
-
-    def window(self, key: tuple[bytes, bytes]) -> int:
-        """Align the tokens of a new window, given as the bytes of both lists of ids."""
-        a, b = (np.frombuffer(ids, np.uint32).tolist() for ids in key)
-        ends_a, ends_b = np.cumsum(self.length_a[a]).tolist(), np.cumsum(self.length_b[b]).tolist()
-        i = j = first_a = first_b = 0
-        groups, links = [], []
-        while i < len(a):
+        self.links: list[bytes] = []  # A's id in the upper half, B's in the lower
+
+    def window(self, key: bytes) -> int:
+        """Number of a window, given as the bytes of its ids; a new one is aligned."""
+        if key in self.memo:
+            return self.memo[key]
+        ids = memoryview(key).cast("I").tolist()
+        middle = ids.index(BETWEEN)
+        a, b = ids[:middle], ids[middle + 1:]
+        sizes_a, sizes_b = self.sizes
+        i = j = 0
+        end_a, end_b = sizes_a[a[0]], sizes_b[b[0]]
+        left, right, groups, links = [], [], [], []
+        while True:
             links.append(a[i] << 32 | b[j])
-            end_a, end_b = ends_a[i], ends_b[j]
-            i, j = i + (end_a <= end_b), j + (end_b <= end_a)
+            if end_a <= end_b:
+                left.append(str(a[i]))
+            if end_b <= end_a:
+                right.append(str(b[j]))
             if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-                first_a, first_b = i, j
-        self.memo[key] = len(self.texts)
+                groups.append(f"{','.join(left)}|{','.join(right)}")
+                i, j, left, right = i + 1, j + 1, [], []
+                if i == len(a):
+                    break
+                end_a, end_b = end_a + sizes_a[a[i]], end_b + sizes_b[b[j]]
+            elif end_a < end_b:
+                i += 1
+                end_a += sizes_a[a[i]]
+            else:
+                j += 1
+                end_b += sizes_b[b[j]]
+        number = self.memo[key] = len(self.texts)
         self.texts.append(";".join(groups))
-        self.groups.append(len(groups))
-        self.links.append(links)
-        return self.memo[key]
+        self.links.append(array("q", links).tobytes())
+        return number
 
-    def windows(self, text: str, b: list[int]) -> tuple[int, list[int]]:
-        """Number of A's tokens and the windows of a text that B cut into ``b``; none where the
-        tokens don't spell the text."""
+    def windows(self, text: str, b: list[int]) -> tuple[int, int, list[int]]:
+        """Numbers of A's tokens and of groups, and the windows of a text that B cut into ``b``;
+        none where the tokens don't spell the text."""
         data = f" {text}".encode()
         if not text or b"".join(map(self.bytes_b.__getitem__, b)) != data:
-            return 0, []
+            return 0, 0, []
         a, b = byte_pairs.encode_text(self.a, f" {text}"), np.array(b, np.uint32)
         ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
         is_end = np.zeros((2, len(data) + 1), bool)
         is_end[0, ends_a] = is_end[1, ends_b] = True
         next_a, next_b = np.flatnonzero(is_end[1, ends_a]) + 1, np.flatnonzero(is_end[0, ends_b]) + 1
         marked = np.append(self.space_a[a[next_a[:-1]]] & self.space_b[b[next_b[:-1]]], True)
-        cuts_a, cuts_b = (next_a[marked] * 4).tolist(), (next_b[marked] * 4).tolist()
-        ids_a, ids_b, memo = a.tobytes(), b.tobytes(), self.memo
-        found, from_a, from_b = [], 0, 0
-        for to_a, to_b in zip(cuts_a, cuts_b, strict=True):
-            key = ids_a[from_a:to_a], ids_b[from_b:to_b]
-            number = memo.get(key)
-            found.append(self.window(key) if number is None else number)
-            from_a, from_b = to_a, to_b
-        return len(a), found
+        to_a, to_b = next_a[marked], next_b[marked]
+        # Lay the windows out one after another: A's ids, BETWEEN, B's ids.
+        order = np.arange(len(to_a))
+        laid = np.full(len(a) + len(b) + len(order), BETWEEN, np.uint32)
+        laid[np.arange(len(a)) + np.repeat(np.concatenate([[0], to_b[:-1]]) + order, np.diff(to_a, prepend=0))] = a
+        laid[np.arange(len(b)) + np.repeat(to_a + order + 1, np.diff(to_b, prepend=0))] = b
+        ids, ends = laid.tobytes(), ((to_a + to_b + order + 1) * 4).tolist()
+        keys = [ids[i:j] for i, j in zip([0, *ends[:-1]], ends, strict=True)]
+        found = list(map(self.memo.get, keys))
+        if None in found:
+            found = [self.window(key) if number is None else number for key, number in zip(keys, found, strict=True)]
+        return len(a), len(next_a), found
 
 
 @lru_cache(maxsize=1)
@@ -102,21 +122,26 @@ def aligner(ranks: bytes, pieces: bytes) -> Aligner:
     return Aligner(ranks, pieces)
 
 
-def _linked(tool: Aligner, windows: list[list[int]]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+def _linked(tool: Aligner, windows: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
     """The distinct linked pairs of some documents, and for each document which of them it
     has (by number) and how often."""
-    used, place = np.unique(np.concatenate([np.array(w, np.int64) for w in windows]), return_inverse=True)
-    sizes = np.array([len(tool.links[w]) for w in used], np.int64)
-    codes = np.fromiter((code for w in used for code in tool.links[w]), np.int64, int(sizes.sum()))
-    pairs, codes = np.unique(codes, return_inverse=True)
+    every = np.concatenate(windows)
+    used = np.flatnonzero(np.bincount(every, minlength=len(tool.texts)))
+    links = [tool.links[w] for w in used.tolist()]
+    sizes = np.zeros(len(tool.texts), np.int64)
+    sizes[used] = [len(x) // 8 for x in links]
+    pairs, codes = np.unique(np.frombuffer(b"".join(links), np.int64), return_inverse=True)
     # All links of all documents: those of each window in turn.
-    many = sizes[place]
-    doc = np.repeat(np.repeat(np.arange(len(windows)), [len(w) for w in windows]), many)
-    within = np.arange(len(doc)) - np.repeat(np.cumsum(many) - many, many)
-    links = codes[np.repeat((np.cumsum(sizes) - sizes)[place], many) + within]
-    held, times = np.unique(doc << 32 | links, return_counts=True)
+    many, starts = sizes[every], np.cumsum(sizes) - sizes
+    places = np.arange(int(many.sum())) + np.repeat(starts[every] - (np.cumsum(many) - many), many)
+    ends = np.cumsum([0, *map(len, windows)])
+    per_doc = np.diff(np.concatenate([[0], np.cumsum(many)])[ends])
+    held = np.sort(np.repeat(np.arange(len(windows)) << 32, per_doc) | codes[places])
+    first = np.flatnonzero(np.diff(held, prepend=-1))
+    times = np.diff(first, append=len(held)).astype(np.int32)
+    held = held[first]
     cuts = np.searchsorted(held >> 32, np.arange(1, len(windows)))
-    return pairs, np.split((held & (1 << 32) - 1).astype(np.int32), cuts), np.split(times.astype(np.int32), cuts)
+    return pairs, np.split((held & (1 << 32) - 1).astype(np.int32), cuts), np.split(times, cuts)
 
 
 def _blocks(docs: DataFrame, ranks: bytes, pieces: bytes, digest: bool) -> DataFrame:
@@ -145,13 +170,14 @@ def _blocks(docs: DataFrame, ranks: bytes, pieces: bytes, digest: bool) -> DataF
             for part in slices(batch):
                 ids, texts = part.column(0), part.column(1).to_pylist()
                 for doc, text, b in zip(ids.to_pylist(), texts, tool.b.encode(texts, num_threads=1), strict=True):
-                    n_a, windows = tool.windows(text, b)
+                    n_a, n_groups, windows = tool.windows(text, b)
+                    n_b = len(b) if windows else 0
                     groups = ";".join([tool.texts[w] for w in windows])
                     if digest and groups:
                         groups = hashlib.sha256(groups.encode()).hexdigest()
-                    held.append({"doc_id": doc, "n_a": n_a, "n_b": len(b) if windows else 0, "groups": groups,
-                                 "n_groups": sum([tool.groups[w] for w in windows]),
-                                 "n_links": sum([len(tool.links[w]) for w in windows]), "windows": np.array(windows, np.int32)})
+                    # Each byte where a token ends, of A or B or both, ends one link.
+                    held.append({"doc_id": doc, "n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_a + n_b - n_groups,
+                                 "groups": groups, "windows": np.array(windows, np.int32)})
                 size += part.nbytes
                 if size >= BLOCK_BYTES or len(tool.memo) > MEMO_WINDOWS:
                     yield block()
