@@ -126,7 +126,7 @@ def log_response(campaigns: DataFrame) -> DataFrame:
         .withColumn("marginal_at_mean", F.col("coef_a") / (F.col("mean_spend") + 1)))
 
 
-def _journeys(touches: DataFrame, lookback: int) -> DataFrame:
+def conversion_journeys(touches: DataFrame, lookback: int) -> DataFrame:
     """(conversion, touch) pairs within the lookback window.
 
     A conversion is a distinct (user, platform, conversion day); its journey
@@ -157,7 +157,7 @@ def _credit_table(per_channel: DataFrame) -> DataFrame:
 
 def last_click_attribution(touches: DataFrame, lookback: int = 30) -> DataFrame:
     """Full credit to the latest touch (ties: greatest id) of each conversion."""
-    pairs = _journeys(touches, lookback)
+    pairs = conversion_journeys(touches, lookback)
     last = pairs.groupBy("user_id", "conversion_time", "mult").agg(
         F.max_by("channel", F.struct("event_time", "id")).alias("channel"))
     per = last.groupBy("channel").agg(F.sum("mult").cast("double").alias("credit"))
@@ -167,7 +167,7 @@ def last_click_attribution(touches: DataFrame, lookback: int = 30) -> DataFrame:
 def time_decay_attribution(touches: DataFrame, half_life: float = 7,
                            lookback: int = 30) -> DataFrame:
     """Credit by weight 0.5^(days before / half_life), normalised per conversion."""
-    pairs = _journeys(touches, lookback).withColumn(
+    pairs = conversion_journeys(touches, lookback).withColumn(
         "w", F.pow(F.lit(0.5), F.col("days_before") / F.lit(float(half_life))))
     conv = ["user_id", "conversion_time", "mult"]
     # Per conversion and channel first: the window below sees at most one row
@@ -220,6 +220,37 @@ def reallocate_budget(metrics: DataFrame, marginal: DataFrame,
                     budget.cast("decimal(22,2)").alias("budget"))
 
 
+def optimal_ad_budget(campaigns: DataFrame, total_budget: float | None = None) -> DataFrame:
+    """The split of a budget after which no shift between platforms raises forecast revenue.
+
+    A platform that spends b on n campaigns is forecast to earn n A ln(b / n + 1), with A of
+    its logarithmic response. At the optimum all platforms with a budget have one marginal
+    return m, and b = n (A / m - 1). Taking in platforms from the highest A down, the m that
+    uses up the budget rises as long as a platform's own A is above it, so the greatest is the
+    answer. ``total_budget`` is by default what was spent.
+    """
+    spent = campaigns.groupBy(clean_text("platform").alias("platform")).agg(
+        F.count(F.lit(1)).alias("campaigns"), F.sum("spend").alias("current_spend"))
+    base = spent.join(log_response(campaigns).select("platform", F.col("coef_a").alias("a")), "platform", "left")
+    # One row per platform: every window below runs over a handful of rows.
+    everything, best_first = Window.partitionBy(), Window.orderBy(F.col("a").desc_nulls_last(), "platform")
+    total = F.lit(float(total_budget)) if total_budget is not None else F.sum("current_spend").over(everything).cast("double")
+    n, a = F.col("campaigns").cast("double"), F.col("a")
+    earns = a > 0
+    used_up = F.when(earns, F.sum(F.when(earns, n * a)).over(best_first)
+                     / (F.col("total") + F.sum(F.when(earns, n)).over(best_first)))
+    budget = F.when(F.col("m").isNotNull(), F.when(earns, F.greatest(n * (a / F.col("m") - 1), F.lit(0.0))).otherwise(0.0))
+
+    def forecast(spend: Column) -> Column:
+        return n * a * F.log1p(spend / n)
+
+    return (base.withColumn("total", total).withColumn("m", used_up).withColumn("m", F.max("m").over(everything))
+            .withColumn("budget", budget)
+            .select("platform", "campaigns", "current_spend", "budget",
+                    forecast(F.col("current_spend").cast("double")).alias("forecast_now"),
+                    forecast(F.col("budget")).alias("forecast_new"), (a / (F.col("budget") / n + 1)).alias("marginal_return")))
+
+
 def projected_roi_uplift(allocation: DataFrame, overall: DataFrame) -> DataFrame:
     """Overall return before and after reallocation, each platform keeping its ROI."""
     proj = allocation.agg(

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stridekit.operators import experiments, journeys
 from stridekit.operators import marketing as ops
 from stridekit.plans import conform
 from stridekit.sources.tables import Tables
@@ -128,3 +129,33 @@ def monthly_spend(spark: SparkSession, root: str) -> DataFrame:
     return conform(ops.monthly_spend(Tables(spark, root).ad_campaigns),
                    "platform string, month date, campaigns bigint, spend decimal(22,2), "
                    "revenue decimal(22,2), roi double, is_promo_month boolean")
+
+
+def optimal_ad_budget(spark: SparkSession, root: str, total_budget: float | None = None) -> DataFrame:
+    """The budget split with the greatest revenue forecast, given falling returns."""
+    return conform(ops.optimal_ad_budget(Tables(spark, root).ad_campaigns, total_budget),
+                   "platform string, campaigns bigint, current_spend decimal(22,2), budget double, "
+                   "forecast_now double, forecast_new double, marginal_return double")
+
+
+def removal_effect_attribution(spark: SparkSession, root: str, lookback: int = 30) -> DataFrame:
+    """Conversions credited by how many would be lost without each channel."""
+    steps = journeys.journey_steps(Tables(spark, root).attribution_data, lookback)
+    return conform(journeys.removal_effects(steps),
+                   "channel string, removal_effect double, credit double, credit_share double")
+
+
+def revenue_attribution(spark: SparkSession, root: str, lookback: int = 30, half_life: float = 7) -> DataFrame:
+    """Revenue of each channel under two attribution models, against its spend."""
+    t = Tables(spark, root)
+    return conform(journeys.revenue_attribution(t.ad_conversions, t.attribution_data, t.ad_campaigns, lookback, half_life),
+                   "channel string, last_click_revenue decimal(22,2), time_decay_revenue double, "
+                   "spend decimal(22,2), last_click_roi double, time_decay_roi double")
+
+
+def experiment_report(spark: SparkSession, root: str, days: int = 14) -> DataFrame:
+    """Whether each offer experiment raised paid orders over its control arm."""
+    t = Tables(spark, root)
+    return conform(experiments.experiment_report(t.experiment_users, t.shop_orders, days),
+                   "experiment_id int, arm string, users bigint, conversions bigint, rate double, uplift double, "
+                   "z double, p_value double, significant boolean, chi2 double, chi2_p_value double")

@@ -72,6 +72,10 @@ JOBS = {
     "cross_platform_paths": marketing.cross_platform_paths,
     "conversion_lag": marketing.conversion_lag,
     "monthly_spend": marketing.monthly_spend,
+    "optimal_ad_budget": marketing.optimal_ad_budget,
+    "removal_effect_attribution": marketing.removal_effect_attribution,
+    "revenue_attribution": marketing.revenue_attribution,
+    "experiment_report": marketing.experiment_report,
     "current_stock": products.current_stock,
     "safety_stock": products.safety_stock,
     "stock_value": products.stock_value,

@@ -1,4 +1,4 @@
-"""Fixed schemas of the store's ten feeds.
+"""Fixed schemas of the store's feeds.
 
 Money is DECIMAL(12,2) yuan, times are TIMESTAMP_NTZ read at UTC. Reading with
 these schemas (never inferring) keeps every job's types stable and lets the
@@ -67,6 +67,14 @@ SALES_DATA = _schema(
     ("id", LongType()), ("product_id", LongType()), ("platform", StringType()),
     ("sale_date", DateType()), ("sales_volume", LongType()), ("sales_amount", MONEY),
 )
+AD_CONVERSIONS = _schema(
+    ("conversion_id", LongType()), ("user_id", LongType()), ("platform", StringType()),
+    ("conversion_time", DateType()), ("amount", MONEY),
+)
+EXPERIMENT_USERS = _schema(
+    ("assignment_id", LongType()), ("experiment_id", IntegerType()), ("user_id", LongType()),
+    ("arm", StringType()), ("assigned_time", TimestampNTZType()),
+)
 
 SCHEMAS: dict[str, StructType] = {
     "user_behavior": USER_BEHAVIOR,
@@ -79,6 +87,8 @@ SCHEMAS: dict[str, StructType] = {
     "ad_campaigns": AD_CAMPAIGNS,
     "attribution_data": ATTRIBUTION_DATA,
     "sales_data": SALES_DATA,
+    "ad_conversions": AD_CONVERSIONS,
+    "experiment_users": EXPERIMENT_USERS,
 }
 
 # Columns that must be present for a row to be loaded, per feed.

@@ -22,7 +22,7 @@ def scan_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one of the ten feeds under ``root`` with its fixed schema."""
+    """Read one of the feeds under ``root`` with its fixed schema."""
     return scan_table(spark, table_path(root, name), SCHEMAS[name])
 
 
