@@ -26,6 +26,7 @@ from stridekit.functions.columns import (
 )
 from stridekit.functions.ranking import ntile_scores, ordered_prefix, quintile_scores
 from stridekit.operators.cleaning import current_orders, paid_orders
+from stridekit.operators.sqlpack import gaps_to_next
 
 DEFAULT_AS_OF = dt.date(2026, 1, 15)
 DEFAULT_PLAYBOOK = {
@@ -36,6 +37,8 @@ DEFAULT_PLAYBOOK = {
 }
 
 SEGMENTS = tuple(DEFAULT_PLAYBOOK)
+# What a customer's spend can have done from one month to the next.
+MOVEMENTS = ("new", "returned", "more", "less", "lost")
 
 
 def _paid_before(orders: DataFrame, as_of: dt.date) -> DataFrame:
@@ -351,3 +354,48 @@ def segment_migration(segments: Mapping[dt.date, DataFrame]) -> DataFrame:
     # A few rows by now: pairs of segments for each pair of dates.
     left = Window.partitionBy("from_date", "to_date", "from_segment")
     return counts.withColumn("share", ratio("customers", F.sum("customers").over(left)))
+
+
+def repurchase_timing(orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Share of customers who ordered again within so many days, after a first order and after
+    later ones (Kaplan-Meier estimate).
+
+    Customers who haven't ordered again yet are at risk until ``as_of`` and don't count as lost.
+    """
+    gaps = gaps_to_next(_paid_before(orders, as_of))
+    days = F.coalesce("days_to_next", F.date_diff(F.lit(as_of), F.to_date("create_time")))
+    waits = (gaps.groupBy((F.col("_pos") == 0).alias("first_order"), days.cast("int").alias("days"))
+             .agg(F.count(F.lit(1)).alias("waits"), F.count("days_to_next").alias("reordered")))
+    # One row per day of the calendar from here on.
+    per = Window.partitionBy("first_order")
+    at_risk = F.sum("waits").over(per.orderBy(F.desc("days")))
+    stays = 1 - F.col("reordered") / F.col("at_risk")
+    return (waits.withColumn("at_risk", at_risk).withColumn("share_reordered", 1 - F.product(stays).over(per.orderBy("days")))
+            .where(F.col("reordered") > 0).select("first_order", "days", "at_risk", "reordered", "share_reordered"))
+
+
+def gmv_growth_sources(orders: DataFrame) -> DataFrame:
+    """Each month's change in paid GMV by what its customers did: ``new``, ``returned``, ``more``,
+    ``less`` or ``lost`` compared with the calendar month before.
+
+    A customer's month is set against the next one by adding it there with the opposite
+    sign, so no join is needed and only a customer's months meet.
+    """
+    spend = (paid_orders(orders).groupBy("user_id", month_start("create_time").alias("month"))
+             .agg(F.sum("amount").alias("spend")))
+    first = spend.groupBy("user_id").agg(F.min("month").alias("first_month"))
+    zero = F.lit(0).cast("decimal(22,2)")
+    moves = (spend.select("user_id", "month", F.col("spend").alias("now"), F.lit(None).alias("before"))
+             .unionByName(spend.select("user_id", F.add_months("month", 1).alias("month"), F.lit(None).alias("now"),
+                                       F.col("spend").alias("before")))
+             .groupBy("user_id", "month").agg(F.max("now").alias("now"), F.max("before").alias("before")))
+    movement = label_by_rules([
+        (F.col("now").isNull(), "lost"), (F.col("month") == F.col("first_month"), "new"),
+        (F.col("before").isNull(), "returned"), (F.col("now") >= F.col("before"), "more")], "less")
+    found = moves.join(first, "user_id").groupBy("month", movement.alias("movement")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum(F.coalesce("now", zero) - F.coalesce("before", zero)).alias("gmv_change"))
+    span = spend.agg(F.min("month").alias("a"), F.max("month").alias("b")).where("a is not null")
+    grid = (span.select(F.explode(F.expr("sequence(a, b, interval 1 month)")).alias("month"))
+            .select("month", F.explode(F.array(*map(F.lit, MOVEMENTS))).alias("movement")))
+    return grid.join(found, ["month", "movement"], "left").select(
+        "month", "movement", F.coalesce("customers", F.lit(0)).alias("customers"), F.coalesce("gmv_change", zero).alias("gmv_change"))

@@ -9,8 +9,9 @@ funnels the series through a single task.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridekit.functions.columns import clean_text, label_by_rules, ratio
@@ -148,6 +149,57 @@ def root_cause(sales: DataFrame, products: DataFrame,
         "volume_effect", "price_effect", rank.alias("change_rank"), advice.alias("advice"))
 
 
+DIMENSIONS = ("platform", "category_id", "curve_type", "product_id")
+
+
+def revenue_change_causes(sales: DataFrame, products: DataFrame, before: tuple[dt.date, dt.date],
+                          after: tuple[dt.date, dt.date], k: int = 5, least_score: float = 0.01) -> DataFrame:
+    """Up to ``k`` combinations of DIMENSIONS that best explain a revenue change, one by one.
+
+    A combination fixes one or more dimensions. Its score is how far its revenue ended from
+    where the overall growth g would have led it: (r1 - g r0)^2 / (r1 + g r0). The best one
+    is taken, its rows are set aside, and the rest is searched again with its own growth;
+    of equally good ones the most detailed counts. '*' stands for any value.
+
+    Sales are first added up per product and platform, which the catalogue bounds; each
+    search groups those cells in all fifteen ways and brings one row back.
+    """
+    in_b, in_a = (F.col("sale_date").between(F.lit(a), F.lit(b)) for a, b in (before, after))
+    money = "decimal(22,2)"
+    sold = (sales.where((in_b | in_a) & F.col("sales_amount").isNotNull())
+            .groupBy(clean_text("platform").alias("platform"), "product_id")
+            .agg(*(F.coalesce(F.sum(F.when(when, F.col("sales_amount"))), F.lit(0)).cast(money).alias(r)
+                   for r, when in (("r0", in_b), ("r1", in_a)))))
+    held = (sold.join(products.select("product_id", "category_id", "curve_type"), "product_id", "left")
+             .select(*(F.col(d).cast("string").alias(d) for d in DIMENSIONS), "r0", "r1")).persist()
+    cells, causes = held, []
+    try:
+        while len(causes) < k:
+            total = cells.agg(F.sum("r0").alias("r0"), F.sum("r1").alias("r1")).first()
+            if not (total.r0 and total.r0 > 0 and total.r1 > 0):
+                break
+            growth = float(total.r1) / float(total.r0)
+            expected = F.col("r0").cast("double") * growth
+            actual = F.col("r1").cast("double")
+            best = (cells.cube(*DIMENSIONS).agg(F.sum("r0").alias("r0"), F.sum("r1").alias("r1"), F.grouping_id().alias("free"))
+                    .where((F.col("free") < (1 << len(DIMENSIONS)) - 1) & (F.col("r0") >= 0) & (F.col("r1") >= 0))
+                    .withColumn("expected", expected)
+                    .withColumn("score", F.try_divide((actual - expected) * (actual - expected), actual + expected))
+                    .where(F.col("score") > least_score)
+                    .orderBy(F.desc("score"), F.bit_count("free"), *DIMENSIONS).first())
+            if best is None:
+                break
+            # grouping_id has a bit for every dimension, the first one highest, set where it is free.
+            fixed = {d: best[d] for i, d in enumerate(DIMENSIONS) if not best.free >> (len(DIMENSIONS) - 1 - i) & 1}
+            causes.append((len(causes) + 1, *(fixed.get(d, "*") for d in DIMENSIONS), best.r0, best.r1, best.expected, best.score))
+            cells = cells.where(~reduce(Column.__and__, (F.col(d).eqNullSafe(F.lit(v)) for d, v in fixed.items())))
+    finally:
+        held.unpersist()
+    return sales.sparkSession.createDataFrame(
+        causes, "cause_rank int, " + ", ".join(f"{d} string" for d in DIMENSIONS)
+        + f", revenue_before {money}, revenue_after {money}, expected_after double, score double")
+
+
 def kpi_breakdown_by_segment(segments: DataFrame, events: DataFrame, orders: DataFrame) -> DataFrame:
     """The cockpit's customer KPIs within each segment; users without one form the null segment."""
     bought = paid_orders(orders).groupBy("user_id").agg(

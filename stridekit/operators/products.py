@@ -41,6 +41,25 @@ def current_stock(inventory: DataFrame, sales: DataFrame) -> DataFrame:
                     .alias("current_stock")))
 
 
+def daily_units(sales: DataFrame) -> DataFrame:
+    """Units sold per product and day on all platforms; rows without a volume don't count."""
+    return (sales.where(F.col("sales_volume").isNotNull()).groupBy("product_id", "sale_date")
+            .agg(F.sum("sales_volume").alias("units")))
+
+
+def stockout_days(units: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The first day on which a product's units sold so far reach its initial stock.
+
+    ``units`` are those of ``daily_units``. Later returns don't undo a stockout; products
+    that never sold out have no row.
+    """
+    so_far = F.sum("units").over(Window.partitionBy("product_id").orderBy("sale_date"))
+    return (units.join(inventory.select("product_id", "initial_stock"), "product_id")
+            .withColumn("units_sold", so_far).where(F.col("units_sold") >= F.col("initial_stock"))
+            .groupBy("product_id").agg(F.min(F.struct("sale_date", "units_sold")).alias("first"))
+            .select("product_id", F.col("first.sale_date").alias("stockout_date"), "first.units_sold"))
+
+
 def safety_stock(stock: DataFrame, days: int = 350, factor: float = 1.5,
                  minimum: int = 15) -> DataFrame:
     """max(minimum, floor(units sold / days x lead time x factor)) per stocked product."""

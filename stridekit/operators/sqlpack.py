@@ -183,13 +183,18 @@ def cumulative_user_spend(orders: DataFrame) -> DataFrame:
 
 
 def next_order_gap(orders: DataFrame) -> DataFrame:
-    """Days from each paid order to the same customer's next paid order.
+    """Days from each paid order to the same customer's next paid order."""
+    return gaps_to_next(paid_orders(orders))
+
+
+def gaps_to_next(paid: DataFrame) -> DataFrame:
+    """The customer's next order and the days until it, for one row per order.
 
     Orders are numbered per customer, then joined to the order numbered one
     higher: the join key (user, number) is unique, so no customer is skewed.
     """
-    paid = paid_orders(orders).select("order_id", "user_id", "create_time")
-    seq = ordered_prefix(paid, ["create_time", "order_id"], out="_pos", group_cols=["user_id"])
+    seq = ordered_prefix(paid.select("order_id", "user_id", "create_time"), ["create_time", "order_id"],
+                         out="_pos", group_cols=["user_id"])
     nxt = seq.select("user_id", (F.col("_pos") - 1).alias("_pos"),
                      F.col("order_id").alias("next_order_id"),
                      F.col("create_time").alias("_next_time"))

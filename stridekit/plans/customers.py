@@ -143,3 +143,15 @@ def segment_migration(spark: SparkSession, root: str, dates: tuple[dt.date, ...]
     return conform(ops.segment_migration({d: ops.rfmg_segments(_history(t, d)) for d in dates}),
                    "from_date date, to_date date, from_segment string, to_segment string, "
                    "customers bigint, share double")
+
+
+def repurchase_timing(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """How soon customers order again after a first and after later orders."""
+    return conform(ops.repurchase_timing(Tables(spark, root).shop_orders, as_of),
+                   "first_order boolean, days int, at_risk bigint, reordered bigint, share_reordered double")
+
+
+def gmv_growth_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly GMV change by new, returning, growing, shrinking and lost customers."""
+    return conform(ops.gmv_growth_sources(Tables(spark, root).shop_orders),
+                   "month date, movement string, customers bigint, gmv_change decimal(22,2)")

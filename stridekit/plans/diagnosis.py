@@ -69,3 +69,11 @@ def kpi_breakdown_by_segment(spark: SparkSession, root: str) -> DataFrame:
     segments = rfmg_segments(purchase_history(t.shop_users, t.shop_orders, t.order_lines, t.products))
     return conform(ops.kpi_breakdown_by_segment(segments, t.user_behavior, t.shop_orders),
                    "segment string, kpi string, value double, share double")
+
+
+def revenue_change_causes(spark: SparkSession, root: str, before=BEFORE, after=AFTER, k: int = 5) -> DataFrame:
+    """The few combinations of platform, category, sales curve and product behind a revenue change."""
+    t = Tables(spark, root)
+    return conform(ops.revenue_change_causes(t.sales_data, t.products, before, after, k),
+                   "cause_rank int, platform string, category_id string, curve_type string, product_id string, "
+                   "revenue_before decimal(22,2), revenue_after decimal(22,2), expected_after double, score double")

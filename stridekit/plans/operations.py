@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stridekit.operators import operations as ops
+from stridekit.operators import visitors
 from stridekit.plans import conform
+from stridekit.session import run_folder
 from stridekit.sources.tables import Tables
 
 
@@ -116,3 +118,12 @@ def operations_summary(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return conform(ops.operations_summary(t.user_behavior, t.shop_orders),
                    "events bigint, orders bigint, active_users bigint")
+
+
+def visitor_retention_summaries(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Monthly visitors, kept and lost, from daily summaries stored under ``folder``: further
+    days are added to it with ``visitors.daily_summaries`` and mode append."""
+    path = f"{folder or run_folder(spark, 'visitor_retention_summaries')}/daily_visitors"
+    visitors.daily_summaries(Tables(spark, root).user_behavior).write.mode("append").partitionBy("event_date").parquet(path)
+    stored = spark.read.schema("platform string, visitors binary, event_date date").parquet(path)
+    return conform(visitors.retention(stored), "month date, platform string, visitors double, retained double, lost double")

@@ -107,6 +107,7 @@ JOBS = {
     "stream_order_state": streams.stream_order_state,
     "stream_daily_traffic": streams.stream_daily_traffic,
     "stream_new_product_monitor": streams.stream_new_product_monitor,
+    "stream_stockouts": streams.stream_stockouts,
     "operations_analysis": studies.operations_analysis,
     "customer_analysis": studies.customer_analysis,
     "advertising_analysis": studies.advertising_analysis,
@@ -114,7 +115,9 @@ JOBS = {
     "refresh_dashboard_tables": studies.refresh_dashboard_tables,
     "export_bi_datasets": studies.export_bi_datasets,
     "write_clustered_events": studies.write_clustered_events,
+    "write_lookup_layout": studies.write_lookup_layout,
     "operations_summary": operations.operations_summary,
+    "visitor_retention_summaries": operations.visitor_retention_summaries,
     "customer_summary": customers.customer_summary,
     "sales_summary": products.sales_summary,
     "co_purchase_lift": sqlpack.co_purchase_lift,
@@ -127,5 +130,8 @@ JOBS = {
     "return_rate_by_product": products.return_rate_by_product,
     "forecast_backtest": products.forecast_backtest,
     "segment_migration": customers.segment_migration,
+    "gmv_growth_sources": customers.gmv_growth_sources,
+    "repurchase_timing": customers.repurchase_timing,
     "kpi_breakdown_by_segment": diagnosis.kpi_breakdown_by_segment,
+    "revenue_change_causes": diagnosis.revenue_change_causes,
 }

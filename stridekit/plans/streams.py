@@ -10,6 +10,7 @@ from stridekit.plans import conform
 from stridekit.session import run_folder
 from stridekit.sources.tables import Tables, table_path
 from stridekit.streaming import behavior as streams
+from stridekit.streaming import stockouts
 
 BEHAVIOR_ROW = ("id bigint, user_id bigint, session_id string, platform string, action string, "
                 "product_id bigint, create_time timestamp_ntz, event_date date")
@@ -51,3 +52,12 @@ def stream_order_state(spark: SparkSession, root: str, folder: str | None = None
         spark, table_path(root, "shop_orders"), folder, max_files_per_trigger),
         "order_id bigint, user_id bigint, amount decimal(12,2), order_status string, "
         "create_time timestamp_ntz, update_time timestamp_ntz")
+
+
+def stream_stockouts(spark: SparkSession, root: str, folder: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """The day each product sold out, from the streamed sales feed."""
+    folder = folder or run_folder(spark, "stream_stockouts")
+    return conform(stockouts.stream_stockouts(
+        spark, table_path(root, "sales_data"), Tables(spark, root).inventory_data, folder, max_files_per_trigger),
+        "product_id bigint, stockout_date date, units_sold bigint")

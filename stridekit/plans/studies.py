@@ -20,7 +20,7 @@ from stridekit.operators import operations as ops
 from stridekit.operators import products as prod
 from stridekit.plans import conform
 from stridekit.session import run_folder
-from stridekit.sources.sinks import export_csv, replace_table_counted, write_clustered
+from stridekit.sources.sinks import export_csv, lookup_shares, replace_table_counted, write_clustered, write_interleaved
 from stridekit.sources.tables import Tables
 
 INDEX = "table_name string, rows bigint, location string"
@@ -173,3 +173,13 @@ def write_clustered_events(spark: SparkSession, root: str,
     return conform(back, "id bigint, user_id bigint, session_id string, platform string, "
                          "action string, product_id bigint, create_time timestamp_ntz, "
                          "event_date date")
+
+
+def write_lookup_layout(spark: SparkSession, root: str, files: int = 64, out_root: str | None = None) -> DataFrame:
+    """Write the behaviour table so that a lookup of one customer or one product skips most
+    files, read it back, and report the share of files that a lookup still reads."""
+    events = Tables(spark, root).user_behavior
+    columns = ["user_id", "product_id"]
+    path = write_interleaved(events, f"{run_folder(spark, 'write_lookup_layout', out_root)}/user_behavior", columns, files)
+    return conform(lookup_shares(spark.read.schema(events.schema).parquet(path), columns),
+                   "column_name string, rows bigint, files bigint, file_share double")

@@ -9,7 +9,9 @@ leaves the previous copy untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -86,6 +88,51 @@ def write_clustered(df: DataFrame, path: str, partition_by: list[str],
     return path
 
 
+def _interleaved(buckets: list[Column], bits: int) -> Column:
+    """One number from the bits of several, highest first and in turn (a Z-order curve)."""
+    key = F.lit(0)
+    for bit in reversed(range(bits)):
+        for bucket in buckets:
+            key = F.shiftleft(key, 1).bitwiseOR(F.shiftright(bucket, bit).bitwiseAND(1))
+    return key
+
+
+def write_interleaved(df: DataFrame, path: str, columns: list[str], files: int, bits: int = 5) -> str:
+    """Lay rows out in about ``files`` files so that a filter on any one of ``columns`` skips most.
+
+    Each column's values are cut into 2^bits ranges of about equal row counts, and the bits
+    of a row's ranges are interleaved: rows near each other on that curve are near in every
+    column. The columns themselves follow as sort keys, so that a value with many rows can
+    be spread over several files.
+    """
+    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
+    # Up to 2^bits - 1 numbers a column.
+    bounds = df.agg(*(F.percentile_approx(c, shares, 10_000).alias(c) for c in columns)).first()
+    buckets = [sum(((F.col(c) > b).cast("int") for b in sorted(set(bounds[c] or []))), F.lit(0)) for c in columns]
+    key = "_curve"
+    (df.withColumn(key, _interleaved(buckets, bits)).repartitionByRange(files, key, *columns)
+     .sortWithinPartitions(key, *columns).drop(key).write.mode("errorifexists").parquet(path))
+    return path
+
+
+def lookup_shares(table: DataFrame, columns: list[str]) -> DataFrame:
+    """``column_name, rows, files, file_share`` of a written table: the mean share of files whose
+    range of a column holds a value of it, over the column's different values."""
+    ranges = table.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.count(F.lit(1)).alias("rows"), *(f(c).alias(f"{name}_{c}") for c in columns for name, f in (("low", F.min), ("high", F.max))))
+    # Four numbers a file.
+    held = ranges.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("files"),
+                      *(F.collect_list(f"{name}_{c}").alias(f"{name}_{c}") for c in columns for name in ("low", "high"))).first()
+    parts = []
+    for c in columns:
+        low, high = (F.array(*map(F.lit, held[f"{name}_{c}"])) for name in ("low", "high"))
+        inside = F.size(F.filter(low, lambda x: x <= F.col(c))) - F.size(F.filter(high, lambda x: x < F.col(c)))
+        share = F.avg(inside / F.lit(held["files"])) if held["files"] else F.lit(None).cast("double")
+        parts.append(table.select(c).distinct().agg(share.alias("file_share")).select(
+            F.lit(c).alias("column_name"), F.lit(held["rows"]).alias("rows"), F.lit(held["files"]).alias("files"), "file_share"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def export_csv(df: DataFrame, path: str) -> tuple[str, int]:
     """UTF-8 CSV with a header row, one folder per dataset; returns rows written."""
     df, obs = counted(df)
