@@ -80,11 +80,19 @@ def _chunks(rows: DataFrame) -> DataFrame:
 
 
 def _unlike_kept(suspects: DataFrame) -> DataFrame:
-    """Ids, with their prints, whose text differs in some chunk from the kept text."""
+    """Rows, by id, tag and prints, whose text differs in some chunk from the one that was chosen
+    of their fingerprint. All others are compared, also those that share its id."""
     kept = _chunks(suspects.filter("doc_id <=> keep_id").dropDuplicates(["print", "length"]))
-    others = _chunks(suspects.filter("not doc_id <=> keep_id"))
+    others = _chunks(suspects)
     return (others.alias("o").join(kept.alias("k"), ["print", "length", "chunk_no"])
-            .filter("o.chunk <> k.chunk").select("o.doc_id", "print", "length").distinct())
+            .filter("o.chunk <> k.chunk").select("o.doc_id", "o._tag", "print", "length").distinct())
+
+
+def _groups(prints: DataFrame) -> DataFrame:
+    """Per fingerprint the largest id, a row that has it, and the number of rows."""
+    return prints.groupBy("print", "length").agg(
+        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"),
+        F.coalesce(F.max_by("_row", "doc_id"), F.max("_row")).alias("keep_row"))
 
 
 def exact_copies(docs: DataFrame, carry: tuple[str, ...] = (),
@@ -92,35 +100,34 @@ def exact_copies(docs: DataFrame, carry: tuple[str, ...] = (),
     """Say of each document which copy stays: ``doc_id, *carry, keep_id, group_size, kept``.
 
     Texts are equal when they are identical; a null text counts as empty. The largest
-    ``doc_id`` of equal texts stays; a null id counts as the smallest. Rows that repeat
-    both id and text count in ``group_size`` and share one decision. ``carry`` names
+    ``doc_id`` of equal texts stays; a null id counts as the smallest. Of rows that repeat
+    both id and text, which count in ``group_size``, one stays. ``carry`` names
     columns of ``docs`` to pass through; all others are left out, so their names don't matter.
     An empty table gives an empty result.
     """
-    rows = docs.select("doc_id", *carry, whole_text().alias("text"))
+    # The tag tells apart texts that share an id.
+    rows = docs.select("doc_id", *carry, F.xxhash64(whole_text()).alias("_tag"), whole_text().alias("text"))
     found = []
     for level in count():
         printed = _printed(rows, level, primes)
-        prints = stored(printed.drop("text"), "text-fingerprints")
-        groups = prints.groupBy("print", "length").agg(F.max("doc_id").alias("keep_id"),
-                                                       F.count("*").alias("group_size"))
-        shared = groups.filter("group_size > 1").drop("group_size")
+        prints = stored(printed.drop("text").withColumn("_row", F.monotonically_increasing_id()), "text-fingerprints")
+        groups = _groups(prints)
+        shared = groups.filter("group_size > 1").select("print", "length", "keep_id")
         unlike = stored(_unlike_kept(printed.join(shared, ["print", "length"])), "unequal-texts")
         if unlike.isEmpty():
             found.append(prints.join(groups, ["print", "length"]))
             break
         # Different texts with one fingerprint: settle the equal ones, try the rest again.
-        same = [prints.doc_id.eqNullSafe(unlike.doc_id), prints.print == unlike.print,
+        same = [prints.doc_id.eqNullSafe(unlike.doc_id), prints._tag == unlike._tag, prints.print == unlike.print,
                 prints.length == unlike.length]
         equal = prints.join(unlike, same, "left_anti")
-        found.append(equal.join(equal.groupBy("print", "length").agg(
-            F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), ["print", "length"]))
-        again = [printed.doc_id.eqNullSafe(unlike.doc_id), printed.print == unlike.print,
+        found.append(equal.join(_groups(equal), ["print", "length"]))
+        again = [printed.doc_id.eqNullSafe(unlike.doc_id), printed._tag == unlike._tag, printed.print == unlike.print,
                  printed.length == unlike.length]
         rows = stored(printed.join(unlike, again, "left_semi").select(rows.columns), "texts-to-settle")
     out = reduce(DataFrame.unionByName, found)
     return out.select("doc_id", *carry, "keep_id", "group_size",
-                      F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"))
+                      (F.col("_row") == F.col("keep_row")).alias("kept"))
 
 
 def exact_copies_report(spark: SparkSession, root: str) -> DataFrame:

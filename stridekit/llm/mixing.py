@@ -3,8 +3,8 @@
 A classifier learned from a labelled table gives each document its probability of
 belonging to each domain. Projected-gradient least squares then fits a rate for each
 document so that the expected tokens of every domain match its target. The rates are
-never gathered: a step depends on one number per domain, so each pass replays
-the steps so far for every document and sums what the domains would get.
+never gathered: a gradient depends on one number per domain, so each pass sums what the
+domains would get from the rates that these numbers give.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ SAMPLE_ROWS = 4_000
 # Wanted share of the tokens by domain: here the language a text is written in.
 TARGETS = {"en": 0.4, "fr": 0.2, "de": 0.2, "es": 0.2}
 TOLERANCE = 0.001
-STILL = 1e-6  # a pass that moves every domain by less has nothing left to gain
+STILL = 1e-6  # a step that moves every multiplier by less has nothing left to gain
+SLACK = 0.05  # without any, the fullest domain leaves no room for documents that also belong to others
+PATIENCE = 3  # passes in a row that bring the totals no closer to their targets
 
 log = logging.getLogger(__name__)
 
@@ -94,59 +96,79 @@ def memberships(docs: DataFrame, weights: np.ndarray, carry: Sequence[str] = ())
     return in_batches(rows).mapInArrow(run, f"{kept}tokens bigint, membership array<double>")
 
 
-def _totals(members: DataFrame, steps: Sequence[np.ndarray], least: float, size: int) -> np.ndarray:
-    """Expected tokens of each domain at the rates that ``steps`` lead to."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(size)
-        for batch in batches:
-            belongs = batch.column(1).flatten().to_numpy().reshape(-1, size)
-            rate = np.ones(len(belongs))
-            for step in steps:
-                rate = np.maximum(least, rate + belongs @ step)
-            sums += (batch.column(0).to_numpy() * rate) @ belongs
-        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in sums], [f"t{k}" for k in range(size)])
-
-    names = [f"t{k}" for k in range(size)]
-    summed = members.select("tokens", "membership").mapInArrow(run, ", ".join(f"{n} double" for n in names))
-    return np.array([x or 0.0 for x in summed.agg(*map(F.sum, names)).first()])
+def _rate(multipliers: np.ndarray, least: float) -> Column:
+    """A document's rate: 1 plus its memberships times the domains' multipliers, at least ``least``."""
+    return F.greatest(F.lit(float(least)), sum((F.col("membership")[k] * float(x) for k, x in enumerate(multipliers)), F.lit(1.0)))
+
+
+def _measured(members: DataFrame, multipliers: np.ndarray, least: float) -> tuple[float, np.ndarray, np.ndarray]:
+    """At the rates that ``multipliers`` give: the function whose slope is the domains' expected
+    tokens, these tokens, and how they change with the multipliers."""
+    size = len(multipliers)
+    rate, tokens = F.col("rate"), F.col("tokens").cast("double")
+    # The area under the rate as a function of the memberships times multipliers.
+    moved = F.col("moved")
+    area = F.when(moved + 1 >= least, moved + moved * moved / 2).otherwise(least * moved - (1 - least) ** 2 / 2)
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+    m = F.col("membership")
+    row = (members.withColumn("moved", sum((m[k] * float(x) for k, x in enumerate(multipliers)), F.lit(0.0)))
+           .withColumn("rate", F.greatest(F.lit(float(least)), moved + 1))
+           .agg(F.sum(tokens * area), *(F.sum(tokens * rate * m[k]) for k in range(size)),
+                *(F.sum(F.when(moved + 1 >= least, tokens * m[i] * m[j])) for i, j in pairs)).first())
+    values = [x or 0.0 for x in row]
+    slopes = np.zeros((size, size))
+    for (i, j), x in zip(pairs, values[size + 1:], strict=True):
+        slopes[i, j] = slopes[j, i] = x
+    return values[0], np.array(values[1:size + 1]), slopes
 
 
 def fitted_rate(members: DataFrame, shares: Sequence[float], least: float = 0.0, budget: float | None = None) -> Column:
     """The rate (times a document should be seen) as an expression over ``members``.
 
-    Minimises the squared distance of the expected domain tokens to ``shares`` of the
-    budget, each relative to the tokens the domain has, over rates of at least ``least``.
-    Stops when every domain is within TOLERANCE of its own tokens, or when passes no longer
-    change what the domains get; the shares reached are logged.
+    Of all rates of at least ``least`` whose expected domain tokens match ``shares`` of the
+    budget, these are the closest to 1 in squares. They are the projection of a gradient step
+    that one multiplier per domain describes. Each pass over the documents measures what the
+    multipliers give and corrects them by how the domains respond to each other; a step that
+    overshoots is halved. Stops when every domain is within TOLERANCE of its own tokens, or when
+    passes no longer help, as with shares that the memberships can't give; the shares reached
+    are logged.
+
     ``budget``: tokens in all; by default as few as let every domain reach its share when
-    each keeps what it has at rate ``least`` or, where that is 0, as many as there are.
-    A domain without tokens can't be raised and is left out of the budget.
+    each keeps what it has at rate ``least``, and SLACK more, or as many as there are where
+    ``least`` is 0. A domain without tokens can't be raised and is left out of the budget.
     """
-    size, steps = len(shares), []
+    size = len(shares)
+    multipliers = np.zeros(size)
     wanted = np.array(shares, float) / sum(shares)
-    have = reached = _totals(members, steps, least, size)
-    if have.sum():
-        wanted = np.where(have > 0, wanted, 0)
-        if budget is None:
-            budget = least * max(h / w for h, w in zip(have, wanted, strict=True) if w) if least else have.sum()
+    value, have, slopes = _measured(members, multipliers, least)
+    if not have.sum():
+        return F.lit(1.0)
+    reached, wanted = have, np.where(have > 0, wanted, 0)
+    if budget is None:
+        budget = (1 + SLACK) * least * max(h / w for h, w in zip(have, wanted, strict=True) if w) if least else have.sum()
+    target = wanted * budget
+    scale = np.where(have > 0, have, 1)
+    passes = stuck = 0
+    error = best = np.abs((target - reached) / scale).max()
+    while error >= TOLERANCE:
+        # A little is added to the diagonal for domains that no document above the bound belongs to.
+        step = np.linalg.solve(slopes + np.diag(1e-6 * scale), target - reached)
         while True:
-            step = np.divide(wanted * budget - reached, have, out=np.zeros(size), where=have > 0)
-            if np.abs(step).max() < TOLERANCE:
+            passes += 1
+            found, tokens, changes = _measured(members, multipliers + step, least)
+            found -= target @ (multipliers + step)
+            if found <= value + 1e-9 * abs(value) or np.abs(step).max() < STILL:
                 break
-            steps.append(step)
-            before, reached = reached, _totals(members, steps, least, size)
-            if (np.abs(reached - before) <= STILL * have).all():
-                log.warning("the target shares can't be reached with these rates")
-                break
-        log.info("shares reached after %d passes: %s, wanted: %s", len(steps),
-                 (reached / reached.sum()).round(4).tolist(), (wanted / wanted.sum()).round(4).tolist())
-    if not steps:
-        return F.lit(1.0)
-
-    def moved(rate: Column, step: Column) -> Column:
-        return F.greatest(F.lit(float(least)), sum((F.col("membership")[k] * step[k] for k in range(size)), rate))
-
-    return F.aggregate(F.array(*(F.array(*map(F.lit, step.tolist())) for step in steps)), F.lit(1.0), moved)
+            step /= 2
+        multipliers, reached, slopes, value = multipliers + step, tokens, changes, found
+        error = np.abs((target - reached) / scale).max()
+        stuck, best = (stuck + 1, best) if error > 0.999 * best else (0, error)
+        if stuck == PATIENCE:
+            log.warning("the target shares can't be reached with these rates")
+            break
+    log.info("shares reached after %d passes: %s, wanted: %s", passes,
+             (reached / reached.sum()).round(4).tolist(), (wanted / wanted.sum()).round(4).tolist())
+    return _rate(multipliers, least)
 
 
 def _rounded(rate: Column) -> Column:
