@@ -32,9 +32,8 @@ from stridekit.llm.words import as_bytes, mixed, word_hashes
 
 ORDER = 3  # tokens of the longest runs
 CUTOFF = 5
-BLOCK_BYTES = 12 << 20
-PART_TOKENS = 4 << 20
-KEY_BYTES = 6
+BLOCK_BYTES = 4 << 20
+PART_TOKENS = 2 << 20
 END = np.uint64(1)  # the token after a text's last word
 
 
@@ -107,10 +106,21 @@ def _blocks(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) -
     return spark.table(name)
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where one of each value is, and for every value its place in that list."""
+    order = np.argsort(values)
+    ordered = values[order]
+    new = np.ones(len(values), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    place = np.empty(len(values), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return order[new], place
+
+
 def _sums(keys: np.ndarray, values: np.ndarray, counts: bool) -> tuple[np.ndarray, np.ndarray]:
     """What all blocks together have for each of ``keys``, and every key's total once. For
     ``counts`` also whether a row is the first with a count, and whether no other has its key."""
-    _, place = np.unique(keys, return_inverse=True)
+    _, place = _distinct(keys)
     totals = np.stack([np.bincount(place, row) for row in values])
     if not counts:
         return totals[:, place], totals
@@ -146,7 +156,7 @@ def _chances(row: dict, order: int, tokens: int, factors: list[np.ndarray], unse
     result = chance[codes]
     for level in range(1, order):
         at = np.flatnonzero(depth >= level)
-        _, one, runs = np.unique(place[at - 1] * len(words) + codes[at], return_index=True, return_inverse=True)
+        one, runs = _distinct(place[at - 1] * len(words) + codes[at])
         context, shorter = place[at - 1][one], place[at][one]
         longer = mixed(mixed(hashes[context]) ^ words[codes[at][one]])
         count = np.bincount(runs[learned[at]], minlength=len(one)).astype(float)
@@ -269,21 +279,17 @@ def _answered(blocks: DataFrame, step: int, parts: int, model: tuple) -> DataFra
                 keys, values, settled = _replayed(_chances(row, *model), row["answers"], step)
                 owners = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
                 bounds = np.searchsorted(owners, np.arange(parts + 1)).tolist()
-                # Six bytes tell the runs apart; sorted, their first ones take little room.
-                short = keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
                 for p, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
                     counted = settled if p == 0 else settled[:0]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([p]), pa.array([row["block"]]), pa.array([packed(short[a:b].copy().view(f"V{KEY_BYTES}").ravel())], pa.binary()),
+                        [pa.array([p]), pa.array([row["block"]]), pa.array([packed(keys[a:b])], pa.binary()),
                          pa.array([packed(values[:, a:b].ravel())], pa.binary()), pa.array([_types(counted)], pa.list_(pa.int64())),
                          pa.array([int((counted > 0).sum())])], ["part", "block", "keys", "amounts", "types", "distinct"])
 
     def answer(table: pa.Table) -> pa.Table:
-        keys = [unpacked(k.as_py(), f"V{KEY_BYTES}").view(np.uint8).reshape(-1, KEY_BYTES) for k in table["keys"]]
-        whole = np.zeros((sum(map(len, keys)), 8), np.uint8)
-        whole[:, :KEY_BYTES] = np.concatenate(keys)
+        keys = [unpacked(k.as_py(), np.uint64) for k in table["keys"]]
         amounts = np.concatenate([unpacked(v.as_py(), np.float64).reshape(1 if _counts(step) else 2, -1) for v in table["amounts"]], axis=1)
-        sums, totals = _sums(whole.view(">u8").ravel().astype(np.uint64), amounts, _counts(step))
+        sums, totals = _sums(np.concatenate(keys), amounts, _counts(step))
         types = np.array(table["types"].to_pylist())
         types[0] += _types(totals[0])
         n = table["distinct"].to_numpy().copy()
