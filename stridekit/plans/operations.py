@@ -124,6 +124,8 @@ def visitor_retention_summaries(spark: SparkSession, root: str, folder: str | No
     """Monthly visitors, kept and lost, from daily summaries stored under ``folder``: further
     days are added to it with ``visitors.daily_summaries`` and mode append."""
     path = f"{folder or run_folder(spark, 'visitor_retention_summaries')}/daily_visitors"
-    visitors.daily_summaries(Tables(spark, root).user_behavior).write.mode("append").partitionBy("event_date").parquet(path)
-    stored = spark.read.schema("platform string, visitors binary, event_date date").parquet(path)
+    # In the order of days, so that a range of them reads only its own files.
+    (visitors.daily_summaries(Tables(spark, root).user_behavior).repartitionByRange("event_date")
+     .sortWithinPartitions("event_date").write.mode("append").parquet(path))
+    stored = spark.read.schema("event_date date, platform string, visitors binary").parquet(path)
     return conform(visitors.retention(stored), "month date, platform string, visitors double, retained double, lost double")

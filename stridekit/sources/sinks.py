@@ -2,9 +2,9 @@
 
 Every job writes into a folder it created for that run (see
 ``stridekit.session.run_folder``) and never overwrites or deletes a path it
-was given. "Replacing" a table means writing a complete new copy and pointing
-the catalog name at it, so readers always see a whole table and a failed run
-leaves the previous copy untouched.
+was given. "Replacing" a table means writing a complete new copy and then pointing
+the catalog name at it, so a failed run leaves the previous copy untouched. The name
+is dropped and created again, so for a moment readers by name may find no table.
 """
 
 from __future__ import annotations

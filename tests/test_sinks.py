@@ -5,7 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from stridekit.sources.sinks import replace_table_counted, write_clustered
+from stridekit.sources.sinks import append_table, replace_table_counted, write_clustered
 from stridekit.sources.tables import Tables
 
 
@@ -18,6 +18,14 @@ def test_replace_table_never_overwrites(spark):
         replace_table_counted(df, folder, "t")
 
 
+def test_append_adds_rows_in_files_of_limited_size(spark):
+    path = f"{tempfile.mkdtemp(prefix='sink-')}/t"
+    for _ in range(2):
+        append_table(spark.range(10).coalesce(1), path, batch_size=4)
+    back = spark.read.parquet(path)
+    assert back.count() == 20 and len(back.inputFiles()) == 6
+
+
 def test_clustered_layout_prunes_days_and_pushes_user_filter(spark, data_root):
     events = Tables(spark, f"{data_root}/sf0.001").user_behavior.withColumn(
         "event_date", F.to_date("create_time"))
