@@ -19,6 +19,8 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Generator, Iterable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +29,18 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridekit.llm.tables import documents, id_remainder, in_batches, slices, stored, whole_text
+from stridekit.llm.tables import documents, id_remainder, in_batches, slices, whole_text
 from stridekit.llm.words import as_bytes, mixed, word_hashes
+from stridekit.session import run_folder
 
 ORDER = 3  # tokens of the longest runs
 CUTOFF = 5
 BLOCK_BYTES = 4 << 20
 PART_TOKENS = 2 << 20
 END = np.uint64(1)  # the token after a text's last word
+# Kinds of questions, how many numbers come with each key, and how many answer it.
+COUNTS, LEFTOVERS = 0, 1
+AMOUNTS, ROWS = (1, 3), (3, 2)
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -98,12 +104,21 @@ def _blocks(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) -
         if held:
             yield block()
 
-    spark, name = docs.sparkSession, f"token_blocks_{uuid.uuid4().hex}"
     rows = docs.select("doc_id", whole_text().alias("text"), held_out.alias("out"))
     binaries = ", ".join(f"{c} binary" for c in ("out", "lengths", "codes", "words", "seen"))
-    (in_batches(rows).mapInArrow(run, f"block bigint, ids array<{rows.dtypes[0][1]}>, {binaries}")
-     .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").saveAsTable(name))
-    return spark.table(name)
+    return _by_block(in_batches(rows).mapInArrow(run, f"block bigint, ids array<{rows.dtypes[0][1]}>, {binaries}"), "token-blocks")
+
+
+def _by_block(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written in buckets of ``block``, so that joins by block don't move it again. The
+    catalogue needs a table only to write and find the buckets; the files stay without it."""
+    spark, table = df.sparkSession, f"by_block_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, "block").option("path", run_folder(spark, name)).saveAsTable(table)
+    found = spark.table(table)
+    found.schema  # finds the files before the table's name goes
+    spark.sql(f"DROP TABLE {table}")
+    return found
 
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,86 +132,113 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[new], place
 
 
-def _sums(keys: np.ndarray, values: np.ndarray, counts: bool) -> tuple[np.ndarray, np.ndarray]:
-    """What all blocks together have for each of ``keys``, and every key's total once. For
-    ``counts`` also whether a row is the first with a count, and whether no other has its key."""
+def _sums(keys: np.ndarray, values: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """What all blocks together have for each of ``keys``, and every key's total once.
+
+    For COUNTS also whether a row is the first with a count, and whether no other has its key.
+    For LEFTOVERS, rows that don't need the sums only learn whether anything is left."""
     _, place = _distinct(keys)
     totals = np.stack([np.bincount(place, row) for row in values])
-    if not counts:
-        return totals[:, place], totals
+    if kind == LEFTOVERS:
+        spared, lower, needed = totals[0][place], totals[1][place], values[2] > 0
+        return np.stack([np.where(needed, spared, spared > 0), np.where(needed, lower, 0)]), totals
     first, some = np.zeros(len(keys)), np.flatnonzero(values[0])
     first[some[np.unique(place[some], return_index=True)[1]]] = 1
     return np.stack([totals[0][place], first, np.bincount(place)[place] == 1]), totals
 
 
-Question = tuple[np.ndarray, np.ndarray, np.ndarray]
+class Question(NamedTuple):
+    """Amounts to add up over all blocks; ``settled`` are counts that need no question."""
+    kind: int
+    keys: np.ndarray
+    values: list[np.ndarray]
+    settled: np.ndarray
+
+
+class Runs(NamedTuple):
+    """The distinct runs of one length in a block. ``context`` and ``shorter`` are the places, among
+    the runs one token shorter, of a run without its last and without its first token."""
+    hashes: np.ndarray
+    at: np.ndarray  # the tokens at which such runs end
+    place: np.ndarray  # for every token, which run ends there
+    context: np.ndarray
+    shorter: np.ndarray
+    count: np.ndarray
+    first: np.ndarray  # whether this block counts the run among a context's successors
+    alone: np.ndarray  # whether no other block has it
+
 
+Answers = list[np.ndarray]
+Talk = Generator[list[Question], Answers, tuple[np.ndarray, np.ndarray]]
 
-def _ask(keys: np.ndarray, values: list[np.ndarray], settled: np.ndarray) -> Generator[Question, np.ndarray, np.ndarray]:
-    """Ask in the order of the keys; the answer is in that of the caller."""
-    order = np.argsort(keys)
-    answer = yield keys[order], np.stack(values).astype(float)[:, order], settled
-    out = np.empty_like(answer)
-    out[:, order] = answer
+
+def _ask(questions: list[Question]) -> Generator[list[Question], Answers, Answers]:
+    """Ask in the order of the keys; the answers are in that of the caller."""
+    orders = [np.argsort(q.keys) for q in questions]
+    answers = yield [q._replace(keys=q.keys[o], values=[v[o] for v in q.values]) for q, o in zip(questions, orders, strict=True)]
+    out = [np.empty_like(answer) for answer in answers]
+    for answer, order, target in zip(answers, orders, out, strict=True):
+        target[:, order] = answer
     return out
 
 
-def _chances(row: dict, order: int, tokens: int, factors: list[np.ndarray], unseen: float) -> Generator[Question, np.ndarray, tuple]:
-    """The probability of each token of a block, and the training count of its word. Yields
-    questions (keys, values, counts that need no question) and is sent their answers."""
+def _chances(row: dict, order: int, tokens: int, factors: list[np.ndarray], unseen: float) -> Talk:
+    """The probability of each token of a block, and the training count of its word. Yields the
+    questions of each step and is sent their answers: first the counts of words, then those of
+    longer and longer runs, each together with what the contexts of the runs before leave over."""
     codes, lengths = unpacked(row["codes"], np.int32).astype(np.int64), unpacked(row["lengths"], np.int64)
     learned = ~np.repeat(unpacked(row["out"], bool), lengths)
     depth = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     words, none = unpacked(row["words"], np.uint64), np.empty(0, np.int64)
-    # Of each distinct run: hash, training count, whether only this block has it, probability.
-    hashes, place = words, codes
-    total, _, alone = yield from _ask(words, [unpacked(row["seen"], np.int32)], none)
-    known, alone = total, alone > 0
-    chance = np.where(total > 0, _discounted(total, factors[0]) / max(tokens, 1), unseen) if factors else total
+    (known, first, alone), = yield from _ask([Question(COUNTS, words, [unpacked(row["seen"], np.int32)], none)])
+    runs, contexts = Runs(words, np.arange(len(codes)), codes, none, none, known, first, alone > 0), None
+    chance = np.where(known > 0, _discounted(known, factors[0]) / max(tokens, 1), unseen)
     result = chance[codes]
-    for level in range(1, order):
-        at = np.flatnonzero(depth >= level)
-        one, runs = _distinct(place[at - 1] * len(words) + codes[at])
-        context, shorter = place[at - 1][one], place[at][one]
-        longer = mixed(mixed(hashes[context]) ^ words[codes[at][one]])
-        count = np.bincount(runs[learned[at]], minlength=len(one)).astype(float)
-        # Where a part of the run is in no other block, neither is the run.
-        asked = ~(alone[context] | alone[shorter])
-        first, single = count > 0, ~asked
-        answer = yield from _ask(longer[asked], [count[asked]], count[~asked])
-        count[asked], first[asked], single[asked] = answer
-        if len(factors) <= level:
-            factors = [*factors, np.ones(CUTOFF + 1)]
-        kept = _discounted(count, factors[level])
-        spared = np.bincount(context, first * (count - kept), len(hashes))
-        lower = np.bincount(context, first * chance[shorter], len(hashes))
-        wide = np.flatnonzero(~alone & (np.bincount(context, minlength=len(hashes)) > 0))
-        spared[wide], lower[wide] = yield from _ask(hashes[wide], [spared[wide], lower[wide]], none)
-        after = run_probabilities(count, kept, total[context], spared[context], lower[context], chance[shorter])
-        chance = np.where(total[context] > 0, after, chance[shorter])
-        result[at] = chance[runs]
-        hashes, total, alone, place = longer, count, single, np.zeros(len(codes), np.int64)
-        place[at] = runs
+    for length in range(2, order + 2) if order > 1 else ():
+        questions, longer = [], None
+        if length <= order:
+            at = np.flatnonzero(depth >= length - 1)
+            one, place = _distinct(runs.place[at - 1] * len(words) + codes[at])
+            context, shorter = runs.place[at - 1][one], runs.place[at][one]
+            count = np.bincount(place[learned[at]], minlength=len(one)).astype(float)
+            # Where a part of the run is in no other block, neither is the run.
+            asked = ~(runs.alone[context] | runs.alone[shorter])
+            every = np.zeros(len(codes), np.int64)
+            every[at] = place
+            longer = Runs(mixed(mixed(runs.hashes[context]) ^ words[codes[at][one]]), at, every, context, shorter, count, count > 0, ~asked)
+            questions.append(Question(COUNTS, longer.hashes[asked], [count[asked]], count[~asked]))
+        if contexts:
+            visits, size = contexts.count[runs.context], len(contexts.hashes)
+            kept = _discounted(runs.count, factors[length - 2])
+            spared = np.bincount(runs.context, runs.first * (runs.count - kept), size)
+            lower = np.bincount(runs.context, runs.first * chance[runs.shorter], size)
+            needed = np.bincount(runs.context, (runs.count == 0) & (visits > 0), size) > 0
+            wide = np.flatnonzero(~contexts.alone & (np.bincount(runs.context, minlength=size) > 0))
+            questions.append(Question(LEFTOVERS, contexts.hashes[wide], [spared[wide], lower[wide], needed[wide]], none))
+        answers = yield from _ask(questions)
+        if contexts:
+            spared[wide], lower[wide] = answers[-1]
+            after = run_probabilities(runs.count, kept, visits, spared[runs.context], lower[runs.context], chance[runs.shorter])
+            chance = np.where(visits > 0, after, chance[runs.shorter])
+            result[runs.at] = chance[runs.place[runs.at]]
+        if longer:
+            longer.count[asked], longer.first[asked], longer.alone[asked] = answers[0]
+            runs, contexts = longer, runs
     return result, known[codes]
 
 
-def _replayed(talk: Generator, answers: list[dict], step: int) -> Question | tuple:
-    """The question of ``step``, or the result after the last one, given all earlier answers."""
+def _replayed(talk: Talk, answers: list[list[dict]]) -> list[Question] | tuple[np.ndarray, np.ndarray]:
+    """The next questions, or the result after the last ones, given the answers to all earlier ones."""
     try:
         said = next(talk)
-        for k in range(step):
-            parts = [unpacked(a["sums"], np.float64).reshape(3 if _counts(k) else 2, -1) for a in answers if a["step"] == k]
-            said = talk.send(np.concatenate(parts, axis=1))
+        for parts in answers:
+            said = talk.send([np.concatenate([unpacked(p["sums"], np.float64).reshape(ROWS[q.kind], -1) for p in parts if p["kind"] == q.kind], axis=1)
+                              for q in said])
     except StopIteration as end:
         return end.value
     return said
 
 
-def _counts(step: int) -> bool:
-    """Whether a step asks for counts: those of words, of pairs, (leftovers), of triples, (leftovers), ..."""
-    return step == 0 or step % 2 == 1
-
-
 def run_probabilities(count: np.ndarray, kept: np.ndarray, context: np.ndarray, spared: np.ndarray,
                       lower: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """Probability of a word after a context: ``count`` and ``kept`` are the run's count before
@@ -231,13 +273,14 @@ def scores(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
 
     every, tokens = blocks.select("codes", "seen").mapInArrow(measure, "every bigint, learned bigint").agg(F.sum("every"), F.sum("learned")).first()
     parts, tokens = max(int(size), math.ceil((every or 0) / PART_TOKENS)), tokens or 0
-    factors, unseen, distinct, answers = [], 0.0, 0, None
-    for step in range(2 * order - 1):
-        told = _answered(_with_answers(blocks.drop("ids"), answers), step, parts, (order, tokens, factors, unseen))
-        answers = told if answers is None else answers.unionByName(told)
-        if _counts(step):
-            types, n = _statistics(told)
-            factors = [*factors, discounts(types)]
+    factors, unseen, distinct, answers = [], 0.0, 0, []
+    with _shuffles_freed(docs.sparkSession):
+        for step in range(order + (order > 1)):
+            told = _answered(_with_answers(blocks.drop("ids"), answers), parts, (order, tokens, factors, unseen))
+            answers.append(told)
+            if step < order:
+                types, n = _statistics(told)
+                factors = [*factors, discounts(types)]
             if step == 0:
                 distinct = n
                 unseen = float((1 - factors[0][1:]) @ (np.arange(1, CUTOFF + 1) * types[1:CUTOFF + 1])) / max(tokens, 1) or 1 / (tokens + 1)
@@ -247,7 +290,7 @@ def scores(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
             for i in range(batch.num_rows):
                 ids = batch.column("ids")[i].values
                 row = batch.slice(i, 1).drop_columns(["ids"]).to_pylist()[0]
-                chance, known = _replayed(_chances(row, order, tokens, factors, unseen), row["answers"], 2 * order - 1)
+                chance, known = _replayed(_chances(row, order, tokens, factors, unseen), row["answers"])
                 lengths = unpacked(row["lengths"], np.int64)
                 starts = np.cumsum(lengths) - lengths
                 base = np.log10((known + 0.1) / (tokens + 0.1 * (distinct + 1)))
@@ -261,47 +304,65 @@ def scores(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
                   "train_tokens bigint, base_score double, score double")
 
 
-def _with_answers(blocks: DataFrame, answers: DataFrame | None) -> DataFrame:
-    """Each block with all answers to it, by step and partition."""
-    if answers is None:
-        return blocks.withColumn("answers", F.array())
-    every = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("step", "part", "sums"))).alias("answers"))
-    return blocks.join(every, "block")
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have executors drop a step's shuffle files once its table is written."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _with_answers(blocks: DataFrame, answers: list[DataFrame]) -> DataFrame:
+    """Each block with the answers to it, a list of parts for each step."""
+    for step, told in enumerate(answers):
+        blocks = blocks.join(told.select("block", F.col("sums").alias(f"sums_{step}")), "block")
+    names = [f"sums_{step}" for step in range(len(answers))]
+    every = F.array(*names) if names else F.lit(None).cast("array<array<struct<kind:int,part:bigint,sums:binary>>>")
+    return blocks.withColumn("answers", F.coalesce(every, F.array())).drop(*names)
 
 
-def _answered(blocks: DataFrame, step: int, parts: int, model: tuple) -> DataFrame:
-    """``block, step, part, sums, types, distinct``: the answers to all blocks' questions of a step.
+def _answered(blocks: DataFrame, parts: int, model: tuple) -> DataFrame:
+    """``block, sums, types, distinct``: the answers to each block's next questions, by kind and partition.
     ``types`` and ``distinct`` tell how many runs have each count, and how many any."""
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                keys, values, settled = _replayed(_chances(row, *model), row["answers"], step)
-                owners = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-                bounds = np.searchsorted(owners, np.arange(parts + 1)).tolist()
-                for p, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-                    counted = settled if p == 0 else settled[:0]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([p]), pa.array([row["block"]]), pa.array([packed(keys[a:b])], pa.binary()),
-                         pa.array([packed(values[:, a:b].ravel())], pa.binary()), pa.array([_types(counted)], pa.list_(pa.int64())),
-                         pa.array([int((counted > 0).sum())])], ["part", "block", "keys", "amounts", "types", "distinct"])
+                for kind, keys, values, settled in _replayed(_chances(row, *model), row["answers"]):
+                    values = np.stack(values).astype(float)
+                    owners = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                    bounds = np.searchsorted(owners, np.arange(parts + 1)).tolist()
+                    for p, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+                        counted = settled if p == 0 else settled[:0]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([kind], pa.int32()), pa.array([p]), pa.array([row["block"]]), pa.array([packed(keys[a:b])], pa.binary()),
+                             pa.array([packed(values[:, a:b].ravel())], pa.binary()), pa.array([_types(counted)], pa.list_(pa.int64())),
+                             pa.array([int((counted > 0).sum())])], ["kind", "part", "block", "keys", "amounts", "types", "distinct"])
 
     def answer(table: pa.Table) -> pa.Table:
+        kind = table["kind"][0].as_py()
         keys = [unpacked(k.as_py(), np.uint64) for k in table["keys"]]
-        amounts = np.concatenate([unpacked(v.as_py(), np.float64).reshape(1 if _counts(step) else 2, -1) for v in table["amounts"]], axis=1)
-        sums, totals = _sums(np.concatenate(keys), amounts, _counts(step))
-        types = np.array(table["types"].to_pylist())
-        types[0] += _types(totals[0])
-        n = table["distinct"].to_numpy().copy()
-        n[0] += int((totals[0] > 0).sum())
+        amounts = np.concatenate([unpacked(v.as_py(), np.float64).reshape(AMOUNTS[kind], -1) for v in table["amounts"]], axis=1)
+        sums, totals = _sums(np.concatenate(keys), amounts, kind)
+        types, n = np.array(table["types"].to_pylist()), table["distinct"].to_numpy().copy()
+        if kind == COUNTS:
+            types[0] += _types(totals[0])
+            n[0] += int((totals[0] > 0).sum())
         cuts = np.cumsum([len(k) for k in keys])[:-1]
-        return pa.table({"block": table["block"], "step": pa.array([step] * len(keys), pa.int32()), "part": table["part"],
+        return pa.table({"block": table["block"], "kind": table["kind"], "part": table["part"],
                          "sums": pa.array([packed(x.ravel()) for x in np.split(sums, cuts, axis=1)], pa.binary()),
                          "types": pa.array(types.tolist(), pa.list_(pa.int64())), "distinct": n})
 
-    asked = blocks.mapInArrow(ask, "part bigint, block bigint, keys binary, amounts binary, types array<bigint>, distinct bigint")
-    return stored(asked.groupBy("part").applyInArrow(
-        answer, "block bigint, step int, part bigint, sums binary, types array<bigint>, distinct bigint"), "run-totals")
+    asked = blocks.mapInArrow(ask, "kind int, part bigint, block bigint, keys binary, amounts binary, types array<bigint>, distinct bigint")
+    answered = asked.groupBy("kind", "part").applyInArrow(
+        answer, "block bigint, kind int, part bigint, sums binary, types array<bigint>, distinct bigint")
+    return _by_block(answered.groupBy("block").agg(
+        F.sort_array(F.collect_list(F.struct("kind", "part", "sums"))).alias("sums"),
+        F.array(*(F.sum(F.col("types")[r]) for r in range(CUTOFF + 2))).alias("types"), F.sum("distinct").alias("distinct")), "run-totals")
 
 
 def _statistics(answers: DataFrame) -> tuple[np.ndarray, int]:
