@@ -40,7 +40,7 @@ PART_TOKENS = 2 << 20
 END = np.uint64(1)  # the token after a text's last word
 # Kinds of questions, how many numbers come with each key, and how many answer it.
 COUNTS, LEFTOVERS = 0, 1
-AMOUNTS, ROWS = (1, 3), (3, 2)
+AMOUNTS, ROWS = (2, 3), (4, 2)
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -135,7 +135,8 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _sums(keys: np.ndarray, values: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray]:
     """What all blocks together have for each of ``keys``, and every key's total once.
 
-    For COUNTS also whether a row is the first with a count, and whether no other has its key.
+    For COUNTS also whether a row is the first with a count, whether no other has its key, and
+    whether a document held out from learning has it.
     For LEFTOVERS, rows that don't need the sums only learn whether anything is left."""
     _, place = _distinct(keys)
     totals = np.stack([np.bincount(place, row) for row in values])
@@ -144,7 +145,7 @@ def _sums(keys: np.ndarray, values: np.ndarray, kind: int) -> tuple[np.ndarray,
         return np.stack([np.where(needed, spared, spared > 0), np.where(needed, lower, 0)]), totals
     first, some = np.zeros(len(keys)), np.flatnonzero(values[0])
     first[some[np.unique(place[some], return_index=True)[1]]] = 1
-    return np.stack([totals[0][place], first, np.bincount(place)[place] == 1]), totals
+    return np.stack([totals[0][place], first, np.bincount(place)[place] == 1, totals[1][place] > 0]), totals
 
 
 class Question(NamedTuple):
@@ -166,6 +167,7 @@ class Runs(NamedTuple):
     count: np.ndarray
     first: np.ndarray  # whether this block counts the run among a context's successors
     alone: np.ndarray  # whether no other block has it
+    held: np.ndarray  # whether a document held out from learning has it
 
 
 Answers = list[np.ndarray]
@@ -190,8 +192,9 @@ def _chances(row: dict, order: int, tokens: int, factors: list[np.ndarray], unse
     learned = ~np.repeat(unpacked(row["out"], bool), lengths)
     depth = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     words, none = unpacked(row["words"], np.uint64), np.empty(0, np.int64)
-    (known, first, alone), = yield from _ask([Question(COUNTS, words, [unpacked(row["seen"], np.int32)], none)])
-    runs, contexts = Runs(words, np.arange(len(codes)), codes, none, none, known, first, alone > 0), None
+    held = np.bincount(codes[~learned], minlength=len(words)) > 0
+    (known, first, alone, held), = yield from _ask([Question(COUNTS, words, [unpacked(row["seen"], np.int32), held], none)])
+    runs, contexts = Runs(words, np.arange(len(codes)), codes, none, none, known, first, alone > 0, held > 0), None
     chance = np.where(known > 0, _discounted(known, factors[0]) / max(tokens, 1), unseen)
     result = chance[codes]
     for length in range(2, order + 2) if order > 1 else ():
@@ -201,28 +204,33 @@ def _chances(row: dict, order: int, tokens: int, factors: list[np.ndarray], unse
             one, place = _distinct(runs.place[at - 1] * len(words) + codes[at])
             context, shorter = runs.place[at - 1][one], runs.place[at][one]
             count = np.bincount(place[learned[at]], minlength=len(one)).astype(float)
+            held = np.bincount(place[~learned[at]], minlength=len(one)) > 0
             # Where a part of the run is in no other block, neither is the run.
             asked = ~(runs.alone[context] | runs.alone[shorter])
             every = np.zeros(len(codes), np.int64)
             every[at] = place
-            longer = Runs(mixed(mixed(runs.hashes[context]) ^ words[codes[at][one]]), at, every, context, shorter, count, count > 0, ~asked)
-            questions.append(Question(COUNTS, longer.hashes[asked], [count[asked]], count[~asked]))
+            longer = Runs(mixed(mixed(runs.hashes[context]) ^ words[codes[at][one]]), at, every, context, shorter, count, count > 0, ~asked, held)
+            questions.append(Question(COUNTS, longer.hashes[asked], [count[asked], held[asked]], count[~asked]))
         if contexts:
             visits, size = contexts.count[runs.context], len(contexts.hashes)
             kept = _discounted(runs.count, factors[length - 2])
             spared = np.bincount(runs.context, runs.first * (runs.count - kept), size)
             lower = np.bincount(runs.context, runs.first * chance[runs.shorter], size)
             needed = np.bincount(runs.context, (runs.count == 0) & (visits > 0), size) > 0
-            wide = np.flatnonzero(~contexts.alone & (np.bincount(runs.context, minlength=size) > 0))
+            # Only texts held out have unseen runs. Others need to know whether anything is left,
+            # which it always is after contexts so rare that all their runs are discounted.
+            wanted = (contexts.count > CUTOFF) | (contexts.held & (contexts.count > 0))
+            wide = np.flatnonzero(wanted & ~contexts.alone & (np.bincount(runs.context, minlength=size) > 0))
             questions.append(Question(LEFTOVERS, contexts.hashes[wide], [spared[wide], lower[wide], needed[wide]], none))
         answers = yield from _ask(questions)
         if contexts:
+            spared[~contexts.alone] = 1
             spared[wide], lower[wide] = answers[-1]
             after = run_probabilities(runs.count, kept, visits, spared[runs.context], lower[runs.context], chance[runs.shorter])
             chance = np.where(visits > 0, after, chance[runs.shorter])
             result[runs.at] = chance[runs.place[runs.at]]
         if longer:
-            longer.count[asked], longer.first[asked], longer.alone[asked] = answers[0]
+            longer.count[asked], longer.first[asked], longer.alone[asked], longer.held[asked] = answers[0]
             runs, contexts = longer, runs
     return result, known[codes]
 
