@@ -230,7 +230,9 @@ def private_data_report(spark: SparkSession, root: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1), s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("base", lambda s, k=i: s["kind"] == k)).cast("bigint").alias(f"n_{kind}")
-              for i, kind in enumerate(KINDS)]
+    def count(kind: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint")
+
+    counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
     return private_data(documents(spark, root)).select(
         "doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
