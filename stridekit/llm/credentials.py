@@ -201,8 +201,10 @@ def credentials_report(spark: SparkSession, root: str) -> DataFrame:
         return F.array_join(F.transform(values, lambda s: F.concat_ws(
             ":", F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1), s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=i: s["kind"] == k)).cast("bigint").alias(f"n_{kind}")
-              for i, kind in enumerate(KINDS[:3])]
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+
+    counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS[:3])]
     return credentials(documents(spark, root)).select(
         "doc_id", *counts, F.sha2(listed(F.filter("spans", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
