@@ -59,16 +59,35 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - span)], values[width - span:]) if span < width else values
 
 
+def _runs(places: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of the runs of neighbours among ascending ``places``; runs end with their row."""
+    new = np.ones(len(places), bool)
+    new[1:] = (np.diff(places) > 1) | (np.diff(row[places]) > 0)
+    return places[new], places[np.roll(new, -1)]
+
+
+def _returning(first: np.ndarray, last: np.ndarray, places: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of the runs of windows that also start earlier in their stretch, among
+    the stretches that hold ``places``."""
+    order = np.argsort(first)
+    held = np.unique(order[np.searchsorted(first[order], places, "right") - 1])
+    sizes = last[held] - first[held] + 1
+    row = np.repeat(np.arange(len(held)), sizes)
+    at = np.arange(len(row)) + np.repeat(first[held] - (np.cumsum(sizes) - sizes), sizes)
+    order = np.lexsort((at, whole[at], row))
+    later = np.flatnonzero((np.diff(row[order]) == 0) & (np.diff(whole[at[order]]) == 0)) + 1
+    return tuple(at[ends] for ends in _runs(np.sort(order[later]), row))
+
+
 def stretches(text: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(start, further windows, bucket, id of the whole stretch) for texts that lie one after
-    another in ``text`` up to ``ends``."""
+    another in ``text`` up to ``ends``. Windows that repeat within their own stretch follow
+    as stretches marked KNOWN."""
     if len(text) < LENGTH:
         return tuple(np.empty(0, kind) for kind in (np.int64, np.int64, np.uint64, np.uint64))
-    ids = np.frombuffer(text, np.uint8).astype(np.uint64)
-    for size in (1, 2, 4):
-        ids = ids[:-size] | ids[size:] << np.uint64(8 * size)
-    of16 = _joined(mixed(ids), 8)
-    least = _smallest(_joined(of16, GRAM - 16), WINDOWS)
+    of16 = _joined(mixed(_eights(np.frombuffer(text, np.uint8))), 8)
+    grams = _joined(of16, GRAM - 16)
+    least = _smallest(grams, WINDOWS)
     whole = _joined(_joined(_joined(of16, 16), 32), LENGTH - 64)
     inside = np.ones(len(least), bool)  # windows that lie in one text
     for end in ends[:-1].tolist():
@@ -81,8 +100,14 @@ def stretches(text: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     while (long := last - first >= WINDOWS).any():
         first = np.concatenate([first, first[long] + WINDOWS])
         last = np.concatenate([np.where(long, first[:len(long)] + WINDOWS - 1, last), last[long]])
+    # Where a stretch goes on after its gram, the gram returns, and maybe a window with it.
+    returns = np.flatnonzero((grams[:len(least) - 1] == least[:-1]) & ~changes[1:] & inside[:-1])
+    again = _returning(first, last, returns, whole)
+    first, last = (np.concatenate(ends) for ends in zip((first, last), again, strict=True))
     more = last - first
-    return first, more, least[first], mixed(whole[first] + mixed(whole[last] + more.astype(np.uint64)))
+    ids = mixed(whole[first] + mixed(whole[last] + more.astype(np.uint64)))
+    more[len(more) - len(again[0]):] |= KNOWN
+    return first, more, least[first], ids
 
 
 def _scanned(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
@@ -130,8 +155,8 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         bucket, whole, doc, at = (np.concatenate(column) for column in zip(*parts, strict=True))
         order, repeats = _later((bucket, whole), doc, at)
-        known = order[repeats]
-        at[known] |= KNOWN
+        at[order[repeats]] |= KNOWN
+        known = at & KNOWN > 0
         bucket[known] = mixed(at[known].view(np.uint64) ^ doc[known].view(np.uint64))  # only spreads them
         yield pa.RecordBatch.from_arrays(
             [pa.array(bucket.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(doc), pa.array(at)],
@@ -217,14 +242,19 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [*(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())], ["bucket", "doc", "at", "piece"])
 
 
-def refined(text: np.ndarray, length: int) -> np.ndarray:
-    """For each place of ``text`` (bytes), the number of the bucket of the ``length`` bytes from
-    there (at least 8): equal strings have equal numbers."""
+def _eights(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place of ``text`` (bytes) as one number."""
     ids = text.astype(np.uint64)
     for size in (1, 2, 4):
         ids = ids[:-size] | ids[size:] << np.uint64(8 * size)
+    return ids
+
+
+def refined(text: np.ndarray, length: int) -> np.ndarray:
+    """For each place of ``text`` (bytes), the number of the bucket of the ``length`` bytes from
+    there (at least 8): equal strings have equal numbers."""
     known = 8
-    ids = np.unique(ids, return_inverse=True)[1].astype(np.uint64)
+    ids = np.unique(_eights(text), return_inverse=True)[1].astype(np.uint64)
     while known < length:
         step = min(known, length - known)
         ids = np.unique(ids[:-step] << np.uint64(32) | ids[step:], return_inverse=True)[1].astype(np.uint64)
@@ -245,7 +275,7 @@ def _repeats(doc: np.ndarray, at: np.ndarray, pieces: list[bytes]) -> tuple[np.n
 
 
 def _refine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated windows from pieces sorted by bucket; whole buckets are refined together."""
+    """Runs of repeated windows from pieces sorted by bucket; whole buckets are refined together."""
     held, size = [], 0  # bucket, doc, at, piece
     for batch in _and_last(batches):
         if batch is not None:

@@ -68,6 +68,13 @@ def test_crowded_buckets_and_long_texts_in_parts(spark, monkeypatch):
         cloudpickle.unregister_pickle_by_value(repeated)
 
 
+def test_phrases_repeated_at_once(spark):
+    draw = random.Random(6)
+    phrases = ["".join(draw.choices("abcdefgh é", k=k)) for k in range(3, 73)]
+    rows = [(i, phrase * (110 // len(phrase) + 2) + "!") for i, phrase in enumerate(phrases)]
+    assert found(spark, rows)[0] == plain(rows)
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     text = made_up(4)[-1] * 2
     rows = [(None, text), (None, text), (7, text), (7, text), (8, None)]
