@@ -263,15 +263,34 @@ def refined(text: np.ndarray, length: int) -> np.ndarray:
 
 
 def _repeats(doc: np.ndarray, at: np.ndarray, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(doc, at) of each window in the pieces that also starts earlier among them."""
+    """(doc, at) of the runs of windows in the pieces that also start earlier among them.
+
+    Buckets are numbered by hashes, which takes one sort in all. The bytes of each repeat
+    are then compared with the first; should they differ, buckets are numbered exactly.
+    """
+    order = np.lexsort((at, doc))
+    doc, at, pieces = doc[order], at[order], [pieces[i] for i in order.tolist()]
     lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
     windows = lengths - LENGTH + 1
     row = np.repeat(np.arange(len(pieces)), windows)
     shift = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
-    ids = refined(np.frombuffer(b"".join(pieces), np.uint8), LENGTH)[(np.cumsum(lengths) - lengths)[row] + shift]
+    place = np.repeat(np.cumsum(lengths) - lengths, windows) + shift
     doc, at = doc[row], (at & ~(KNOWN - 1))[row] + (shift << 32)
-    order, repeats = _later((ids,), doc, at)
-    return doc[order[repeats]], at[order[repeats]]
+    text = np.frombuffer(b"".join(pieces), np.uint8)
+    eights = _eights(text)
+    of32 = _joined(_joined(mixed(eights), 8), 16)
+    for ids in (lambda: _joined(_joined(of32, 32), LENGTH - 64), lambda: refined(text, LENGTH)):
+        bucket = ids()[place]
+        order = np.argsort(bucket)
+        bucket = bucket[order]
+        starts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
+        first = np.repeat(np.minimum.reduceat(order, starts), np.diff(np.append(starts, len(order))))
+        later = (doc[order] != doc[first]) | (at[order] >> 8 != at[first] >> 8)
+        order, first = order[later], place[first[later]]
+        if all((eights[place[order] + i] == eights[first + i]).all() for i in (*range(0, LENGTH - 8, 8), LENGTH - 8)):
+            break
+    begins, ends = _runs(np.sort(order), row)
+    return doc[begins], at[begins] + (ends - begins)
 
 
 def _refine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
