@@ -5,6 +5,7 @@ exercise the rule being checked.
 """
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -15,10 +16,12 @@ from stridekit.operators import customers as cust
 from stridekit.operators import marketing as mkt
 from stridekit.operators import operations as ops
 from stridekit.operators import products as prod
+from stridekit.operators import sqlpack
 from stridekit.sources.schemas import (
     AD_CAMPAIGNS,
     ATTRIBUTION_DATA,
     INVENTORY_DATA,
+    ORDER_LINES,
     PRODUCTS,
     SALES_DATA,
     SHOP_ORDERS,
@@ -277,3 +280,17 @@ def test_segments_add_up_to_the_cockpit(spark, data_root):
         for kpi in ("gmv", "paid_orders"):
             assert sum(r.value for r in rows if r.kpi == kpi) == pytest.approx(board[kpi])
             assert sum(r.share for r in rows if r.kpi == kpi) == pytest.approx(1)
+
+
+def test_coupon_offers_move_candidates_once(spark, capsys):
+    day, price = T(2025, 3, 1), Decimal("9.90")
+    baskets = {1: (1, 2, 3), 2: (1, 3), 3: (2, 3), 4: (1, 2)}  # 1 and 2 are of one category
+    lines = spark.createDataFrame([(10 * o + p, o, p, 1, price) for o, ps in baskets.items() for p in ps], ORDER_LINES)
+    orders = spark.createDataFrame([(o, 7 if o == 4 else 8, price, "paid" if o in (1, 4) else "cancelled", day, day) for o in baskets],
+                                   SHOP_ORDERS)
+    kinds = spark.createDataFrame([(1, 5), (2, 5), (3, 6)], "product_id long, category_id int")
+    offers = sqlpack.category_coupon_offers(lines, orders, kinds)
+    assert [(r.user_id, r.offer_rank, r.product_id, r.category_id, r.score) for r in offers.collect()] == [(7, 1, 3, 6, 4)]
+    offers.explain()
+    # Candidates go to their customer, and stay there to be summed, filtered and ranked.
+    assert not re.search(r"hashpartitioning\(user_id#\w+, (product|category)_id", capsys.readouterr().out)
