@@ -7,7 +7,8 @@ once and found again by their token ids.
 
 Two tokens are linked where their bytes overlap. How many documents link a pair of ids is
 counted over the whole corpus. A block of documents asks once for each pair that it holds,
-so a pair that every document links is one row a block.
+so a pair that every document links is one row a block. Documents stay rows of their own,
+so that reading a file back holds some of them in memory, never many blocks at once.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +65,8 @@ class Aligner:
         ids = memoryview(key).cast("I").tolist()
         middle = ids.index(BETWEEN)
         a, b = ids[:middle], ids[middle + 1:]
+        if len(a) == 1 or len(b) == 1:  # one group, all of it linked
+            return self._keep(key, f"{','.join(map(str, a))}|{','.join(map(str, b))}", [i << 32 | j for i in a for j in b])
         sizes_a, sizes_b = self.sizes
         i = j = 0
         end_a, end_b = sizes_a[a[0]], sizes_b[b[0]]
@@ -85,8 +89,11 @@ class Aligner:
             else:
                 j += 1
                 end_b += sizes_b[b[j]]
+        return self._keep(key, ";".join(groups), links)
+
+    def _keep(self, key: bytes, groups: str, links: list[int]) -> int:
         number = self.memo[key] = len(self.texts)
-        self.texts.append(";".join(groups))
+        self.texts.append(groups)
         self.links.append(array("q", links).tobytes())
         return number
 
@@ -122,9 +129,9 @@ def aligner(ranks: bytes, pieces: bytes) -> Aligner:
     return Aligner(ranks, pieces)
 
 
-def _linked(tool: Aligner, windows: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """The distinct linked pairs of some documents, and for each document which of them it
-    has (by number) and how often."""
+def _linked(tool: Aligner, windows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct linked pairs of some documents; which of them the first document has (by
+    number), then the second and so on, how often, and where each document's part begins and ends."""
     every = np.concatenate(windows)
     used = np.flatnonzero(np.bincount(every, minlength=len(tool.texts)))
     links = [tool.links[w] for w in used.tolist()]
@@ -140,57 +147,62 @@ def _linked(tool: Aligner, windows: list[np.ndarray]) -> tuple[np.ndarray, list[
     first = np.flatnonzero(np.diff(held, prepend=-1))
     times = np.diff(first, append=len(held)).astype(np.int32)
     held = held[first]
-    cuts = np.searchsorted(held >> 32, np.arange(1, len(windows)))
-    return pairs, np.split((held & (1 << 32) - 1).astype(np.int32), cuts), np.split(times, cuts)
+    return pairs, (held & (1 << 32) - 1).astype(np.int32), times, np.searchsorted(held >> 32, np.arange(len(windows) + 1))
+
+
+def _binaries(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Numbers of four bytes, cut at ``ends``, as one binary value for each part."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer(values)])
 
 
 def _blocks(docs: DataFrame, ranks: bytes, pieces: bytes, digest: bool) -> DataFrame:
-    """Documents with their alignment, in blocks that list their linked pairs once."""
+    """One row for each document, with its alignment, and one for each block of documents: ``pairs``
+    lists what these link and ``holders`` how many of them do. ``places`` and ``times`` say which
+    of its block's pairs a document links, and how often, as numbers of four bytes."""
     shared = docs.sparkSession.sparkContext.broadcast((ranks, pieces))
     rows = docs.select("doc_id", whole_text().alias("text"))
     kind = rows.dtypes[0][1]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = aligner(*shared.value)
-        held, size, number = [], 0, 0
-
-        def block() -> pa.RecordBatch:
-            pairs, found, times = _linked(tool, [row["windows"] for row in held])
-            for row, p, t in zip(held, found, times, strict=True):
-                row |= {"pairs": p, "times": t}
-                del row["windows"]
-            holders = np.bincount(np.concatenate(found), minlength=len(pairs))
-            schema = pa.struct([("doc_id", ids.type), *((n, pa.int64()) for n in COUNTS), ("groups", pa.string()),
-                                ("pairs", pa.list_(pa.int32())), ("times", pa.list_(pa.int32()))])
-            return pa.RecordBatch.from_arrays(
-                [pa.array([TaskContext.get().partitionId() << 24 | number]), pa.array([pairs], pa.list_(pa.int64())),
-                 pa.array([holders], pa.list_(pa.int64())), pa.array([held], pa.list_(schema))], ["block", "pairs", "holders", "docs"])
+        ids, held, size, number = [], [], 0, 0
+
+        def block() -> Iterator[pa.RecordBatch]:
+            *columns, groups, windows = zip(*held, strict=True)
+            pairs, places, times, ends = _linked(tool, list(windows))
+            name = TaskContext.get().partitionId() << 24 | number
+            made = {"block": pa.array([name] * len(held)), "doc_id": pa.concat_arrays(ids),
+                    **{n: pa.array(c, pa.int64()) for n, c in zip(COUNTS, columns, strict=True)}, "groups": pa.array(groups, pa.string()),
+                    "places": _binaries(places, ends), "times": _binaries(times, ends)}
+            lists = {"pairs": pairs, "holders": np.bincount(places, minlength=len(pairs))}
+            yield pa.RecordBatch.from_pydict(made | {n: pa.nulls(len(held), pa.list_(pa.int64())) for n in lists})
+            yield pa.RecordBatch.from_pydict({n: pa.nulls(1, c.type) for n, c in made.items()} | {"block": pa.array([name])}
+                                             | {n: pa.array([x], pa.list_(pa.int64())) for n, x in lists.items()})
 
         for batch in batches:
             for part in slices(batch):
-                ids, texts = part.column(0), part.column(1).to_pylist()
-                for doc, text, b in zip(ids.to_pylist(), texts, tool.b.encode(texts, num_threads=1), strict=True):
+                texts = part.column(1).to_pylist()
+                ids.append(part.column(0))
+                for text, b in zip(texts, tool.b.encode(texts, num_threads=1), strict=True):
                     n_a, n_groups, windows = tool.windows(text, b)
                     n_b = len(b) if windows else 0
                     groups = ";".join([tool.texts[w] for w in windows])
                     if digest and groups:
                         groups = hashlib.sha256(groups.encode()).hexdigest()
                     # Each byte where a token ends, of A or B or both, ends one link.
-                    held.append({"doc_id": doc, "n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_a + n_b - n_groups,
-                                 "groups": groups, "windows": np.array(windows, np.int32)})
+                    held.append((n_a, n_b, n_groups, n_a + n_b - n_groups, groups, np.array(windows, np.int32)))
                 size += part.nbytes
                 if size >= BLOCK_BYTES or len(tool.memo) > MEMO_WINDOWS:
-                    yield block()
-                    held, size, number = [], 0, number + 1
+                    yield from block()
+                    ids, held, size, number = [], [], 0, number + 1
                     if len(tool.memo) > MEMO_WINDOWS:
                         tool.forget()
         if held:
-            yield block()
+            yield from block()
 
-    counts = ", ".join(f"{n}: bigint" for n in COUNTS)
+    counts = ", ".join(f"{n} bigint" for n in COUNTS)
     return in_batches(rows).mapInArrow(
-        run, "block bigint, pairs array<bigint>, holders array<bigint>, "
-             f"docs array<struct<doc_id: {kind}, {counts}, groups: string, pairs: array<int>, times: array<int>>>")
+        run, f"block bigint, doc_id {kind}, {counts}, groups string, places binary, times binary, pairs array<bigint>, holders array<bigint>")
 
 
 def aligned(docs: DataFrame, ranks: bytes, pieces: bytes, digest: bool = False) -> DataFrame:
@@ -206,31 +218,31 @@ def aligned(docs: DataFrame, ranks: bytes, pieces: bytes, digest: bool = False)
     Repeated rows count as documents of their own, other columns are left out, an empty
     table gives an empty result.
     """
-    blocks = stored(_blocks(docs, ranks, pieces, digest), "token-links")
+    rows = stored(_blocks(docs, ranks, pieces, digest), "token-links")
+    blocks = rows.where(F.col("pairs").isNotNull())
     counts = (blocks.select(F.explode(F.arrays_zip("pairs", "holders")).alias("x"))
               .groupBy(F.col("x.pairs").alias("pair")).agg(F.sum("x.holders").alias("n")))
     counts = stored(counts.withColumn("a", F.shiftright("pair", 32)), "pair-counts")
     best = counts.join(counts.groupBy("a").agg(F.max("n").alias("most")), "a").select(
-        "pair", "n", (F.col("n") == F.col("most")).alias("best"))
-    answers = (blocks.select("block", F.posexplode("pairs").alias("place", "pair")).join(best, "pair")
-               .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "n", "best"))).alias("answers")))
-
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, told in zip(batch.column(0), batch.column(1), strict=True):
-                rows, told = rows.values, told.values
-                # A block without any links has no answers.
-                n, best = (told.field(f).to_numpy(zero_copy_only=False) for f in ("n", "best")) if told else np.empty((2, 0), np.int64)
-                lists = rows.field("pairs")
-                pairs, times = lists.flatten().to_numpy(), rows.field("times").flatten().to_numpy().astype(np.int64)
-                ends = np.cumsum(lists.value_lengths().to_numpy())
-                sums = [np.diff(np.concatenate([[0], np.cumsum(times * x[pairs])])[np.concatenate([[0], ends])]).astype(np.int64)
-                        for x in (best, n)]
-                names = ["doc_id", *COUNTS, "groups"]
-                yield pa.RecordBatch.from_arrays([*(rows.field(c) for c in names), *map(pa.array, sums)], [*names, "n_best", "count_sum"])
-
+        "pair", "n", (F.col("n") == F.col("most")).cast("long").alias("best"))
+    answers = blocks.select(F.col("block").alias("asker"), F.posexplode("pairs").alias("place", "pair")).join(best, "pair").drop("pair")
+
+    def add_up(held: pa.Table, told: pa.Table) -> pa.Table:
+        """The sums over each document's links, from what is told about the pairs of its block."""
+        place = told["place"].to_numpy()
+        places, times = (np.frombuffer(b"".join(held[c].to_pylist()), np.int32) for c in ("places", "times"))
+        ends = np.cumsum([0, *pc.binary_length(held["places"]).to_pylist()]) // 4
+        out = held.drop_columns(["block", "places", "times"])
+        for name, column in (("n_best", "best"), ("count_sum", "n")):
+            values = np.zeros(len(place), np.int64)
+            values[place] = told[column].to_numpy()
+            sums = np.concatenate([[0], np.cumsum(times * values[places])])[ends]
+            out = out.append_column(name, pa.array(np.diff(sums), pa.int64()))
+        return out
+
+    texts = rows.where(F.col("pairs").isNull()).select("block", "doc_id", *COUNTS, "groups", "places", "times")
     counts = ", ".join(f"{n} bigint" for n in COUNTS)
-    return blocks.select("block", "docs").join(answers, "block", "left").select("docs", "answers").mapInArrow(
+    return texts.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(
         add_up, f"doc_id {docs.select('doc_id').dtypes[0][1]}, {counts}, groups string, n_best bigint, count_sum bigint")
 
 

@@ -68,3 +68,12 @@ def test_long_texts_empty_tables_and_digests(spark, vocabularies):
     assert groups >= 2000 and links == best == total and len(digest) == 64 and min(n_a, n_b) >= 2000
     assert run(spark, [None, ""], vocabularies) == [(0, 0, 0, 0, "", 0, 0)] * 2
     assert token_alignment.aligned(spark.createDataFrame([], SCHEMA), *vocabularies).count() == 0
+
+
+def test_no_stored_row_holds_many_documents(spark, vocabularies):
+    texts = spark.createDataFrame([(i, "one and the same words again", "g", 1) for i in range(500)], SCHEMA).coalesce(1)
+    rows = token_alignment._blocks(texts, *vocabularies, digest=True).toPandas()
+    blocks = rows[rows.pairs.notna()]
+    assert len(rows) - len(blocks) == 500 and len(blocks) == 1
+    pairs, holders = blocks.pairs.iloc[0], blocks.holders.iloc[0]
+    assert set(holders) == {500} and all(len(p) == 4 * len(pairs) for p in rows.places[rows.pairs.isna()])
